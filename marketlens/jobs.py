@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens import schemas
+from marketlens.models import evaluation, forest, logistic, prepare
 from marketlens.plans import activity, demographics, features, landing, quality, rankings, reports
+from marketlens.session import scratch_path
+from marketlens.sources import writers
 from marketlens.sources import landing as landing_source
 from marketlens.sources.tables import (read_raw_lines, read_test_pairs, read_train_pairs,
                                        read_user_info, read_user_log)
@@ -235,3 +239,74 @@ def landing_buyer_age_share_strict(spark: SparkSession, folder: str) -> DataFram
 
 def landing_pair_features(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landing_pair_features(read_raw_lines(spark, folder))
+
+
+# Models
+def _filled_train(spark, folder):
+    return features.model_inputs(pair_features_of(spark, folder)).where("split = 'train'")
+
+
+def holdout_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    return prepare.holdout_assignment(read_train_pairs(spark, folder))
+
+
+def cv_fold_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    return prepare.cv_fold_assignment(read_train_pairs(spark, folder))
+
+
+def evaluate_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    return logistic.evaluate_logistic(pair_features_of(spark, folder))
+
+
+def score_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    return logistic.score_logistic(pair_features_of(spark, folder))
+
+
+def logistic_holdout_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return logistic.logistic_holdout_auc(pair_features_of(spark, folder))
+
+
+def logistic_gd_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return logistic.logistic_gd_weights(pair_features_of(spark, folder))
+
+
+def logistic_gd_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return logistic.logistic_gd_scores(pair_features_of(spark, folder))
+
+
+def score_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return forest.score_forest(pair_features_of(spark, folder))
+
+
+def forest_hard_vote(spark: SparkSession, folder: str) -> DataFrame:
+    return forest.forest_hard_vote(pair_features_of(spark, folder))
+
+
+def forest_cv_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return forest.cv_scores(pair_features_of(spark, folder))
+
+
+def forest_cv_fold_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return forest.cv_fold_auc(forest.cv_scores(pair_features_of(spark, folder)))
+
+
+def forest_cv_mean_roc(spark: SparkSession, folder: str) -> DataFrame:
+    return forest.cv_mean_roc(forest.cv_scores(pair_features_of(spark, folder)))
+
+
+def roc_by_feature(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.roc_by_feature(_filled_train(spark, folder), schemas.FEATURES)
+
+
+def feature_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.feature_auc(_filled_train(spark, folder), schemas.FEATURES)
+
+
+def feature_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    path = scratch_path(spark, "train-features")
+    writers.write_features(features.train_features(pair_features_of(spark, folder)), path)
+    return writers.read_features(spark, path)
+
+
+def landing_score_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    return logistic.score_logistic(landing.landing_pair_features(read_raw_lines(spark, folder)))

@@ -163,3 +163,91 @@ def as_user_log(records: DataFrame) -> DataFrame:
 
 def as_user_info(records: DataFrame) -> DataFrame:
     return records.select("user_id", "age_range", "gender")
+
+
+# DuckDB statements of the same parsing rules, used to test the Spark plans.
+_SPLIT_SQL = """
+  SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text,
+         string_split(regexp_replace(line, '\\r$', ''), ',') AS f
+  FROM raw_lines"""
+
+_INT_SQL = "(regexp_full_match({x}, '-?[0-9]+') AND TRY_CAST({x} AS {t}) IS NOT NULL)"
+
+
+def _int_ok_sql(x: str, t: str = "BIGINT") -> str:
+    return _INT_SQL.format(x=x, t=t)
+
+
+def _opt_ok_sql(x: str, t: str = "BIGINT") -> str:
+    return f"({x} = '' OR {_int_ok_sql(x, t)})"
+
+
+def _opt_val_sql(x: str, t: str = "BIGINT") -> str:
+    return f"CASE WHEN {x} = '' THEN NULL ELSE TRY_CAST({x} AS {t}) END"
+
+
+PARSE_LANDING_LOG_SQL = f"""
+WITH s AS ({_SPLIT_SQL} WHERE starts_with(file_name, 'user_log_'))
+SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS user_id,
+  {_opt_val_sql('f[2]')} AS item_id, {_opt_val_sql('f[3]')} AS cat_id,
+  {_opt_val_sql('f[4]')} AS seller_id, {_opt_val_sql('f[5]')} AS brand_id,
+  CASE WHEN f[6] = '' THEN NULL ELSE f[6] END AS time_stamp,
+  {_opt_val_sql('f[7]', 'INTEGER')} AS action_type
+FROM s WHERE len(f) = 7 AND {_int_ok_sql('f[1]')}
+  AND {_opt_ok_sql('f[2]')} AND {_opt_ok_sql('f[3]')} AND {_opt_ok_sql('f[4]')} AND {_opt_ok_sql('f[5]')}
+  AND (f[6] = '' OR regexp_full_match(f[6], '[0-9]{{4}}')) AND {_opt_ok_sql('f[7]', 'INTEGER')}
+"""
+
+PARSE_LANDING_PROFILES_SQL = f"""
+WITH s AS ({_SPLIT_SQL} WHERE starts_with(file_name, 'user_info_'))
+SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS user_id,
+  {_opt_val_sql('f[2]', 'INTEGER')} AS age_range, {_opt_val_sql('f[3]', 'INTEGER')} AS gender
+FROM s WHERE len(f) = 3 AND {_int_ok_sql('f[1]')}
+  AND {_opt_ok_sql('f[2]', 'INTEGER')} AND {_opt_ok_sql('f[3]', 'INTEGER')}
+"""
+
+PARSE_LANDING_PAIRS_SQL = f"""
+WITH s AS ({_SPLIT_SQL})
+SELECT 'train' AS split, file_name, line_no, CAST(f[1] AS BIGINT) AS user_id,
+  CAST(f[2] AS BIGINT) AS merchant_id, CAST(f[3] AS INTEGER) AS label
+FROM s WHERE starts_with(file_name, 'train_pairs_') AND len(f) = 3
+  AND {_int_ok_sql('f[1]')} AND {_int_ok_sql('f[2]')}
+  AND {_int_ok_sql('f[3]', 'INTEGER')} AND TRY_CAST(f[3] AS INTEGER) IN (0, 1)
+UNION ALL
+SELECT 'test', file_name, line_no, CAST(f[1] AS BIGINT), CAST(f[2] AS BIGINT), CAST(NULL AS INTEGER)
+FROM s WHERE starts_with(file_name, 'test_pairs_') AND len(f) = 3
+  AND {_int_ok_sql('f[1]')} AND {_int_ok_sql('f[2]')}
+"""
+
+LANDING_LINE_AUDIT_SQL = f"""
+WITH s AS ({_SPLIT_SQL}),
+firsts AS (SELECT file_name, text AS first_text FROM s WHERE line_no = 1),
+recs AS (SELECT file_name, line_no FROM ({PARSE_LANDING_LOG_SQL})
+         UNION ALL SELECT file_name, line_no FROM ({PARSE_LANDING_PROFILES_SQL})
+         UNION ALL SELECT file_name, line_no FROM ({PARSE_LANDING_PAIRS_SQL})),
+flagged AS (
+  SELECT s.file_name, coalesce(s.text = fi.first_text, false) AS header, s.text = '' AS blank,
+         r.line_no IS NOT NULL AS record
+  FROM s LEFT JOIN firsts fi USING (file_name)
+  LEFT JOIN recs r ON r.file_name = s.file_name AND r.line_no = s.line_no)
+SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
+  CAST(count(*) FILTER (WHERE header) AS BIGINT) AS headers,
+  CAST(count(*) FILTER (WHERE blank) AS BIGINT) AS blank,
+  CAST(count(*) FILTER (WHERE record) AS BIGINT) AS records,
+  CAST(count(*) - count(*) FILTER (WHERE header) - count(*) FILTER (WHERE blank)
+       - count(*) FILTER (WHERE record) AS BIGINT) AS rejected
+FROM flagged GROUP BY file_name
+"""
+
+
+def over_landing(sql: str, strict: bool = False) -> str:
+    """Rewrite a query over user_log and user_info to read parsed landing records."""
+    profiles = PARSE_LANDING_PROFILES_SQL
+    if strict:
+        profiles = f"SELECT * FROM ({profiles}) p WHERE (file_name, line_no) NOT IN " \
+                   f"(SELECT (file_name, line_no) FROM raw_lines " \
+                   f"WHERE ends_with(regexp_replace(line, '\\r$', ''), ','))"
+    return (f"WITH user_log AS (SELECT user_id, item_id, cat_id, seller_id, brand_id, time_stamp, "
+            f"action_type FROM ({PARSE_LANDING_LOG_SQL})), "
+            f"user_info AS (SELECT user_id, age_range, gender FROM ({profiles})) "
+            f"SELECT * FROM ({sql})")
