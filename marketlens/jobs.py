@@ -14,6 +14,8 @@ from marketlens.models import evaluation, forest, logistic, prepare
 from marketlens.plans import activity, demographics, features, landing, quality, rankings, reports
 from marketlens.session import scratch_path
 from marketlens.sources import writers
+from marketlens.streaming import io as stream_io
+from marketlens.streaming import jobs as streams
 from marketlens.sources import landing as landing_source
 from marketlens.sources.tables import (read_raw_lines, read_test_pairs, read_train_pairs,
                                        read_user_info, read_user_log)
@@ -310,3 +312,72 @@ def feature_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_score_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return logistic.score_logistic(landing.landing_pair_features(read_raw_lines(spark, folder)))
+
+
+# Approximate aggregates
+def approx_distinct_buyers_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.approx_distinct_buyers_by_merchant(_log(spark, folder))
+
+
+def approx_pair_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.approx_pair_activity_quantiles(_log(spark, folder))
+
+
+def approx_hottest_items(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.approx_hottest_items(_log(spark, folder))
+
+
+# Streams: each runs over everything present in the folder, then returns
+# what it published. Checkpoints and outputs go to a fresh folder under the
+# shared checkpoint folder.
+def _stream_run(spark: SparkSession, name: str) -> str:
+    return scratch_path(spark, f"stream-{name}")
+
+
+def stream_hottest_items(spark: SparkSession, folder: str) -> DataFrame:
+    run = _stream_run(spark, "hottest-items")
+    log = stream_io.table_stream(spark, folder, "user_log")
+    stream_io.run_available(lambda: streams.start_hottest_items(log, f"{run}/out", f"{run}/checkpoint"))
+    return stream_io.read_latest(spark, f"{run}/out")
+
+
+def stream_popular_merchants_young(spark: SparkSession, folder: str) -> DataFrame:
+    run = _stream_run(spark, "popular-merchants-young")
+    log = stream_io.table_stream(spark, folder, "user_log")
+    info = read_user_info(spark, folder)
+    stream_io.run_available(lambda: streams.start_popular_merchants_young(
+        log, info, f"{run}/out", f"{run}/checkpoint"))
+    return stream_io.read_latest(spark, f"{run}/out")
+
+
+def stream_daily_action_counts(spark: SparkSession, folder: str) -> DataFrame:
+    run = _stream_run(spark, "daily-action-counts")
+    log = stream_io.table_stream(spark, folder, "user_log")
+    q1, q2 = streams.start_daily_action_counts(log, f"{run}/out", f"{run}/checkpoint")
+    stream_io.run_available(lambda: q1)
+    stream_io.run_available(lambda: q2)
+    return streams.read_daily_action_counts(spark, f"{run}/out")
+
+
+def stream_pair_activity_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    run = _stream_run(spark, "pair-activity")
+    log = stream_io.table_stream(spark, folder, "user_log")
+    stream_io.run_available(lambda: streams.start_pair_activity_upsert(
+        log, f"{run}/table", f"{run}/checkpoint"))
+    return stream_io.read_latest(spark, f"{run}/table")
+
+
+def stream_buyer_gender_share(spark: SparkSession, folder: str) -> DataFrame:
+    run = _stream_run(spark, "buyer-gender-share")
+    log = stream_io.table_stream(spark, folder, "user_log")
+    info = read_user_info(spark, folder)
+    stream_io.run_available(lambda: streams.start_buyer_gender_share(
+        log, info, f"{run}/out", f"{run}/checkpoint"))
+    return streams.read_buyer_gender_share(spark, f"{run}/out")
+
+
+def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    run = _stream_run(spark, "landing-ingest")
+    raw = stream_io.table_stream(spark, folder, "raw_lines")
+    stream_io.run_available(lambda: streams.start_landing_ingest(raw, f"{run}/tables", f"{run}/checkpoint"))
+    return streams.read_landing_audit(spark, f"{run}/tables")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions import columns as C
-from marketlens.operators import aggregates, filters
+from marketlens.operators import approx, aggregates, filters
 from marketlens.operators.joins import attach_scalar
 
 
@@ -197,3 +197,17 @@ SELECT item_id, sale_actions, other_actions,
   CASE WHEN other_days > 0 AND other_actions > 0 THEN sale_actions / (other_actions / other_days) END AS lift
 FROM per_item, od WHERE sale_actions > 0
 """
+
+
+def approx_distinct_buyers_by_merchant(log: DataFrame) -> DataFrame:
+    """Estimated distinct buyers per merchant over the whole log (HyperLogLog++)."""
+    buys = filters.purchases(log).where(F.col("seller_id").isNotNull())
+    return approx.approx_distinct(buys, ["seller_id"], "user_id", "buyers_estimate")
+
+
+def approx_pair_activity_quantiles(log: DataFrame,
+                                   quantiles=(0.5, 0.9, 0.99, 0.999)) -> DataFrame:
+    """Estimated quantiles of rows per (user, merchant) pair."""
+    pairs = (log.where(F.col("seller_id").isNotNull())
+             .groupBy("user_id", "seller_id").agg(F.count(F.lit(1)).alias("total_logs")))
+    return approx.approx_quantiles(pairs, "total_logs", quantiles)

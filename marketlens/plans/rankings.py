@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions import columns as C
-from marketlens.operators import aggregates, filters, joins, ranking
+from marketlens.operators import approx, aggregates, filters, joins, ranking
 
 
 def sale_day_engagements(log: DataFrame, day: str = schemas.SALE_DAY,
@@ -232,3 +232,10 @@ FROM user_log
 WHERE time_stamp = '1111' AND action_type IN (1, 2, 3) AND seller_id IS NOT NULL
 GROUP BY seller_id
 """
+
+
+def approx_hottest_items(log: DataFrame, day: str = schemas.SALE_DAY,
+                         actions: Iterable[int] = schemas.ENGAGEMENTS, k: int = 100) -> DataFrame:
+    """Estimated top-k items of the day in bounded memory per task."""
+    rows = sale_day_engagements(log, day, actions).where(F.col("item_id").isNotNull())
+    return approx.approx_top_k(rows, "item_id", k)
