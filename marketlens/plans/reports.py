@@ -38,14 +38,14 @@ def merchant_ranking_report_lines(log: DataFrame, info: DataFrame, **params) ->
 
 def gender_lines(shares: DataFrame) -> DataFrame:
     word = F.when(F.col("gender_name") == "male", GENDER_WORDS["male"]).otherwise(GENDER_WORDS["female"])
-    line = F.format_string(GENDER_LINE.format("%s", "%d", "%s"), word, F.col("buyers"),
+    line = F.format_string(GENDER_LINE.replace("%", "%%").format("%s", "%d", "%s"), word, F.col("buyers"),
                            C.fixed("pct", 2))
     position = F.when(F.col("gender") == 1, 1).otherwise(2).cast("int")
     return shares.select(position.alias("position"), line.alias("line"))
 
 
 def age_lines(shares: DataFrame) -> DataFrame:
-    line = F.format_string(AGE_LINE.format("%s", "%d", "%s"), F.col("age_band"), F.col("buyers"),
+    line = F.format_string(AGE_LINE.replace("%", "%%").format("%s", "%d", "%s"), F.col("age_band"), F.col("buyers"),
                            C.fixed("pct", 2))
     return shares.select(F.col("band").alias("position"), line.alias("line"))
 
