@@ -35,19 +35,30 @@ def _domain_ok(name: str) -> Column:
 def log_column_profile(log: DataFrame) -> DataFrame:
     """Per log column: rows, nulls, distinct non-null values and out-of-domain values.
 
-    The seven columns are stacked into (column, value) rows so one grouped
-    aggregation computes every column's distinct count.
+    The six numeric columns are stacked into (column, value) rows so one
+    grouped aggregation computes each column's distinct count on the values'
+    own type; the day text is profiled in the same scan's second branch.
     """
+    numeric = [c for c in schemas.LOG_COLUMNS if c != "time_stamp"]
     stacked = log.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(name).alias("column_name"),
-                 F.col(name).cast("string").alias("value"),
+        F.struct(F.lit(schemas.LOG_COLUMNS.index(name)).alias("position"),
+                 F.lit(name).alias("column_name"),
+                 F.col(name).cast("bigint").alias("value"),
                  (~_domain_ok(name)).alias("bad"))
-        for i, name in enumerate(schemas.LOG_COLUMNS)])))
-    return (stacked.groupBy("position", "column_name").agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_if(F.col("value").isNull()).alias("nulls"),
-                F.count_distinct("value").alias("distinct_values"),
-                F.count_if(F.col("value").isNotNull() & F.col("bad")).alias("invalid"))
+        for name in numeric])))
+    days = log.select(F.lit(schemas.LOG_COLUMNS.index("time_stamp")).alias("position"),
+                      F.lit("time_stamp").alias("column_name"),
+                      F.col("time_stamp").alias("value"),
+                      (~_domain_ok("time_stamp")).alias("bad"))
+
+    def profile(df: DataFrame) -> DataFrame:
+        return df.groupBy("position", "column_name").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("value").isNull()).alias("nulls"),
+            F.count_distinct("value").alias("distinct_values"),
+            F.count_if(F.col("value").isNotNull() & F.col("bad")).alias("invalid"))
+
+    return (profile(stacked).unionByName(profile(days))
             .orderBy("position").drop("position"))
 
 

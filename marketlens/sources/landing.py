@@ -30,8 +30,15 @@ def clean_line(line: str | Column = "line") -> Column:
 
 
 def _fields(df: DataFrame) -> DataFrame:
-    return (df.withColumn("text", clean_line("line"))
-            .withColumn("f", F.split(F.col("text"), ",", -1)))
+    """Add the cleaned text and its fields, computed once per line.
+
+    They are produced by a one-element generator: a filter on the fields
+    cannot be pushed below it, so the optimizer does not copy the split
+    into each of the twenty field checks.
+    """
+    text = clean_line("line")
+    once = F.struct(text.alias("text"), F.split(text, ",", -1).alias("f"))
+    return df.select(*df.columns, F.inline(F.array(once)))
 
 
 def _f(i: int) -> Column:
