@@ -381,3 +381,7 @@ def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     raw = stream_io.table_stream(spark, folder, "raw_lines")
     stream_io.run_available(lambda: streams.start_landing_ingest(raw, f"{run}/tables", f"{run}/checkpoint"))
     return streams.read_landing_audit(spark, f"{run}/tables")
+
+
+def score_forest_per_tree_sampling(spark: SparkSession, folder: str) -> DataFrame:
+    return forest.score_forest_per_tree_sampling(pair_features_of(spark, folder))

@@ -138,3 +138,15 @@ def test_cross_validation_recovers_planted_signal(spark):
     curve = forest.cv_mean_roc(scores).collect()
     assert len(curve) == 100 and curve[0].mean_tpr == 0.0 and curve[-1].mean_tpr == 1.0
     assert all(r.lower <= r.mean_tpr <= r.upper for r in curve)
+
+
+def test_per_tree_sampling_ensemble_uses_each_trees_subset(spark):
+    rows = _planted(spark, n=300)
+    models = forest.fit_per_tree_ensemble(rows, trees=6, seed=4, parallelism=6)
+    draws = forest.tree_draws(6, len(schemas.FEATURES), 4)
+    for model, (subset, _) in zip(models, draws):
+        used = [i for i, v in enumerate(model.featureImportances.toArray()) if v > 0]
+        assert set(used) <= set(subset)
+    scored = forest.soft_vote(models, rows).collect()
+    assert len(scored) == 300
+    assert all(abs(r.prob_0 + r.prob_1 - 1) < 1e-9 and 0 <= r.prob_1 <= 1 for r in scored)
