@@ -27,9 +27,23 @@ def buyer_profiles(info: DataFrame, buyers: DataFrame) -> DataFrame:
     return info.join(buyers.select("user_id"), "user_id", "left_semi")
 
 
-def one_profile_per_user(info: DataFrame) -> DataFrame:
-    """Collapse identical repeated profile rows to one row per user."""
-    return info.select("user_id", "age_range", "gender").dropDuplicates()
+def one_profile_per_user(info: DataFrame, strict: bool = True) -> DataFrame:
+    """One profile row per user, from identical repeated rows.
+
+    A single per-user aggregation keeps the smallest and largest
+    (age_range, gender) version; with ``strict``, a user whose versions
+    differ makes the query fail when it runs (no extra pass over the
+    profiles), otherwise the smallest version is kept.
+    """
+    version = F.struct("age_range", "gender")
+    per_user = info.groupBy("user_id").agg(F.min(version).alias("lo"), F.max(version).alias("hi"))
+    profile = F.col("lo")
+    if strict:
+        profile = F.when(F.col("lo").eqNullSafe(F.col("hi")), F.col("lo")).otherwise(
+            F.raise_error(F.concat(F.lit("conflicting profile rows for user "),
+                                   F.col("user_id").cast("string"))))
+    return per_user.select("user_id", profile.getField("age_range").alias("age_range"),
+                           profile.getField("gender").alias("gender"))
 
 
 def attach_profile(pairs: DataFrame, info: DataFrame) -> DataFrame:

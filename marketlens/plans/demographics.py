@@ -139,14 +139,11 @@ def buyer_profiles(log: DataFrame, info: DataFrame, day: str = schemas.SALE_DAY,
                    check: bool = True) -> DataFrame:
     """The stored profile of every buyer of the day who has one.
 
-    Identical profile copies give one row; disagreeing copies make the job
-    fail rather than pick one.
+    Identical profile copies give one row; disagreeing copies make the query
+    fail when it runs rather than pick one (unless ``check`` is off).
     """
-    buyers = buyers_on(log, day)
-    profiles = joins.buyer_profiles(info, buyers)
-    if check:
-        require_consistent_profiles(profiles)
-    return profiles.select("user_id", "age_range", "gender").distinct()
+    profiles = joins.buyer_profiles(info, buyers_on(log, day))
+    return joins.one_profile_per_user(profiles, strict=check)
 
 
 def merchant_buyer_demographics(log: DataFrame, info: DataFrame,

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.functions import columns as C
 from marketlens.operators import aggregates, joins
-from marketlens.plans import demographics
 
 
 def labelled_pairs(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -31,22 +30,20 @@ def pair_features(train: DataFrame, test: DataFrame, info: DataFrame, log: DataF
 
     Counts are null for a pair with no activity. A user with disagreeing
     profile rows makes the job fail (when ``check_profiles``), because the
-    pair would otherwise be repeated or get an arbitrary profile.
+    pair would otherwise get an arbitrary profile.
     """
-    if check_profiles:
-        demographics.require_consistent_profiles(info)
-    pairs = labelled_pairs(train, test)
-    return features_of(pairs, info, log)
+    return features_of(labelled_pairs(train, test), info, log, check_profiles)
 
 
-def features_of(pairs: DataFrame, info: DataFrame, log: DataFrame) -> DataFrame:
+def features_of(pairs: DataFrame, info: DataFrame, log: DataFrame,
+                check_profiles: bool = True) -> DataFrame:
     """Attach profile and activity features to (split, user_id, merchant_id, label) rows."""
     keys = (pairs.select("user_id", F.col("merchant_id").alias("seller_id"))
             .where(F.col("user_id").isNotNull() & F.col("seller_id").isNotNull()).distinct())
     relevant = log.join(keys, ["user_id", "seller_id"], "left_semi")
     stats = (aggregates.pair_activity(relevant)
              .withColumnRenamed("seller_id", "merchant_id"))
-    profile = joins.one_profile_per_user(info)
+    profile = joins.one_profile_per_user(info, strict=check_profiles)
     out = joins.attach_profile(joins.attach_activity(pairs, stats), profile)
     return out.select("split", "user_id", "merchant_id", "label", "age_range", "gender",
                       *schemas.COUNT_FEATURES)

@@ -40,6 +40,4 @@ def landing_pair_features(raw: DataFrame, check_profiles: bool = True) -> DataFr
     records each give a row."""
     log, info = landing_tables(raw)
     pairs = landing.parse_pair_lines(raw).select("split", "user_id", "merchant_id", "label")
-    if check_profiles:
-        demographics.require_consistent_profiles(info)
-    return features.features_of(pairs, info, log)
+    return features.features_of(pairs, info, log, check_profiles)

@@ -78,10 +78,15 @@ def test_conflicting_profiles_fail_the_feature_job(spark):
     import pytest
     t = tables(spark)
     bad = t["user_info"].unionByName(spark.createDataFrame([(1, 5, 0)], t["user_info"].schema))
+    with pytest.raises(Exception, match="conflicting profile rows for user 1"):
+        features.pair_features(t["train_pairs"], t["test_pairs"], bad, t["user_log"]).collect()
+    with pytest.raises(Exception, match="conflicting profile rows for user 1"):
+        demographics.buyer_profiles(t["user_log"], bad).collect()
     with pytest.raises(demographics.ConflictingProfiles):
-        features.pair_features(t["train_pairs"], t["test_pairs"], bad, t["user_log"])
-    with pytest.raises(demographics.ConflictingProfiles):
-        demographics.buyer_profiles(t["user_log"], bad)
+        demographics.require_consistent_profiles(bad)
+    # Identical copies are fine.
+    dup = t["user_info"].unionByName(t["user_info"])
+    assert demographics.buyer_profiles(t["user_log"], dup).count() == 8
 
 
 def test_filled_inputs_use_training_means(spark):
