@@ -4,8 +4,14 @@
     python -m marketlens.cli features --tables DIR --out DIR [--overwrite]
     python -m marketlens.cli score-logistic --tables DIR --out DIR [--overwrite]
     python -m marketlens.cli score-forest --tables DIR --out DIR [--trees 500] [--overwrite]
+    python -m marketlens.cli evaluate --tables DIR --out DIR [--overwrite]
+    python -m marketlens.cli gd-scores --tables DIR --out DIR [--overwrite]
+    python -m marketlens.cli landing --tables DIR --out DIR [--overwrite]
     python -m marketlens.cli ingest --landing DIR --out DIR --checkpoint DIR
 
+``features`` and ``score-logistic`` read the landing text lines instead of
+the typed tables with ``--from-landing``.
+
 Targets that exist make a job fail unless --overwrite is given.
 """
 
@@ -13,11 +19,14 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import functions as F
+
 from marketlens import jobs, schemas
 from marketlens.models import forest, logistic
+from marketlens.plans import landing as landing_plans
 from marketlens.plans import reports
 from marketlens.session import build_session
-from marketlens.sources import tables, writers
+from marketlens.sources import landing, tables, writers
 from marketlens.streaming import io as stream_io
 from marketlens.streaming import jobs as streams
 
@@ -34,17 +43,44 @@ def run_reports(spark, args) -> None:
         writers.write_report(lines, f"{args.out}/{name}", mode=_mode(args))
 
 
+def _features(spark, args):
+    if getattr(args, "from_landing", False):
+        return landing_plans.landing_pair_features(tables.read_raw_lines(spark, args.tables))
+    return jobs.pair_features_of(spark, args.tables)
+
+
 def run_features(spark, args) -> None:
-    f = jobs.pair_features_of(spark, args.tables)
+    f = _features(spark, args)
     writers.write_features(f.where("split = 'train'"), f"{args.out}/train", True, _mode(args))
     writers.write_features(f.where("split = 'test'"), f"{args.out}/test", False, _mode(args))
 
 
 def run_score_logistic(spark, args) -> None:
-    scored = logistic.score_logistic(jobs.pair_features_of(spark, args.tables))
+    scored = logistic.score_logistic(_features(spark, args))
     writers.write_predictions(scored, args.out, mode=_mode(args))
 
 
+def run_evaluate(spark, args) -> None:
+    result = logistic.evaluate_logistic(jobs.pair_features_of(spark, args.tables))
+    line = F.concat(F.lit("Accuracy: "), F.col("accuracy").cast("string")).alias("line")
+    writers.write_report(result.select(F.lit(1).alias("position"), line), args.out, mode=_mode(args))
+
+
+def run_gd_scores(spark, args) -> None:
+    scored = logistic.logistic_gd_scores(jobs.pair_features_of(spark, args.tables))
+    writers.write_predictions(scored, args.out, mode=_mode(args))
+
+
+def run_landing(spark, args) -> None:
+    raw = tables.read_raw_lines(spark, args.tables)
+    mode = _mode(args)
+    landing.parse_log_lines(raw).write.mode(mode).parquet(f"{args.out}/user_log")
+    landing.parse_profile_lines(raw).write.mode(mode).parquet(f"{args.out}/user_info")
+    landing.parse_pair_lines(raw).write.mode(mode).parquet(f"{args.out}/pairs")
+    landing.quarantine(raw).write.mode(mode).parquet(f"{args.out}/quarantine")
+    landing.line_audit(raw).write.mode(mode).parquet(f"{args.out}/audit")
+
+
 def run_score_forest(spark, args) -> None:
     scored = forest.score_forest(jobs.pair_features_of(spark, args.tables), trees=args.trees)
     writers.write_class_probabilities(scored, args.out, mode=_mode(args))
@@ -59,7 +95,8 @@ def run_ingest(spark, args) -> None:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="marketlens")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("reports", "features", "score-logistic", "score-forest"):
+    for name in ("reports", "features", "score-logistic", "score-forest", "evaluate", "gd-scores",
+                 "landing"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="folder of the Parquet tables")
         p.add_argument("--out", required=True)
@@ -69,6 +106,9 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--k", type=int, default=100)
         if name == "score-forest":
             p.add_argument("--trees", type=int, default=forest.DEFAULT_TREES)
+        if name in ("features", "score-logistic"):
+            p.add_argument("--from-landing", action="store_true",
+                           help="read raw_lines.parquet of the folder instead of the tables")
     p = sub.add_parser("ingest")
     p.add_argument("--landing", required=True, help="folder holding raw_lines.parquet")
     p.add_argument("--out", required=True)
@@ -77,7 +117,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"marketlens-{args.command}")
     {"reports": run_reports, "features": run_features, "score-logistic": run_score_logistic,
-     "score-forest": run_score_forest, "ingest": run_ingest}[args.command](spark, args)
+     "score-forest": run_score_forest, "evaluate": run_evaluate, "gd-scores": run_gd_scores,
+     "landing": run_landing, "ingest": run_ingest}[args.command](spark, args)
 
 
 if __name__ == "__main__":

@@ -94,21 +94,38 @@ def model_input_vectors(features: DataFrame) -> DataFrame:
 
 
 def feature_summary_by_label(features: DataFrame) -> DataFrame:
-    """Per label and feature: rows, non-null rows, mean, population stddev, min, max."""
-    rows = train_features(features)
+    """Per label (0 and 1) and feature: rows, non-null rows, mean, population
+    stddev, min and max over non-null values (null when there are none)."""
+    rows = train_features(features).where(F.col("label").isin(0, 1))
     stacked = rows.select("label", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(c).alias("feature"),
-                 F.col(c).cast("double").alias("value"))
-        for i, c in enumerate(schemas.FEATURES)])))
-    return (stacked.groupBy("label", "feature", "position").agg(
-                F.count(F.lit(1)).alias("pairs"),
-                F.count("value").alias("non_null"),
-                F.avg("value").alias("mean"),
-                F.stddev_pop("value").alias("stddev"),
-                F.min("value").alias("min_value"),
-                F.max("value").alias("max_value"))
-            .select("label", "feature", "pairs", "non_null", "mean", "stddev",
-                    "min_value", "max_value"))
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+        for c in schemas.FEATURES])))
+    stats = stacked.groupBy("label", "feature").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count("value").alias("non_null"),
+        F.avg("value").alias("mean"),
+        F.stddev_pop("value").alias("stddev"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"))
+    grid = features.sparkSession.createDataFrame(
+        [(label, i, c) for label in (0, 1) for i, c in enumerate(schemas.FEATURES)],
+        "label int, position int, feature string")
+    return (grid.join(stats, ["label", "feature"], "left").orderBy("label", "position")
+            .select("label", "feature",
+                    F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
+                    F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),
+                    "mean", "stddev", "min_value", "max_value"))
+
+
+FEATURE_SUMMARY_BY_LABEL_SQL = (
+    "WITH t AS (SELECT * FROM (PAIR_FEATURES) WHERE split = 'train' AND label IN (0, 1)), s AS ("
+    + " UNION ALL ".join(f"SELECT label, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM t"
+                         for c in schemas.FEATURES)
+    + """)
+SELECT label, feature, CAST(count(*) AS BIGINT) AS pairs, CAST(count(value) AS BIGINT) AS non_null,
+       avg(value) AS mean, stddev_pop(value) AS stddev, min(value) AS min_value, max(value) AS max_value
+FROM s GROUP BY label, feature
+""")
 
 
 def valid_labels(train: DataFrame) -> DataFrame:
@@ -205,3 +222,6 @@ SELECT CAST(count(*) AS BIGINT) AS pairs, avg(age_range) AS age_mean, avg(gender
   CAST(CASE WHEN avg(gender) >= 0.5 THEN 1 ELSE 0 END AS INTEGER) AS gender_fill
 FROM t
 """
+
+FEATURE_SUMMARY_BY_LABEL_SQL = FEATURE_SUMMARY_BY_LABEL_SQL.replace(
+    "(PAIR_FEATURES)", "(" + PAIR_FEATURES_SQL + ")")

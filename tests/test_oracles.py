@@ -37,6 +37,7 @@ CASES = [
     ("merchant_repeat_rate", features.MERCHANT_REPEAT_RATE_SQL, False),
     ("repeat_rate_by_segment", features.REPEAT_RATE_BY_SEGMENT_SQL, False),
     ("profile_fill_values", features.PROFILE_FILL_VALUES_SQL, False),
+    ("feature_summary_by_label", features.FEATURE_SUMMARY_BY_LABEL_SQL, False),
     ("log_repeated_rows", quality.LOG_REPEATED_ROWS_SQL, False),
     ("profile_repeats", quality.PROFILE_REPEATS_SQL, False),
     ("log_column_profile", quality.LOG_COLUMN_PROFILE_SQL, True),
