@@ -385,3 +385,11 @@ def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_forest_per_tree_sampling(spark: SparkSession, folder: str) -> DataFrame:
     return forest.score_forest_per_tree_sampling(pair_features_of(spark, folder))
+
+
+def merchant_daily_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.merchant_daily_engagement(_log(spark, folder))
+
+
+def category_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.category_conversion(_log(spark, folder))

@@ -88,7 +88,11 @@ def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
     then coalesces to as many partitions as the row count needs.
     """
     checkpoint_root(df.sparkSession)
-    saved = df.checkpoint(eager=True)
+    # Persisted first: writing the checkpoint would otherwise compute the
+    # rows a second time.
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
     n = saved.count()
     target = max(1, math.ceil(n / rows_per_partition))
     if target < saved.rdd.getNumPartitions():
@@ -96,18 +100,22 @@ def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
     return saved
 
 
-def compact(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+def compact(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION,
+            min_partitions: int = 1) -> DataFrame:
     """Cache rows that a solver will scan many times, in as many partitions
-    as their count needs (never more than they already have).
+    as their count needs, but at least ``min_partitions``.
 
-    The caller unpersists the result after fitting.
+    Latency-bound solvers (one small aggregate per iteration) want few
+    partitions; compute-bound ones (forests) want one per core. The caller
+    unpersists the result after fitting.
     """
     cached = df.cache()
     n = cached.count()
-    target = max(1, math.ceil(n / rows_per_partition))
-    if target < cached.rdd.getNumPartitions():
-        out = cached.coalesce(target).cache()
-        out.count()
-        cached.unpersist()
-        return out
-    return cached
+    target = max(min_partitions, math.ceil(n / rows_per_partition), 1)
+    current = cached.rdd.getNumPartitions()
+    if target == current:
+        return cached
+    out = (cached.coalesce(target) if target < current else cached.repartition(target)).cache()
+    out.count()
+    cached.unpersist()
+    return out

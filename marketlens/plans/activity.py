@@ -211,3 +211,49 @@ def approx_pair_activity_quantiles(log: DataFrame,
     pairs = (log.where(F.col("seller_id").isNotNull())
              .groupBy("user_id", "seller_id").agg(F.count(F.lit(1)).alias("total_logs")))
     return approx.approx_quantiles(pairs, "total_logs", quantiles)
+
+
+def merchant_daily_engagement(log: DataFrame, actions=schemas.ENGAGEMENTS) -> DataFrame:
+    """Per merchant and day: engagement rows, distinct visitors and distinct buyers.
+
+    Shows each merchant's sale-day peak against its ordinary days. Computed
+    in two levels (per merchant, day and user, then per merchant and day),
+    so the hot merchant is spread over its users before the final shuffle.
+    """
+    rows = log.where(F.col("seller_id").isNotNull() & F.col("time_stamp").isNotNull())
+    a = F.col("action_type")
+    per_user = rows.groupBy("seller_id", "time_stamp", "user_id").agg(
+        F.count_if(a.isin(*actions)).alias("engagements"),
+        F.max(a == schemas.BUY).alias("bought"))
+    return per_user.groupBy("seller_id", "time_stamp").agg(
+        F.sum("engagements").cast("bigint").alias("engagements"),
+        F.count(F.lit(1)).alias("visitors"),
+        F.count_if(F.col("bought")).alias("buyers"))
+
+
+def category_conversion(log: DataFrame) -> DataFrame:
+    """Per category over the whole log: distinct visitors, distinct buyers and
+    the share of visitors who bought."""
+    rows = log.where(F.col("cat_id").isNotNull())
+    per_user = rows.groupBy("cat_id", "user_id").agg(
+        F.max(F.col("action_type") == schemas.BUY).alias("bought"))
+    return (per_user.groupBy("cat_id").agg(F.count(F.lit(1)).alias("visitors"),
+                                           F.count_if(F.col("bought")).alias("buyers"))
+            .withColumn("conversion", C.ratio("buyers", "visitors")))
+
+
+MERCHANT_DAILY_ENGAGEMENT_SQL = """
+SELECT seller_id, time_stamp,
+  CAST(count(*) FILTER (WHERE action_type IN (1, 2, 3)) AS BIGINT) AS engagements,
+  CAST(count(DISTINCT user_id) AS BIGINT) AS visitors,
+  CAST(count(DISTINCT user_id) FILTER (WHERE action_type = 2) AS BIGINT) AS buyers
+FROM user_log WHERE seller_id IS NOT NULL AND time_stamp IS NOT NULL
+GROUP BY seller_id, time_stamp
+"""
+
+CATEGORY_CONVERSION_SQL = """
+SELECT cat_id, CAST(count(DISTINCT user_id) AS BIGINT) AS visitors,
+  CAST(count(DISTINCT user_id) FILTER (WHERE action_type = 2) AS BIGINT) AS buyers,
+  count(DISTINCT user_id) FILTER (WHERE action_type = 2) / count(DISTINCT user_id) AS conversion
+FROM user_log WHERE cat_id IS NOT NULL GROUP BY cat_id
+"""

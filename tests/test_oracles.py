@@ -32,6 +32,8 @@ CASES = [
     ("daily_action_counts", activity.DAILY_ACTION_COUNTS_SQL, False),
     ("sale_day_category_summary", activity.SALE_DAY_CATEGORY_SUMMARY_SQL, False),
     ("sale_day_item_lift", activity.SALE_DAY_ITEM_LIFT_SQL, False),
+    ("merchant_daily_engagement", activity.MERCHANT_DAILY_ENGAGEMENT_SQL, False),
+    ("category_conversion", activity.CATEGORY_CONVERSION_SQL, False),
     ("pair_features", features.PAIR_FEATURES_SQL, False),
     ("majority_class_rate", features.MAJORITY_CLASS_RATE_SQL, False),
     ("merchant_repeat_rate", features.MERCHANT_REPEAT_RATE_SQL, False),
