@@ -106,3 +106,13 @@ def fixed(c: str | Column, digits: int) -> Column:
     """Print a number with a fixed number of decimals; null prints as NaN."""
     return F.when(col(c).isNull(), F.lit("NaN")).otherwise(
         F.format_string(f"%.{digits}f", col(c)))
+
+
+def action_flag(action: str | Column, code: int) -> Column:
+    """1 when the action equals ``code``, else 0 (also for null)."""
+    return F.when(col(action) == code, 1).otherwise(0)
+
+
+def gated_count(flag: str | Column, n: str | Column) -> Column:
+    """``n`` when the flag is 1, else 0."""
+    return F.when(col(flag) == 1, col(n)).otherwise(0)

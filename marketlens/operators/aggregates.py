@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.functions.columns import age_band, share_pct
 from marketlens.operators import filters
 
 
@@ -78,6 +79,20 @@ def segment_counts(profiles: DataFrame, by: str, segments: DataFrame) -> DataFra
             .withColumn("buyers", F.coalesce(F.col("buyers"), F.lit(0)).cast("bigint")))
 
 
+def share_of_total(counts: DataFrame, n: str = "buyers", by: Sequence[str] = ()) -> DataFrame:
+    """Add ``pct``: 100 × n ÷ the total of n (within ``by``), rounded half up
+    to two decimals; null when the total is 0. For short segment lists."""
+    return counts.withColumn("pct", share_pct(n, F.sum(n).over(Window.partitionBy(*by))))
+
+
+def age_band_counts(profiles: DataFrame, segments: DataFrame) -> DataFrame:
+    """Distinct users per age band (codes 7 and 8 share the oldest band);
+    empty bands give 0. ``segments`` lists the bands."""
+    banded = profiles.select("user_id", age_band("age_range").alias("band")).where(
+        F.col("band").isNotNull())
+    return segment_counts(banded, "band", segments)
+
+
 def profile_means(features: DataFrame) -> DataFrame:
     """Means of the age and gender codes over rows, skipping nulls."""
     return features.agg(F.avg("age_range").alias("age_mean"),

@@ -8,12 +8,12 @@ output, with 0 when empty; shares are of the known segments only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions import columns as C
-from marketlens.operators import filters, joins
+from marketlens.operators import aggregates, filters, joins
 
 
 class ConflictingProfiles(ValueError):
@@ -54,8 +54,7 @@ def sale_day_buyers(log: DataFrame, day: str = schemas.SALE_DAY) -> DataFrame:
 
 
 def _with_share(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
-    w = Window.partitionBy(*(by or []))
-    return counts.withColumn("pct", C.share_pct("buyers", F.sum("buyers").over(w)))
+    return aggregates.share_of_total(counts, "buyers", by or [])
 
 
 def buyer_gender_share(log: DataFrame, info: DataFrame, day: str = schemas.SALE_DAY) -> DataFrame:
@@ -71,12 +70,8 @@ def buyer_gender_share(log: DataFrame, info: DataFrame, day: str = schemas.SALE_
 
 def buyer_age_share(log: DataFrame, info: DataFrame, day: str = schemas.SALE_DAY) -> DataFrame:
     """Counts and percentages of the day's buyers in the seven age bands."""
-    banded = (info.select("user_id", C.age_band("age_range").alias("band"))
-              .where(F.col("band").isNotNull()).distinct())
-    counts = (joins.buyer_profiles(banded, buyers_on(log, day))
-              .groupBy("band").agg(F.count_distinct("user_id").alias("buyers")))
-    out = (age_segments(_spark(log)).join(counts, "band", "left")
-           .withColumn("buyers", F.coalesce("buyers", F.lit(0)).cast("bigint")))
+    profiles = joins.buyer_profiles(info.select("user_id", "age_range"), buyers_on(log, day))
+    out = aggregates.age_band_counts(profiles, age_segments(_spark(log)))
     return _with_share(out).orderBy("band").select("band", "age_band", "buyers", "pct")
 
 

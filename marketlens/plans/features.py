@@ -53,18 +53,26 @@ def train_features(features: DataFrame) -> DataFrame:
     return features.where(F.col("split") == "train")
 
 
-def profile_fill_values(train_rows: DataFrame) -> DataFrame:
+def profile_fill_values(train_rows: DataFrame, gender_strategy: str = "mean") -> DataFrame:
     """Mean codes over training pairs and the values that fill missing codes.
 
     Age fills with the mean rounded half up; gender with 1 when its mean is at
-    least 0.5, else 0; an all-null column fills with 0.
+    least 0.5, else 0 (``gender_strategy="mode"`` takes the most frequent
+    code instead, smallest on ties); an all-null column fills with 0.
     """
-    return (train_rows.agg(F.count(F.lit(1)).alias("pairs"),
+    stats = train_rows.agg(F.count(F.lit(1)).alias("pairs"),
                            F.avg("age_range").alias("age_mean"),
-                           F.avg("gender").alias("gender_mean"))
-            .withColumn("age_fill", F.coalesce(C.round_half_up("age_mean"), F.lit(0)).cast("int"))
-            .withColumn("gender_fill",
-                        F.when(F.col("gender_mean") >= 0.5, 1).otherwise(0).cast("int")))
+                           F.avg("gender").alias("gender_mean"),
+                           F.mode("gender", deterministic=True).alias("gender_mode"))
+    if gender_strategy == "mode":
+        gender_fill = F.coalesce(F.col("gender_mode"), F.lit(0))
+    elif gender_strategy == "mean":
+        gender_fill = F.when(F.col("gender_mean") >= 0.5, 1).otherwise(0)
+    else:
+        raise ValueError(f"unknown gender strategy {gender_strategy!r}")
+    return (stats.withColumn("age_fill", F.coalesce(C.round_half_up("age_mean"), F.lit(0)).cast("int"))
+            .withColumn("gender_fill", gender_fill.cast("int"))
+            .drop("gender_mode"))
 
 
 def fill_features(features: DataFrame, fills: DataFrame) -> DataFrame:

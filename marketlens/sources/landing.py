@@ -258,3 +258,31 @@ def over_landing(sql: str, strict: bool = False) -> str:
             f"action_type FROM ({PARSE_LANDING_LOG_SQL})), "
             f"user_info AS (SELECT user_id, age_range, gender FROM ({profiles})) "
             f"SELECT * FROM ({sql})")
+
+
+def read_mixed(spark, path: str, drop_incomplete: bool = False):
+    """Read a folder of headerless or headered text files holding both log and
+    profile lines, routing each line by its field count: seven fields make a
+    log record, three a profile; anything else is dropped.
+
+    With ``drop_incomplete``, trailing empty fields are removed before
+    counting, as a reader that drops them would do, so a profile such as
+    ``123,3,`` no longer has three fields and is dropped.
+    Returns (log, info) with the declared schemas.
+    """
+    lines = spark.read.text(path).select(F.lit("").alias("file_name"),
+                                         F.lit(0).cast("bigint").alias("line_no"),
+                                         F.col("value").alias("line"))
+    if drop_incomplete:
+        lines = lines.withColumn("line", F.regexp_replace(clean_line("line"), ",+$", ""))
+    rows = _fields(lines)
+    log = rows.where(log_record_check()).select(
+        C.parse_long(_f(0)).alias("user_id"),
+        _opt_long(1).alias("item_id"), _opt_long(2).alias("cat_id"),
+        _opt_long(3).alias("seller_id"), _opt_long(4).alias("brand_id"),
+        F.when(_f(5) == "", F.lit(None).cast("string")).otherwise(_f(5)).alias("time_stamp"),
+        _opt_int(6).alias("action_type"))
+    info = rows.where(profile_record_check()).select(
+        C.parse_long(_f(0)).alias("user_id"), _opt_int(1).alias("age_range"),
+        _opt_int(2).alias("gender"))
+    return log, info

@@ -88,3 +88,13 @@ def read_headered(spark: SparkSession, path: str) -> DataFrame:
 def read_pairs(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
     """Read labelled or unlabelled pair CSV files."""
     return read_csv_table(spark, path, "train_pairs" if labelled else "test_pairs")
+
+
+def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the seven-column activity log CSV (with header)."""
+    return read_csv_table(spark, path, "user_log")
+
+
+def read_info_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the profile CSV (with header); an empty field is null."""
+    return read_csv_table(spark, path, "user_info")

@@ -84,3 +84,16 @@ def test_landing_features_from_text(spark):
     assert (r.total_logs, r.click, r.shopping_cart, r.buy, r.favourite) == (1, 0, 0, 0, 0)
     assert r.age_range is None
     assert len(f.collect()) == 3
+
+
+def test_mixed_folder_routes_by_field_count(spark, scratch):
+    import os
+    path = os.path.join(scratch, "mixed")
+    os.makedirs(path)
+    # Invented lines: two log records, two profiles (one ends in an empty field) and junk.
+    with open(os.path.join(path, "part.csv"), "w") as fh:
+        fh.write("1,10,100,50,7,1111,2\n2,11,101,60,,1111,1\n1,2,0\n3,3,\njunk\n")
+    log, info = landing.read_mixed(spark, path)
+    assert log.count() == 2 and sorted(r.user_id for r in info.collect()) == [1, 3]
+    _, strict = landing.read_mixed(spark, path, drop_incomplete=True)
+    assert [r.user_id for r in strict.collect()] == [1]

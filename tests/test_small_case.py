@@ -96,3 +96,10 @@ def test_filled_inputs_use_training_means(spark):
     rows = {r.user_id: r for r in train.collect()}
     assert rows[8].age_range == 3.0 and rows[8].gender == 0.0
     assert rows[4].total_logs == 0.0
+
+
+def test_gender_fill_by_mode(spark):
+    t = tables(spark)
+    f = features.pair_features(t["train_pairs"], t["test_pairs"], t["user_info"], t["user_log"])
+    r = features.profile_fill_values(features.train_features(f), gender_strategy="mode").collect()[0]
+    assert r.gender_fill == 0

@@ -4,7 +4,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from marketlens import schemas
 from marketlens.plans import activity, demographics, rankings
 from marketlens.sources import landing
 from marketlens.sources.tables import read_raw_lines, read_user_info, read_user_log
