@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens import schemas
-from marketlens.session import path_exists
+from marketlens.session import path_exists, remove_own_output
 
 VERSION_PREFIX = "batch="
 
@@ -63,9 +63,26 @@ def latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
     return versions[-1] if versions else None
 
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's output; a replayed batch overwrites the same folder."""
+# Versions written by this process, per output folder.
+_WRITTEN: dict[str, set[int]] = {}
+
+
+def write_version(df: DataFrame, root: str, batch_id: int, keep_history: bool = False) -> None:
+    """Write one batch's output; a replayed batch overwrites the same folder.
+
+    Unless ``keep_history``, versions that this process wrote earlier are
+    removed once the new one is committed, except the one just before it,
+    which a replay of this batch would merge onto.
+    """
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
+    mine = _WRITTEN.setdefault(root, set())
+    mine.add(batch_id)
+    if keep_history:
+        return
+    older = sorted(v for v in mine if v < batch_id)
+    for v in older[:-1]:
+        remove_own_output(df.sparkSession, version_path(root, v))
+        mine.discard(v)
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:

@@ -158,18 +158,19 @@ def ingest_batch(batch: DataFrame, root: str, batch_id: int) -> None:
     lines = batch.cache()
     classified = landing.classify_lines(lines)
     try:
-        io.write_version(landing.parse_log_lines(lines), f"{root}/user_log", batch_id)
-        io.write_version(landing.parse_profile_lines(lines), f"{root}/user_info", batch_id)
-        io.write_version(landing.parse_pair_lines(lines), f"{root}/pairs", batch_id)
+        keep = {"keep_history": True}
+        io.write_version(landing.parse_log_lines(lines), f"{root}/user_log", batch_id, **keep)
+        io.write_version(landing.parse_profile_lines(lines), f"{root}/user_info", batch_id, **keep)
+        io.write_version(landing.parse_pair_lines(lines), f"{root}/pairs", batch_id, **keep)
         io.write_version(classified.where(~F.col("record") & ~F.col("blank"))
                          .select("file_name", "line_no", "line", "text"),
-                         f"{root}/unaccepted", batch_id)
+                         f"{root}/unaccepted", batch_id, **keep)
         io.write_version(
             classified.groupBy("file_name").agg(
                 F.count(F.lit(1)).alias("lines"), F.count_if("blank").alias("blank"),
                 F.count_if("record").alias("records"),
                 F.max(F.when(F.col("line_no") == 1, F.col("text"))).alias("first_text")),
-            f"{root}/tallies", batch_id)
+            f"{root}/tallies", batch_id, **keep)
     finally:
         lines.unpersist()
 

@@ -50,11 +50,12 @@ def test_hottest_items_resumes_from_checkpoint(spark, scratch):
     _move_in(parts[1], landing_dir, 1)
     stream = stream_io.table_stream(spark, scratch, "user_log", max_files_per_trigger=1)
     stream_io.run_available(lambda: streams.start_hottest_items(stream, out, ckpt))
-    first = len(stream_io.committed_versions(spark, out))
+    first = stream_io.committed_versions(spark, out)
     _move_in(parts[2], landing_dir, 2)
     stream = stream_io.table_stream(spark, scratch, "user_log", max_files_per_trigger=1)
     stream_io.run_available(lambda: streams.start_hottest_items(stream, out, ckpt))
-    assert first == 2 and len(stream_io.committed_versions(spark, out)) == 3
+    # Older versions are pruned; the newest two remain.
+    assert first == [0, 1] and stream_io.committed_versions(spark, out) == [1, 2]
     got = [tuple(r) for r in stream_io.read_latest(spark, out).collect()]
     expected = [tuple(r) for r in rankings.hottest_items(log).collect()]
     assert got == expected
@@ -79,7 +80,7 @@ def test_counts_upsert_and_gender_share_over_batches(spark, scratch):
     stream_io.run_available(lambda: streams.start_pair_activity_upsert(
         stream(), f"{scratch}/pairs", f"{scratch}/c2"))
     versions = stream_io.committed_versions(spark, f"{scratch}/pairs")
-    assert len(versions) == 3
+    assert versions == [1, 2]
     got = stream_io.read_latest(spark, f"{scratch}/pairs").collect()
     assert same_rows(got, activity.user_merchant_activity(log).collect()) is None
 
