@@ -10,14 +10,21 @@ where N is the number of rows counted.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import top_k
 
+# The batch functions below run in Python workers; pickling this module by
+# value ships them with the job, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Misra-Gries counters per task: the undercount bound is N / (capacity + 1).
