@@ -1,9 +1,9 @@
 """Logistic regression on pair features.
 
 Two trainers are offered. ``fit_logistic`` uses Spark ML's L-BFGS solver
-with no penalty and no feature scaling. ``gradient_descent`` reproduces the
-project's original full-batch gradient descent (zero start, no intercept,
-step 1/sqrt(t), relative tolerance 0.001): each iteration is one distributed
+with no penalty and no feature scaling. ``gradient_descent`` is plain
+full-batch gradient descent (zero start, no intercept, step 1/sqrt(t),
+relative tolerance 0.001): each iteration is one distributed
 aggregation of the gradient over the cached rows, and only the ten weights
 travel to the driver.
 """
