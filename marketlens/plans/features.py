@@ -161,7 +161,7 @@ def merchant_repeat_rate(train: DataFrame) -> DataFrame:
 
 def repeat_rate_by_segment(train: DataFrame, info: DataFrame) -> DataFrame:
     """Repeat-buyer rate of labelled pairs by age band and gender group."""
-    profile = joins.one_profile_per_user(info)
+    profile = joins.one_profile_per_user(info, strict=False)
     rows = valid_labels(train).join(profile, "user_id", "left")
     return (rows.select(F.coalesce(C.age_band("age_range"), F.lit(0)).cast("int").alias("band"),
                         C.gender_group("gender").alias("gender_group"), "label")
