@@ -6,9 +6,9 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens import schemas
@@ -116,3 +116,10 @@ def action_flag(action: str | Column, code: int) -> Column:
 def gated_count(flag: str | Column, n: str | Column) -> Column:
     """``n`` when the flag is 1, else 0."""
     return F.when(col(flag) == 1, col(n)).otherwise(0)
+
+
+def literal_rows(spark, columns: Sequence[str], rows: Iterable[Sequence[object]]) -> DataFrame:
+    """A small fixed table built from literals inside the plan (no job runs
+    to ship Python objects), for segment lists and similar lookups."""
+    structs = [F.struct(*[F.lit(v).alias(c) for c, v in zip(columns, row)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.functions.columns import literal_rows
 from marketlens.models import evaluation, prepare
 from marketlens.operators.joins import attach_scalar
 from marketlens.plans import features as feats
@@ -162,7 +163,7 @@ def gd_weights_frame(spark, weights: dict[int, list[float]],
                      cols: Sequence[str] = schemas.FEATURES) -> DataFrame:
     """Weights as rows: iterations, position, feature, weight."""
     rows = [(n, i + 1, c, float(w[i])) for n, w in sorted(weights.items()) for i, c in enumerate(cols)]
-    return spark.createDataFrame(rows, "iterations int, position int, feature string, weight double")
+    return literal_rows(spark, ["iterations", "position", "feature", "weight"], rows)
 
 
 def logistic_gd_weights(features: DataFrame, report: Iterable[int] = (1, 3, 10, 100)) -> DataFrame:

@@ -26,15 +26,14 @@ def _spark(df: DataFrame) -> SparkSession:
 
 def gender_segments(spark: SparkSession) -> DataFrame:
     """The two known genders in report order (male first)."""
-    return spark.createDataFrame(
-        [(pos, code, name) for pos, (code, name) in enumerate(schemas.GENDERS, start=1)],
-        "position int, gender int, gender_name string")
+    return C.literal_rows(spark, ["position", "gender", "gender_name"],
+                          [(pos, code, name) for pos, (code, name) in enumerate(schemas.GENDERS, start=1)])
 
 
 def age_segments(spark: SparkSession) -> DataFrame:
     """The seven age bands, youngest first."""
-    return spark.createDataFrame([(b, label) for b, label, _ in schemas.AGE_BANDS],
-                                 "band int, age_band string")
+    return C.literal_rows(spark, ["band", "age_band"],
+                          [(b, label) for b, label, _ in schemas.AGE_BANDS])
 
 
 def buyers_on(log: DataFrame, day: str | None = schemas.SALE_DAY) -> DataFrame:

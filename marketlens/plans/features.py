@@ -115,9 +115,8 @@ def feature_summary_by_label(features: DataFrame) -> DataFrame:
         F.stddev_pop("value").alias("stddev"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"))
-    grid = features.sparkSession.createDataFrame(
-        [(label, i, c) for label in (0, 1) for i, c in enumerate(schemas.FEATURES)],
-        "label int, position int, feature string")
+    grid = C.literal_rows(features.sparkSession, ["label", "position", "feature"],
+                          [(label, i, c) for label in (0, 1) for i, c in enumerate(schemas.FEATURES)])
     return (grid.join(stats, ["label", "feature"], "left").orderBy("label", "position")
             .select("label", "feature",
                     F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
