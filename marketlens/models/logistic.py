@@ -10,9 +10,15 @@ travel to the driver.
 
 from __future__ import annotations
 
+import json
 import math
+import sys
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark import BarrierTaskContext, cloudpickle
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -26,6 +32,11 @@ from marketlens.plans import features as feats
 from marketlens.session import scoped_conf
 
 
+# The barrier loop runs in Python workers; pickling this module by value
+# ships it with the job, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def fit_logistic(train: DataFrame, max_iter: int = 100) -> LogisticRegressionModel:
     """Binary logistic regression, no penalty, no standardisation."""
     lr = LogisticRegression(featuresCol="features", labelCol="label_d", maxIter=max_iter,
@@ -109,43 +120,108 @@ def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
+def _descend(local_gradient, n_rows: int, iterations: int, tolerance: float,
+             wanted: list[int], dim: int) -> dict[int, list[float]]:
+    """The update loop, given a function returning the summed gradient of all rows."""
+    w = np.zeros(dim)
+    out: dict[int, list[float]] = {}
+    converged = n_rows == 0
+    for t in range(1, max(max(wanted), iterations) + 1):
+        if not converged:
+            new = w - (local_gradient(w) / n_rows) / math.sqrt(t)
+            if t >= 2:
+                converged = np.linalg.norm(new - w) < tolerance * max(np.linalg.norm(new), 1.0)
+            w = new
+        if t in wanted:
+            out[t] = [float(v) for v in w]
+    return out
+
+
 def gradient_descent(rows: DataFrame, iterations: int = 100, tolerance: float = 0.001,
                      report: Iterable[int] = (1, 3, 10, 100),
-                     cols: Sequence[str] = schemas.FEATURES, label: str = "label") -> dict[int, list[float]]:
+                     cols: Sequence[str] = schemas.FEATURES, label: str = "label",
+                     method: str = "aggregate") -> dict[int, list[float]]:
     """Full-batch gradient descent for logistic regression without intercept.
 
     Iteration t sets w <- w - mean((sigmoid(w.x) - y) x) / sqrt(t). From the
     second iteration on it stops when |w_t - w_{t-1}| < tolerance *
     max(|w_t|, 1); later reported iterations keep the final weights.
     Returns the weights after each reported iteration count.
+
+    ``method="aggregate"`` (the default) runs one Spark aggregation per
+    iteration over cached rows. ``method="barrier"`` runs every iteration
+    inside one barrier stage: each task keeps its rows in memory, sums its
+    partial gradient and all-reduces the ten sums with its peers, so rows are
+    read once and no job is scheduled per iteration; it needs one slot per
+    partition at once, and each all-reduce round has a fixed latency (about
+    a second in local mode), so it pays off only when a scan of the rows
+    costs more than that.
     """
-    data = prepare.compact(rows.select(*[F.col(c).cast("double").alias(c) for c in cols],
-                                       F.col(label).cast("double").alias("y")))
     wanted = sorted(set(report))
-    w = [0.0] * len(cols)
-    out: dict[int, list[float]] = {}
-    converged = False
+    data = rows.select(*[F.col(c).cast("double").alias(c) for c in cols],
+                       F.col(label).cast("double").alias("y"))
+    if method == "aggregate":
+        return _gradient_descent_by_aggregates(data, iterations, tolerance, wanted, cols)
+    if method != "barrier":
+        raise ValueError(f"unknown method {method!r}")
+    # A barrier stage runs all its tasks at once: use no more partitions
+    # than there are slots, and reach them through a shuffle (a barrier
+    # stage may not change the partition count within itself).
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    n = data.count()
+    target = min(max(1, math.ceil(n / prepare.ROWS_PER_PARTITION)), slots)
+    out = (data.repartition(target)
+           .mapInPandas(_barrier_descent(list(cols), iterations, tolerance, wanted),
+                        "iterations int, position int, weight double", barrier=True)
+           .collect())
+    weights: dict[int, list[float]] = {t: [0.0] * len(cols) for t in wanted}
+    for r in out:
+        weights[r.iterations][r.position] = r.weight
+    return weights
+
+
+def _barrier_descent(cols: list[str], iterations: int, tolerance: float, wanted: list[int]):
+    def run(batches):
+        ctx = BarrierTaskContext.get()
+        parts = [b for b in batches]
+        frame = pd.concat(parts) if parts else pd.DataFrame(columns=[*cols, "y"])
+        x = frame[cols].to_numpy(dtype=np.float64)
+        y = frame["y"].to_numpy(dtype=np.float64)
+
+        def all_sum(values: np.ndarray) -> np.ndarray:
+            # Partial sums of every task, added in partition order, so all
+            # tasks hold the same total.
+            msgs = ctx.allGather(json.dumps([float(v) for v in values]))
+            return np.sum([np.array(json.loads(m)) for m in msgs], axis=0)
+
+        n_rows = int(all_sum(np.array([len(y)]))[0])
+
+        def gradient(w: np.ndarray) -> np.ndarray:
+            p = 1.0 / (1.0 + np.exp(-(x @ w)))
+            return all_sum(((p - y)[:, None] * x).sum(axis=0) if len(y) else np.zeros(len(cols)))
+
+        with np.errstate(over="ignore"):
+            weights = _descend(gradient, n_rows, iterations, tolerance, wanted, len(cols))
+        if ctx.partitionId() == 0:
+            yield pd.DataFrame([(t, i, w) for t, ws in weights.items() for i, w in enumerate(ws)],
+                               columns=["iterations", "position", "weight"])
+    return run
+
+
+def _gradient_descent_by_aggregates(data: DataFrame, iterations: int, tolerance: float,
+                                    wanted: list[int], cols: Sequence[str]) -> dict[int, list[float]]:
+    data = prepare.compact(data)
+    n_rows = data.count()
     # Each step is a small global aggregate over cached rows; adaptive
     # re-planning would only add latency to it.
     try:
-        with scoped_conf(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-            for t in range(1, max(max(wanted), iterations) + 1):
-                if not converged:
-                    grad = data.selectExpr(*gradient_sql(w, cols)).collect()[0]
-                    if grad[0] is None:
-                        converged = True
-                    else:
-                        new = [wi - gi / math.sqrt(t) for wi, gi in zip(w, grad)]
-                        if t >= 2:
-                            diff = math.sqrt(sum((a - b) ** 2 for a, b in zip(new, w)))
-                            norm = math.sqrt(sum(a * a for a in new))
-                            converged = diff < tolerance * max(norm, 1.0)
-                        w = new
-                if t in wanted:
-                    out[t] = list(w)
+        with scoped_conf(data.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            def gradient(w: np.ndarray) -> np.ndarray:
+                sums = data.selectExpr(*gradient_sql(list(w), cols)).collect()[0]
+                return np.array([0.0 if v is None else v for v in sums]) * n_rows
+            return _descend(gradient, n_rows, iterations, tolerance, wanted, len(cols))
     finally:
         data.unpersist()
-    return out
 
 
 def gradient_sql(weights: Sequence[float], cols: Sequence[str]) -> list[str]:
