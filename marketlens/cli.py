@@ -8,6 +8,7 @@
     python -m marketlens.cli gd-scores --tables DIR --out DIR [--overwrite]
     python -m marketlens.cli landing --tables DIR --out DIR [--overwrite]
     python -m marketlens.cli ingest --landing DIR --out DIR --checkpoint DIR
+    python -m marketlens.cli stream --tables DIR --out DIR --checkpoint DIR [--trigger-seconds 60]
 
 ``features`` and ``score-logistic`` read the landing text lines instead of
 the typed tables with ``--from-landing``.
@@ -92,6 +93,25 @@ def run_ingest(spark, args) -> None:
     streams.read_landing_audit(spark, args.out).show(truncate=False)
 
 
+def run_stream(spark, args) -> None:
+    """Keep the sale-day rankings, buyer split and daily counts up to date as
+    new log files arrive, until stopped; restarts resume from the checkpoints."""
+    info = tables.read_user_info(spark, args.tables)
+    trig = {"available_now": False, "trigger_seconds": args.trigger_seconds}
+
+    def log():
+        return stream_io.table_stream(spark, args.tables, "user_log", args.max_files)
+
+    streams.start_hottest_items(log(), f"{args.out}/hottest_items", f"{args.checkpoint}/items", **trig)
+    streams.start_popular_merchants_young(log(), info, f"{args.out}/popular_merchants_young",
+                                          f"{args.checkpoint}/merchants", **trig)
+    streams.start_buyer_gender_share(log(), info, f"{args.out}/buyer_gender_share",
+                                     f"{args.checkpoint}/gender", **trig)
+    streams.start_daily_action_counts(log(), f"{args.out}/daily_action_counts",
+                                      f"{args.checkpoint}/daily", **trig)
+    spark.streams.awaitAnyTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="marketlens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -114,11 +134,17 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--max-files", type=int, default=None)
+    p = sub.add_parser("stream")
+    p.add_argument("--tables", required=True, help="folder whose user_log.parquet receives new files")
+    p.add_argument("--out", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--trigger-seconds", type=int, default=60)
+    p.add_argument("--max-files", type=int, default=None)
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"marketlens-{args.command}")
     {"reports": run_reports, "features": run_features, "score-logistic": run_score_logistic,
      "score-forest": run_score_forest, "evaluate": run_evaluate, "gd-scores": run_gd_scores,
-     "landing": run_landing, "ingest": run_ingest}[args.command](spark, args)
+     "landing": run_landing, "ingest": run_ingest, "stream": run_stream}[args.command](spark, args)
 
 
 if __name__ == "__main__":
