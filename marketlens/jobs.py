@@ -393,3 +393,7 @@ def merchant_daily_engagement(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return activity.category_conversion(_log(spark, folder))
+
+
+def repeat_rate_by_activity_decile(spark: SparkSession, folder: str) -> DataFrame:
+    return features.repeat_rate_by_activity_decile(pair_features_of(spark, folder))

@@ -232,3 +232,29 @@ FROM t
 
 FEATURE_SUMMARY_BY_LABEL_SQL = FEATURE_SUMMARY_BY_LABEL_SQL.replace(
     "(PAIR_FEATURES)", "(" + PAIR_FEATURES_SQL + ")")
+
+
+def repeat_rate_by_activity_decile(features: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Repeat-buyer rate of labelled pairs by decile of their total_logs.
+
+    Decile boundaries are the 10%..90% quantiles of total_logs over labelled
+    pairs with activity (``percentile_approx``, nine values); a pair falls in
+    decile d (1..10) when d-1 boundaries lie below its total_logs. Pairs
+    without activity form decile 0. Shows whether activity carries signal
+    before any model is trained.
+    """
+    rows = valid_labels(train_features(features))
+    bounds = (rows.where(F.col("total_logs").isNotNull())
+              .agg(F.percentile_approx("total_logs", [i / 10 for i in range(1, 10)], accuracy)
+                   .alias("bounds")))
+    with_bounds = joins.attach_scalar(rows, bounds)
+    decile = F.when(F.col("total_logs").isNull(), F.lit(0)).otherwise(
+        F.size(F.filter("bounds", lambda b: b < F.col("total_logs"))) + 1)
+    return (with_bounds.select(decile.cast("int").alias("decile"), "total_logs", "label")
+            .groupBy("decile").agg(
+                F.min("total_logs").alias("min_total_logs"),
+                F.max("total_logs").alias("max_total_logs"),
+                F.count(F.lit(1)).alias("pairs"),
+                F.count_if(F.col("label") == 1).alias("repeaters"))
+            .withColumn("repeat_rate", C.ratio("repeaters", "pairs"))
+            .orderBy("decile"))

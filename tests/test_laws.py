@@ -102,3 +102,14 @@ def test_roc_area_equals_feature_auc(spark, pair_feats):
         pts = sorted((r.point, r.fpr, r.tpr) for r in curves if r.feature == name)
         area = sum((b[1] - a[1]) * (a[2] + b[2]) / 2 for a, b in zip(pts, pts[1:]))
         assert area == pytest.approx(aucs[name])
+
+
+def test_activity_deciles_cover_every_labelled_pair(spark, sf001, pair_feats):
+    rows = features.repeat_rate_by_activity_decile(pair_feats).collect()
+    train = pair_feats.where("split = 'train' AND label IN (0, 1)")
+    assert sum(r.pairs for r in rows) == train.count()
+    assert sum(r.repeaters for r in rows) == train.where("label = 1").count()
+    deciles = [r.decile for r in rows if r.decile > 0]
+    assert deciles == sorted(deciles) and all(1 <= d <= 10 for d in deciles)
+    spans = [(r.min_total_logs, r.max_total_logs) for r in rows if r.decile > 0]
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
