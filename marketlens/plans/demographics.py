@@ -1,9 +1,9 @@
 """Who buys: gender and age-band splits of distinct buyers.
 
-Buyers are distinct users with a buy action on a day. Profiles are joined
-with a semi join after collapsing identical copies, so every user counts once
-however often log or profile rows repeat. Every segment appears in the
-output, with 0 when empty; shares are of the known segments only.
+Buyers are distinct users with a buy action on a day. Profiles are semi-joined
+to the buyers and users are counted distinctly per segment, so every user
+counts once however often log or profile rows repeat. Every segment appears
+in the output, with 0 when empty; shares are of the known segments only.
 """
 
 from __future__ import annotations
