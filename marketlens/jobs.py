@@ -364,7 +364,7 @@ def stream_pair_activity_upsert(spark: SparkSession, folder: str) -> DataFrame:
     log = stream_io.table_stream(spark, folder, "user_log")
     stream_io.run_available(lambda: streams.start_pair_activity_upsert(
         log, f"{run}/table", f"{run}/checkpoint"))
-    return stream_io.read_latest(spark, f"{run}/table")
+    return streams.read_pair_table(spark, f"{run}/table")
 
 
 def stream_buyer_gender_share(spark: SparkSession, folder: str) -> DataFrame:

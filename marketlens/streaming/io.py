@@ -85,6 +85,14 @@ def write_version(df: DataFrame, root: str, batch_id: int, keep_history: bool =
         mine.discard(v)
 
 
+def remove_written_before(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Remove versions below ``batch_id`` that this process wrote under ``root``."""
+    mine = _WRITTEN.get(root, set())
+    for v in sorted(x for x in mine if x < batch_id):
+        remove_own_output(spark, version_path(root, v))
+        mine.discard(v)
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
     """The most recent complete version published under ``root``."""
     versions = committed_versions(spark, root)

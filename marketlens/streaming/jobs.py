@@ -101,20 +101,54 @@ def _pair_state_aggs():
     ]
 
 
-def merge_pairs(batch: DataFrame, table: str, batch_id: int) -> None:
-    """Upsert updated pairs into the keyed table as a new version.
-
-    The base is the newest version written before this batch, so replaying
-    a batch reproduces the same version instead of applying it twice.
+# Batches between compactions of the keyed pair table.
+COMPACT_EVERY = 10
+
+
+def read_pair_table(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """The keyed pair table: the newest row of every key across the latest
+    snapshot and the deltas written after it (up to batch ``upto``)."""
+    snaps = [v for v in io.committed_versions(spark, f"{table}/snapshots")
+             if upto is None or v < upto]
+    base_id = snaps[-1] if snaps else -1
+    deltas = [v for v in io.committed_versions(spark, f"{table}/deltas")
+              if v > base_id and (upto is None or v <= upto)]
+    parts = []
+    if base_id >= 0:
+        parts.append(spark.read.parquet(io.version_path(f"{table}/snapshots", base_id))
+                     .withColumn("__v", F.lit(base_id)))
+    for v in deltas:
+        parts.append(spark.read.parquet(io.version_path(f"{table}/deltas", v))
+                     .withColumn("__v", F.lit(v)))
+    if not parts:
+        raise FileNotFoundError(f"nothing published under {table}")
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    values = [c for c in rows.columns if c not in (*PAIR_KEYS, "__v")]
+    newest = rows.groupBy(*PAIR_KEYS).agg(F.max_by(F.struct(*values), "__v").alias("row"))
+    return newest.select(*PAIR_KEYS, *[F.col(f"row.{c}").alias(c) for c in values])
+
+
+def merge_pairs(batch: DataFrame, table: str, batch_id: int,
+                compact_every: int = COMPACT_EVERY) -> None:
+    """Upsert a batch of changed pairs into the keyed table, merge-on-read.
+
+    The batch's rows (each a pair's full current aggregate) are written as
+    this batch's delta, so the write costs what the batch costs. Every
+    ``compact_every`` batches the deltas are folded into a new snapshot.
+    Replaying a batch rewrites the same delta (and the same snapshot), so it
+    changes nothing.
     """
     spark = batch.sparkSession
-    base_id = io.latest_before(spark, table, batch_id)
-    if base_id is None:
-        merged = batch
-    else:
-        base = spark.read.parquet(io.version_path(table, base_id))
-        merged = base.join(batch.select(*PAIR_KEYS), PAIR_KEYS, "left_anti").unionByName(batch)
-    io.write_version(merged, table, batch_id)
+    io.write_version(batch, f"{table}/deltas", batch_id, keep_history=True)
+    if (batch_id + 1) % compact_every:
+        return
+    snaps_before = [v for v in io.committed_versions(spark, f"{table}/snapshots") if v < batch_id]
+    io.write_version(read_pair_table(spark, table, upto=batch_id), f"{table}/snapshots", batch_id)
+    # Deltas already folded into the previous snapshot are no longer read.
+    if snaps_before:
+        io.remove_written_before(spark, f"{table}/deltas", snaps_before[-1] + 1)
 
 
 def start_pair_activity_upsert(log: DataFrame, table: str, checkpoint: str,

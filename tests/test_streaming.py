@@ -79,9 +79,8 @@ def test_counts_upsert_and_gender_share_over_batches(spark, scratch):
 
     stream_io.run_available(lambda: streams.start_pair_activity_upsert(
         stream(), f"{scratch}/pairs", f"{scratch}/c2"))
-    versions = stream_io.committed_versions(spark, f"{scratch}/pairs")
-    assert versions == [1, 2]
-    got = stream_io.read_latest(spark, f"{scratch}/pairs").collect()
+    assert stream_io.committed_versions(spark, f"{scratch}/pairs/deltas") == [0, 1, 2]
+    got = streams.read_pair_table(spark, f"{scratch}/pairs").collect()
     assert same_rows(got, activity.user_merchant_activity(log).collect()) is None
 
     stream_io.run_available(lambda: streams.start_buyer_gender_share(
@@ -90,17 +89,26 @@ def test_counts_upsert_and_gender_share_over_batches(spark, scratch):
     assert same_rows(got, demographics.buyer_gender_share(log, info).collect(), ordered=True) is None
 
 
-def test_replayed_merge_changes_nothing(spark, scratch):
+def test_replayed_merge_and_compaction_change_nothing(spark, scratch):
     table = os.path.join(scratch, "table")
     schema = "user_id long, seller_id long, total_logs long"
-    first = spark.createDataFrame([(1, 1, 5), (2, 1, 3)], schema)
-    second = spark.createDataFrame([(1, 1, 7), (3, 2, 1)], schema)
-    streams.merge_pairs(first, table, 0)
-    streams.merge_pairs(second, table, 1)
-    once = sorted(map(tuple, stream_io.read_latest(spark, table).collect()))
-    streams.merge_pairs(second, table, 1)
-    twice = sorted(map(tuple, stream_io.read_latest(spark, table).collect()))
-    assert once == twice == [(1, 1, 7), (2, 1, 3), (3, 2, 1)]
+    batches = [
+        [(1, 1, 5), (2, 1, 3)],
+        [(1, 1, 7), (3, 2, 1)],
+        [(2, 1, 4)],
+        [(4, 4, 1), (1, 1, 9)],
+        [(5, 5, 2)],
+    ]
+    for i, rows in enumerate(batches):
+        streams.merge_pairs(spark.createDataFrame(rows, schema), table, i, compact_every=2)
+    expected = [(1, 1, 9), (2, 1, 4), (3, 2, 1), (4, 4, 1), (5, 5, 2)]
+    assert sorted(map(tuple, streams.read_pair_table(spark, table).collect())) == expected
+    assert stream_io.committed_versions(spark, f"{table}/snapshots") == [1, 3]
+    # Deltas folded into an older snapshot are gone; the rest remain.
+    assert stream_io.committed_versions(spark, f"{table}/deltas") == [2, 3, 4]
+    for i in (3, 4):
+        streams.merge_pairs(spark.createDataFrame(batches[i], schema), table, i, compact_every=2)
+    assert sorted(map(tuple, streams.read_pair_table(spark, table).collect())) == expected
 
 
 def test_landing_ingest_matches_batch_audit(spark, scratch):
