@@ -74,3 +74,37 @@ def test_scans_push_filters_and_prune_columns(spark, sf001):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(time_stamp), EqualTo(time_stamp,1111)" in plan
     assert "ReadSchema: struct<item_id:bigint,time_stamp:string,action_type:int>" in plan
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
+                "PythonUDF")
+DATAFRAME_QUERIES = [
+    "hottest_items", "popular_merchants_young", "buyer_gender_share", "buyer_age_share",
+    "pair_features", "hottest_brands_sale_day", "daily_hottest_items", "hottest_items_by_action",
+    "popular_merchants_by_age_band", "popular_merchants_by_gender", "young_active_cohort",
+    "young_share_by_merchant", "buyer_gender_share_by_day", "buyer_age_share_by_day",
+    "sale_day_buyers", "buyer_profiles", "merchant_buyer_demographics", "user_merchant_activity",
+    "user_activity_profile", "merchant_activity_profile", "merchant_action_funnel",
+    "daily_action_counts", "sale_day_category_summary", "sale_day_item_lift",
+    "profile_fill_values", "model_input_vectors", "feature_summary_by_label",
+    "majority_class_rate", "merchant_repeat_rate", "repeat_rate_by_segment",
+    "log_column_profile", "log_repeated_rows", "profile_repeats", "pair_checks",
+    "item_ranking_report_lines", "sale_day_reports", "parse_landing_log", "landing_line_audit",
+    "landing_pair_features", "approx_distinct_buyers_by_merchant", "approx_pair_activity_quantiles",
+    "merchant_daily_engagement", "category_conversion",
+]
+
+
+@pytest.mark.parametrize("name", DATAFRAME_QUERIES)
+def test_no_python_in_dataframe_plans(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_young_merchant_ranking_is_a_top_k(spark, sf001):
+    assert "TakeOrderedAndProject" in _plan(jobs.popular_merchants_young(spark, sf001))
+
+
+def test_per_group_rankings_limit_before_the_shuffle(spark, sf001):
+    plan = _plan(jobs.daily_hottest_items(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
