@@ -41,10 +41,11 @@ def distinct_buyers(log: DataFrame) -> DataFrame:
 def distinct_with_null(c: str) -> Column:
     """Distinct values of a column where null counts as one more value.
 
-    ``count(DISTINCT struct(c))`` sees a struct holding a null as a value,
-    unlike ``count(DISTINCT c)``, which skips nulls.
+    ``count(DISTINCT c)`` skips nulls, so a flag adds one when the group has
+    a null. (Counting ``DISTINCT struct(c)`` gives the same number but hashes
+    a struct per row, which is measurably slower.)
     """
-    return F.count_distinct(F.struct(F.col(c)))
+    return (F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).cast("bigint")
 
 
 def action_count(code: int) -> Column:
