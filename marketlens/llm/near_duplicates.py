@@ -16,9 +16,9 @@ What keeps the join small:
   Lists whose members then lie in one component are done. The documents of the
   other lists are posted once more, under their rarest shingles: similar sets
   share one of those for certain. There everything is compared with the most
-  typical member first, and only then members of different components with
-  each other, if their counts of shared shingles leave the link possible. So a
-  large group of near copies costs a multiple of its size, not its square.
+  typical member first. Only then do members of different components meet, if
+  short bit patterns of their sets leave the link possible. So a large group of
+  near copies makes a multiple of its size in pairs, not its square.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ MIN_MATCHES = 40
 FREQUENCY_SLOTS = 1 << 18
 
 SIGNATURE_SCHEMA = "doc_id bigint, n_shingles bigint, set_key binary, signature array<bigint>"
-SET_SCHEMA = "doc_id bigint, shingles array<bigint>"
+SET_SCHEMA = "doc_id bigint, shingles array<bigint>, parity array<bigint>"
+PARITY_WORDS = 8
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int):
@@ -75,13 +76,25 @@ def _signatures(width: int):
     return run
 
 
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """512 bits, each telling whether an odd number of hashes falls on it.
+
+    The bits in which two sets differ are at most as many as the hashes that
+    only one of them has.
+    """
+    counts = np.bincount((hashes & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _full_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _sets(batches, width):
             offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
             flat = pa.array(np.concatenate(sets).view(np.int64))
-            yield pa.RecordBatch.from_arrays([ids.cast(pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), flat)],
-                                             ["doc_id", "shingles"])
+            parity = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * PARITY_WORDS),
+                                              pa.array(np.concatenate([_parity(s) for s in sets])))
+            yield pa.RecordBatch.from_arrays([ids.cast(pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), flat), parity],
+                                             ["doc_id", "shingles", "parity"])
     return run
 
 
@@ -151,23 +164,20 @@ def _labelled(postings: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _remaining(sets: DataFrame, percent: int) -> DataFrame:
-    """Posts full sets under their rarest shingles: (value, doc_id, first, size, shared).
+    """Posts full sets under their rarest shingles: (value, doc_id, first, size, parity).
 
-    Sets of the wanted similarity have one of those in common. ``shared``
-    counts the shingles that other sets have too, so the smaller ``shared`` of
-    two sets bounds what they have in common. Sets with too many shingles of
-    their own to be similar to any other are left out. ``first`` is the list's
+    Sets of the wanted similarity have one of those in common. Sets with too
+    many shingles of their own to be similar to any other are left out. ``first`` is the list's
     set with the fewest shingles of its own: in a group of edited copies, the
     one nearest to the original.
     """
     own = (sets.select("doc_id", F.explode("shingles").alias("value")).groupBy("value")
            .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
            .groupBy("doc_id").agg(F.count("*").alias("own")))
-    sizes = (sets.select("doc_id", F.size("shingles").alias("size")).join(own, "doc_id", "left")
-             .withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
-             .where(100 * F.col("shared") >= percent * F.col("size")))
+    sizes = (sets.select("doc_id", F.size("shingles").alias("size"), "parity").join(own, "doc_id", "left")
+             .withColumn("own", F.coalesce("own", F.lit(0))).where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size")))
     posted = _saved(_postings(sets, "shingles", lambda n: n - -(-percent * n // 100) + 1).join(sizes, "doc_id"), "postings")
-    firsts = (posted.groupBy("value").agg(F.min(F.struct(F.expr("size - shared"), "doc_id")).alias("f"), F.count("*").alias("n"))
+    firsts = (posted.groupBy("value").agg(F.min(F.struct("own", "doc_id")).alias("f"), F.count("*").alias("n"))
               .where("n > 1").select("value", F.col("f.doc_id").alias("first")))
     return posted.join(firsts, "value")
 
@@ -210,16 +220,16 @@ def near_duplicates(docs: DataFrame, width: int = WORDS_PER_SHINGLE, similarity:
     unsure = named.join(open_lists, "value", "left_semi").select("doc_id").distinct()
     sets = _saved(docs.join(unsure, "doc_id", "left_semi").mapInArrow(_full_sets(width), SET_SCHEMA), "sets")
     lists = _saved(_remaining(sets, percent), "lists")
-    x = lists.select("value", F.col("doc_id").alias("first"), F.col("size").alias("x_size"), F.col("shared").alias("x_shared"))
-    common = F.least("shared", "x_shared")
-    possible = 100 * common >= percent * (F.col("size") + F.col("x_size") - common)
+    x = lists.select("value", F.col("doc_id").alias("first"), F.col("size").alias("x_size"), F.col("parity").alias("x_parity"))
+    differ = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("x_parity", F.lit(i)))) for i in range(PARITY_WORDS))
+    possible = (100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("x_size"))
     links = links.union(confirmed(_labelled(lists, groups).where("component <> main").join(x, ["value", "first"])
                                   .where(possible).select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), "links"))
     groups = components(links)
 
     named = _saved(_labelled(lists, groups).where("doc_id <> first"), "named")
     apart = named.where("component <> main").select("value", F.col("doc_id").alias("x"), F.col("component").alias("x_component"),
-                                                    F.col("size").alias("x_size"), F.col("shared").alias("x_shared"))
+                                                    F.col("size").alias("x_size"), F.col("parity").alias("x_parity"))
     across = (apart.join(named, "value").where("component <> x_component and (component = main or x < doc_id)").where(possible)
               .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct())
     links = links.union(confirmed(across, "links"))
