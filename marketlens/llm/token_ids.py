@@ -19,7 +19,7 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 # which some patterns join to the letters after it.
 LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", "!-&(-/:-@\\[-`{-~"
 DIGITS = "0-9"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
 
 
 class WordEncoder:

@@ -135,8 +135,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
     parts = segments.groupBy("part").agg(F.sum("tokens").alias("tokens"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per written file
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per written file, so small enough to broadcast
     firsts = parts.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
-    placed = segments.join(firsts, "part").withColumn("start", F.col("start") + F.col("first"))
+    placed = segments.join(F.broadcast(firsts), "part").withColumn("start", F.col("start") + F.col("first"))
     return placed.select("start", "doc_ids", "doc_tokens", "chunks", "continues").mapInArrow(
         _documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
