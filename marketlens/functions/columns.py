@@ -14,18 +14,13 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 
 # Optional minus sign followed by digits, nothing else.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def field(line: str | Column, i: int) -> Column:
-    """The i-th (0-based) comma-separated field of a line, no quoting."""
-    return F.get(F.split(col(line), ",", -1), i)
-
-
 def parse_long(text: str | Column) -> Column:
     """Text to a 64-bit integer: null when empty, malformed or out of range."""
     t = col(text)
@@ -43,11 +38,6 @@ def empty_or(text: str | Column, valid: Column) -> Column:
     return (col(text) == "") | F.coalesce(valid, F.lit(False))
 
 
-def to_number(c: str | Column) -> Column:
-    """Any value to a double, null when it does not parse."""
-    return col(c).try_cast("double")
-
-
 def code_label(c: str | Column, mapping: Iterable[tuple[object, str]]) -> Column:
     """Name a code with a chained CASE; unknown codes give null."""
     expr = None
@@ -108,16 +98,6 @@ def fixed(c: str | Column, digits: int) -> Column:
         F.format_string(f"%.{digits}f", col(c)))
 
 
-def action_flag(action: str | Column, code: int) -> Column:
-    """1 when the action equals ``code``, else 0 (also for null)."""
-    return F.when(col(action) == code, 1).otherwise(0)
-
-
-def gated_count(flag: str | Column, n: str | Column) -> Column:
-    """``n`` when the flag is 1, else 0."""
-    return F.when(col(flag) == 1, col(n)).otherwise(0)
-
-
 def literal_rows(spark, columns: Sequence[str], rows: Iterable[Sequence[object]]) -> DataFrame:
     """A small fixed table built from literals inside the plan (no job runs
     to ship Python objects), for segment lists and similar lookups."""

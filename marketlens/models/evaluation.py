@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import int_div
+from marketlens.functions.columns import int_div, literal_rows
 from marketlens.operators.joins import attach_scalar
 
 # Buckets per unit of log1p(|score|); score ranges of any size map to a
@@ -173,7 +173,7 @@ def roc_by_feature(rows: DataFrame, cols: Sequence[str], label: str = "label") -
 def feature_auc(rows: DataFrame, cols: Sequence[str], label: str = "label") -> DataFrame:
     """The AUC of each feature used on its own as a score."""
     stacked = stack_features(rows, cols, label)
-    positions = stacked.select("position", "feature").distinct()
+    positions = literal_rows(rows.sparkSession, ["position", "feature"], [(i, c) for i, c in enumerate(cols, start=1)])
     area = auc(stacked, "value", label, ["feature"])
     return (positions.join(area, "feature", "left")
             .select(F.col("position").cast("int"), "feature", "auc").orderBy("position"))

@@ -28,24 +28,13 @@ def item_popularity(log: DataFrame) -> DataFrame:
     return count_by(log, "item_id")
 
 
-def merchant_popularity(log: DataFrame) -> DataFrame:
-    """Actions per merchant."""
-    return count_by(log, "seller_id")
-
-
-def distinct_buyers(log: DataFrame) -> DataFrame:
-    """One row per user with a buy action in ``log``."""
-    return filters.purchases(log).select("user_id").distinct()
-
-
 def distinct_with_null(c: str) -> Column:
     """Distinct values of a column where null counts as one more value.
 
-    ``count(DISTINCT c)`` skips nulls, so a flag adds one when the group has
-    a null. (Counting ``DISTINCT struct(c)`` gives the same number but hashes
-    a struct per row, which is measurably slower.)
+    Collects the group's set of values, which one user's history bounds, so
+    several such counts need no copies of the rows and no further shuffle.
     """
-    return (F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).cast("bigint")
+    return (F.size(F.collect_set(c)) + F.max(F.col(c).isNull().cast("int"))).cast("bigint")
 
 
 def action_count(code: int) -> Column:
@@ -93,8 +82,3 @@ def age_band_counts(profiles: DataFrame, segments: DataFrame) -> DataFrame:
         F.col("band").isNotNull())
     return segment_counts(banded, "band", segments)
 
-
-def profile_means(features: DataFrame) -> DataFrame:
-    """Means of the age and gender codes over rows, skipping nulls."""
-    return features.agg(F.avg("age_range").alias("age_mean"),
-                        F.avg("gender").alias("gender_mean"))

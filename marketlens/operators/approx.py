@@ -2,33 +2,24 @@
 
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``);
 quantiles use ``percentile_approx`` (Greenwald-Khanna summaries merged per
-task). Heavy hitters use Misra-Gries summaries: every task keeps at most
-``capacity`` counters however many distinct keys it sees, the summaries are
-summed per key, and each estimate undercounts by at most N / (capacity + 1),
-where N is the number of rows counted.
+task). Heavy hitters use ``approx_top_k``, a frequent-items sketch that keeps
+a fixed number of counters however many distinct keys there are.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Sequence
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import top_k
 
-# The batch functions below run in Python workers; pickling this module by
-# value ships them with the job, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01
-# Misra-Gries counters per task: the undercount bound is N / (capacity + 1).
-HEAVY_HITTER_CAPACITY = 2000
+# Keys that the frequent-items sketch tracks, and how many of them it returns.
+TRACKED_KEYS = 10_000
+SKETCH_RESULTS = 1000
 
 
 def approx_distinct(df: DataFrame, by: Sequence[str], col: str, out: str,
@@ -46,31 +37,13 @@ def approx_quantiles(df: DataFrame, col: str, quantiles: Sequence[float],
         F.col(col))
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """One Misra-Gries reduction: keep at most ``capacity`` counters."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def heavy_hitter_summaries(df: DataFrame, key: str, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
-    """Per-task Misra-Gries summaries of ``key``: (key, count) rows, at most
-    ``capacity`` per task. Null keys are not counted."""
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch = pdf[key].dropna().astype("int64").value_counts()
-            counts = _reduce(counts.add(batch, fill_value=0).astype("int64"), capacity)
-        yield pd.DataFrame({key: counts.index.astype("int64"), "n": counts.to_numpy(dtype="int64")})
-
-    return df.select(key).mapInPandas(summarise, f"{key} bigint, n bigint")
-
-
-def approx_top_k(df: DataFrame, key: str, k: int = 100, capacity: int = HEAVY_HITTER_CAPACITY,
+def approx_top_k(df: DataFrame, key: str, k: int = 100, tracked: int = TRACKED_KEYS,
                  out: str = "actions_estimate") -> DataFrame:
-    """Estimated top-k keys by row count, ranked by estimate then key."""
-    merged = (heavy_hitter_summaries(df, key, capacity)
-              .groupBy(key).agg(F.sum("n").cast("bigint").alias(out)))
-    return top_k(merged, key, out, k)
+    """Estimated top-k keys by row count, ranked by estimate then key.
+
+    Every candidate that the sketch tracks takes part in the ranking, so ties
+    at the k-th place go to the smaller key. Null keys are not counted.
+    """
+    found = df.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k({key}, {SKETCH_RESULTS}, {tracked})").alias("top"))
+    counts = found.select(F.inline("top")).select(F.col("item").alias(key), F.col("count").alias(out))
+    return top_k(counts, key, out, k)

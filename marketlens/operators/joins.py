@@ -11,11 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def enrich_log(log: DataFrame, info: DataFrame) -> DataFrame:
-    """Inner join of actions and profiles on user_id."""
-    return log.join(info, "user_id", "inner")
-
-
 def cohort_actions(log: DataFrame, cohort: DataFrame) -> DataFrame:
     """Every action of a cohort member, once, however often the member's
     profile repeats (a semi join never multiplies rows)."""

@@ -38,8 +38,3 @@ def top_k_per_group(counts: DataFrame, groups: Sequence[str], key: str,
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k))
 
-
-def with_rank(top: DataFrame, key: str, n: str = "actions") -> DataFrame:
-    """Number rows 1..k by count descending, then key (for a bounded k)."""
-    w = Window.orderBy(F.col(n).desc(), F.col(key).asc())
-    return top.withColumn("rank", F.row_number().over(w).cast("int"))

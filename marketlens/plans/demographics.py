@@ -58,9 +58,7 @@ def _with_share(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 def buyer_gender_share(log: DataFrame, info: DataFrame, day: str = schemas.SALE_DAY) -> DataFrame:
     """Male and female counts of the day's buyers, and their percentages."""
-    # Distinct counting makes repeated profile rows harmless, so profiles
-    # are not deduplicated (which would cost a shuffle) before the semi join.
-    known = filters.with_gender(info).select("user_id", "gender")
+    known = filters.with_gender(joins.one_profile_per_user(info)).select("user_id", "gender")
     counts = (joins.buyer_profiles(known, buyers_on(log, day))
               .groupBy("gender").agg(F.count_distinct("user_id").alias("buyers")))
     segs = gender_segments(_spark(log))
@@ -71,7 +69,7 @@ def buyer_gender_share(log: DataFrame, info: DataFrame, day: str = schemas.SALE_
 
 def buyer_age_share(log: DataFrame, info: DataFrame, day: str = schemas.SALE_DAY) -> DataFrame:
     """Counts and percentages of the day's buyers in the seven age bands."""
-    profiles = joins.buyer_profiles(info.select("user_id", "age_range"), buyers_on(log, day))
+    profiles = buyer_profiles(log, info, day)
     out = aggregates.age_band_counts(profiles, age_segments(_spark(log)))
     return _with_share(out).orderBy("band").select("band", "age_band", "buyers", "pct")
 
@@ -85,7 +83,7 @@ def buyer_gender_share_by_day(log: DataFrame, info: DataFrame) -> DataFrame:
     """The gender split of distinct buyers for every day with a buy."""
     buyers = _daily_buyers(log)
     days = buyers.select("time_stamp").distinct()
-    known = filters.with_gender(info).select("user_id", "gender")
+    known = filters.with_gender(joins.one_profile_per_user(info)).select("user_id", "gender")
     counts = (buyers.join(known, "user_id", "inner")
               .groupBy("time_stamp", "gender")
               .agg(F.count_distinct("user_id").alias("buyers")))
@@ -102,7 +100,7 @@ def buyer_age_share_by_day(log: DataFrame, info: DataFrame) -> DataFrame:
     """The age-band split of distinct buyers for every day with a buy."""
     buyers = _daily_buyers(log)
     days = buyers.select("time_stamp").distinct()
-    banded = (info.select("user_id", C.age_band("age_range").alias("band"))
+    banded = (joins.one_profile_per_user(info).select("user_id", C.age_band("age_range").alias("band"))
               .where(F.col("band").isNotNull()))
     counts = (buyers.join(banded, "user_id", "inner")
               .groupBy("time_stamp", "band")
@@ -148,7 +146,7 @@ def merchant_buyer_demographics(log: DataFrame, info: DataFrame,
     buyers = (filters.purchases(filters.on_day(log, day))
               .where(F.col("seller_id").isNotNull())
               .select("seller_id", "user_id").distinct())
-    profile = joins.one_profile_per_user(info, strict=False)
+    profile = joins.one_profile_per_user(info)
     return (buyers.join(profile, "user_id", "left")
             .select("seller_id", "user_id",
                     F.coalesce(C.age_band("age_range"), F.lit(0)).alias("band"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.functions.columns import literal_rows
 from marketlens.operators.joins import attach_scalar
 
 ID_COLUMNS = ["user_id", "item_id", "cat_id", "seller_id", "brand_id"]
@@ -16,11 +17,11 @@ DAYS_IN_MONTH = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 
 def valid_month_day(text: Column) -> Column:
     """True when text is four digits forming a real month and day (non-leap year)."""
-    month = F.substring(text, 1, 2).cast("int")
-    day = F.substring(text, 3, 2).cast("int")
+    month = F.substring(text, 1, 2).try_cast("int")
+    day = F.substring(text, 3, 2).try_cast("int")
     last = F.element_at(F.array(*[F.lit(d) for d in DAYS_IN_MONTH]),
                         F.when(month.between(1, 12), month).otherwise(F.lit(1)))
-    return (text.rlike(r"^[0-9]{4}$") & month.between(1, 12) & (day >= 1) & (day <= last))
+    return F.coalesce(text.rlike(r"^[0-9]{4}\z") & month.between(1, 12) & (day >= 1) & (day <= last), F.lit(False))
 
 
 def _domain_ok(name: str) -> Column:
@@ -58,8 +59,9 @@ def log_column_profile(log: DataFrame) -> DataFrame:
             F.count_distinct("value").alias("distinct_values"),
             F.count_if(F.col("value").isNotNull() & F.col("bad")).alias("invalid"))
 
-    return (profile(stacked).unionByName(profile(days))
-            .orderBy("position").drop("position"))
+    counts = profile(stacked).unionByName(profile(days)).drop("column_name")
+    columns = literal_rows(log.sparkSession, ["position", "column_name"], list(enumerate(schemas.LOG_COLUMNS)))
+    return (columns.join(counts, "position", "left").fillna(0).orderBy("position").drop("position"))
 
 
 def log_repeated_rows(log: DataFrame) -> DataFrame:
@@ -103,7 +105,8 @@ def pair_checks(train: DataFrame, test: DataFrame, info: DataFrame, log: DataFra
         F.count_if(F.col("has_profile").isNull()).alias("no_profile"),
         F.count_if(F.col("has_activity").isNull()).alias("no_activity"))
     names = F.when(F.col("t") == 0, "train_pairs").otherwise("test_pairs")
-    return (attach_scalar(per_table, shared).orderBy("t")
+    tables = literal_rows(train.sparkSession, ["t"], [(0,), (1,)])
+    return (attach_scalar(tables.join(per_table, "t", "left").fillna(0), shared).orderBy("t")
             .select(names.alias("table_name"), "rows", "distinct_pairs", "null_keys",
                     "bad_labels", "positives", "no_profile", "no_activity", "shared_users"))
 

@@ -21,12 +21,12 @@ TRAIN_PREFIX = "train_pairs_"
 TEST_PREFIX = "test_pairs_"
 
 # A four-digit month-day stamp, kept as text with its leading zero.
-DAY_PATTERN = r"^[0-9]{4}$"
+DAY_PATTERN = r"^[0-9]{4}\z"
 
 
 def clean_line(line: str | Column = "line") -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(C.col(line), "\r$", "")
+    return F.regexp_replace(C.col(line), r"\r\z", "")
 
 
 def _fields(df: DataFrame) -> DataFrame:

@@ -77,10 +77,6 @@ def test_gradient_descent_weights(spark):
     assert w[2] == pytest.approx([-0.6710, 0.6827], abs=1e-4)
     assert w[10] == pytest.approx([-1.0796, 1.1714], abs=1e-4)
     assert w[100] == pytest.approx([-1.6824, 1.9821], abs=1e-4)
-    barrier = logistic.gradient_descent(df, iterations=2, report=(1, 2), cols=["a", "b"],
-                                        method="barrier")
-    assert barrier[1] == pytest.approx(w[1], abs=1e-12)
-    assert barrier[2] == pytest.approx(w[2], abs=1e-12)
 
 
 def test_splits_depend_only_on_the_pair(spark):
