@@ -1,17 +1,24 @@
 """Command-line jobs that read a table folder and write their results.
 
-    python -m marketlens.cli reports  --tables DIR --out DIR [--day 1111] [--k 100] [--overwrite]
-    python -m marketlens.cli features --tables DIR --out DIR [--overwrite]
-    python -m marketlens.cli score-logistic --tables DIR --out DIR [--overwrite]
-    python -m marketlens.cli score-forest --tables DIR --out DIR [--trees 500] [--overwrite]
-    python -m marketlens.cli evaluate --tables DIR --out DIR [--overwrite]
-    python -m marketlens.cli gd-scores --tables DIR --out DIR [--overwrite]
-    python -m marketlens.cli landing --tables DIR --out DIR [--overwrite]
+    python -m marketlens.cli reports  --tables DIR --out DIR [--day 1111] [--k 100]
+    python -m marketlens.cli features --tables DIR --out DIR
+    python -m marketlens.cli score-logistic --tables DIR --out DIR
+    python -m marketlens.cli score-forest --tables DIR --out DIR [--trees 500]
+    python -m marketlens.cli evaluate --tables DIR --out DIR
+    python -m marketlens.cli gd-scores --tables DIR --out DIR
+    python -m marketlens.cli select-model --tables DIR --out DIR [--trees 500]
+    python -m marketlens.cli landing --tables DIR --out DIR
+    python -m marketlens.cli load-check --tables DIR --out DIR
     python -m marketlens.cli ingest --landing DIR --out DIR --checkpoint DIR
     python -m marketlens.cli stream --tables DIR --out DIR --checkpoint DIR [--trigger-seconds 60]
 
-``features`` and ``score-logistic`` read the landing text lines instead of
-the typed tables with ``--from-landing``.
+``--format`` tells reports, features and the model jobs what the folder holds:
+
+    parquet   the tables as {name}.parquet (the default)
+    csv       the tables as {name}.csv with a header line
+    text      the shop's text files, such as user_log_000_00.csv
+    lines     those files' lines as raw_lines.parquet
+    features  what the features job has written (model jobs only)
 
 Targets that exist make a job fail unless --overwrite is given.
 """
@@ -23,9 +30,9 @@ import argparse
 from pyspark.sql import functions as F
 
 from marketlens import jobs, schemas
-from marketlens.models import forest, logistic
+from marketlens.models import forest, logistic, selection
 from marketlens.plans import landing as landing_plans
-from marketlens.plans import reports
+from marketlens.plans import features, quality, reports
 from marketlens.session import build_session
 from marketlens.sources import landing, tables, writers
 from marketlens.streaming import io as stream_io
@@ -36,24 +43,40 @@ def _mode(args) -> str:
     return "overwrite" if args.overwrite else "errorifexists"
 
 
-def run_reports(spark, args) -> None:
-    log, info = tables.read_user_log(spark, args.tables), tables.read_user_info(spark, args.tables)
-    out = reports.sale_day_reports(log, info, day=args.day, k=args.k,
-                                   actions=schemas.ENGAGEMENTS, ages=schemas.YOUNG_AGES)
-    for name, lines in out.items():
-        writers.write_report(lines, f"{args.out}/{name}", mode=_mode(args))
+def _log_and_profiles(spark, args):
+    if args.format == "csv":
+        found = tables.read_csv_folder(spark, args.tables)
+        return found["user_log"], found["user_info"]
+    if args.format in ("text", "lines"):
+        return landing_plans.landing_tables(_lines(spark, args))
+    return tables.read_user_log(spark, args.tables), tables.read_user_info(spark, args.tables)
+
+
+def _lines(spark, args):
+    read = landing.read_text_folder if args.format == "text" else tables.read_raw_lines
+    return read(spark, args.tables)
 
 
 def _features(spark, args):
-    if getattr(args, "from_landing", False):
-        return landing_plans.landing_pair_features(tables.read_raw_lines(spark, args.tables))
+    if args.format == "features":
+        return writers.read_feature_folder(spark, args.tables)
+    if args.format == "csv":
+        found = tables.read_csv_folder(spark, args.tables)
+        return features.pair_features(*[found[name] for name in ("train_pairs", "test_pairs", "user_info", "user_log")])
+    if args.format in ("text", "lines"):
+        return landing_plans.landing_pair_features(_lines(spark, args))
     return jobs.pair_features_of(spark, args.tables)
 
 
+def run_reports(spark, args) -> None:
+    out = reports.sale_day_reports(*_log_and_profiles(spark, args), day=args.day, k=args.k,
+                                   actions=schemas.ENGAGEMENTS, ages=schemas.YOUNG_AGES)
+    for name, lines in out.items():
+        writers.write_report(lines, f"{args.out}/{name}", mode=_mode(args))
+
+
 def run_features(spark, args) -> None:
-    f = _features(spark, args)
-    writers.write_features(f.where("split = 'train'"), f"{args.out}/train", True, _mode(args))
-    writers.write_features(f.where("split = 'test'"), f"{args.out}/test", False, _mode(args))
+    writers.write_feature_folder(_features(spark, args), args.out, _mode(args))
 
 
 def run_score_logistic(spark, args) -> None:
@@ -62,16 +85,30 @@ def run_score_logistic(spark, args) -> None:
 
 
 def run_evaluate(spark, args) -> None:
-    result = logistic.evaluate_logistic(jobs.pair_features_of(spark, args.tables))
+    result = logistic.evaluate_logistic(_features(spark, args))
     line = F.concat(F.lit("Accuracy: "), F.col("accuracy").cast("string")).alias("line")
     writers.write_report(result.select(F.lit(1).alias("position"), line), args.out, mode=_mode(args))
 
 
 def run_gd_scores(spark, args) -> None:
-    scored = logistic.logistic_gd_scores(jobs.pair_features_of(spark, args.tables))
+    scored = logistic.logistic_gd_scores(_features(spark, args))
     writers.write_predictions(scored, args.out, mode=_mode(args))
 
 
+def run_select_model(spark, args) -> None:
+    comparison, predictions = selection.select_model(_features(spark, args), args.trees)
+    comparison.coalesce(1).write.mode(_mode(args)).option("header", True).csv(f"{args.out}/comparison")
+    writers.write_predictions(predictions, f"{args.out}/predictions", mode=_mode(args))
+
+
+def run_load_check(spark, args) -> None:
+    """Count matches by table and write the landed records that have none."""
+    sides = jobs.landed_and_stored(spark, args.tables)
+    quality.load_check(sides).write.mode(_mode(args)).parquet(f"{args.out}/summary")
+    for name, (landed, stored) in sides.items():
+        quality.lost_records(landed, stored).write.mode(_mode(args)).parquet(f"{args.out}/lost/{name}")
+
+
 def run_landing(spark, args) -> None:
     raw = tables.read_raw_lines(spark, args.tables)
     mode = _mode(args)
@@ -83,7 +120,7 @@ def run_landing(spark, args) -> None:
 
 
 def run_score_forest(spark, args) -> None:
-    scored = forest.score_forest(jobs.pair_features_of(spark, args.tables), trees=args.trees)
+    scored = forest.score_forest(_features(spark, args), trees=args.trees)
     writers.write_class_probabilities(scored, args.out, mode=_mode(args))
 
 
@@ -115,20 +152,20 @@ def run_stream(spark, args) -> None:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="marketlens")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("reports", "features", "score-logistic", "score-forest", "evaluate", "gd-scores",
-                 "landing"):
+    models = ("score-logistic", "score-forest", "evaluate", "gd-scores", "select-model")
+    for name in ("reports", "features", *models, "landing", "load-check"):
         p = sub.add_parser(name)
-        p.add_argument("--tables", required=True, help="folder of the Parquet tables")
+        p.add_argument("--tables", required=True, help="input folder")
         p.add_argument("--out", required=True)
         p.add_argument("--overwrite", action="store_true")
         if name == "reports":
             p.add_argument("--day", default=schemas.SALE_DAY)
             p.add_argument("--k", type=int, default=100)
-        if name == "score-forest":
+        if name in ("score-forest", "select-model"):
             p.add_argument("--trees", type=int, default=forest.DEFAULT_TREES)
-        if name in ("features", "score-logistic"):
-            p.add_argument("--from-landing", action="store_true",
-                           help="read raw_lines.parquet of the folder instead of the tables")
+        if name in ("reports", "features", *models):
+            p.add_argument("--format", default="parquet", help="what the input folder holds",
+                           choices=["parquet", "csv", "text", "lines"] + ["features"] * (name in models))
     p = sub.add_parser("ingest")
     p.add_argument("--landing", required=True, help="folder holding raw_lines.parquet")
     p.add_argument("--out", required=True)
@@ -144,7 +181,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"marketlens-{args.command}")
     {"reports": run_reports, "features": run_features, "score-logistic": run_score_logistic,
      "score-forest": run_score_forest, "evaluate": run_evaluate, "gd-scores": run_gd_scores,
-     "landing": run_landing, "ingest": run_ingest, "stream": run_stream}[args.command](spark, args)
+     "select-model": run_select_model, "load-check": run_load_check, "landing": run_landing, "ingest": run_ingest, "stream": run_stream}[args.command](spark, args)
 
 
 if __name__ == "__main__":

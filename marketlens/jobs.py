@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens import schemas
-from marketlens.models import evaluation, forest, logistic, prepare
-from marketlens.plans import activity, demographics, features, landing, quality, rankings, reports
+from marketlens.models import evaluation, forest, logistic, prepare, selection
+from marketlens.plans import activity, demographics, features, landing, loyalty, quality, rankings, reports
 from marketlens.session import scratch_path
 from marketlens.sources import landing as landing_source
 from marketlens.sources import writers
@@ -177,6 +177,24 @@ def pair_checks(spark: SparkSession, folder: str) -> DataFrame:
                                read_user_info(spark, folder), read_user_log(spark, folder))
 
 
+def landed_and_stored(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Each table's records in the landing lines and its stored rows."""
+    raw = read_raw_lines(spark, folder)
+    log, info = landing.landing_tables(raw)
+    pairs = landing_source.parse_pair_lines(raw)
+    return {
+        "user_log": (log, read_user_log(spark, folder)),
+        "user_info": (info, read_user_info(spark, folder)),
+        "train_pairs": (pairs.where("split = 'train'").select("user_id", "merchant_id", "label"),
+                        read_train_pairs(spark, folder)),
+        "test_pairs": (pairs.where("split = 'test'").select("user_id", "merchant_id"), read_test_pairs(spark, folder)),
+    }
+
+
+def landing_load_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.load_check(landed_and_stored(spark, folder))
+
+
 # Report lines
 def item_ranking_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     return reports.item_ranking_report_lines(_log(spark, folder))
@@ -245,7 +263,8 @@ def landing_pair_features(spark: SparkSession, folder: str) -> DataFrame:
 
 # Models
 def _filled_train(spark, folder):
-    return features.model_inputs(pair_features_of(spark, folder)).where("split = 'train'")
+    # Fill values, curves and areas all read the features, which take a scan of the log.
+    return features.model_inputs(prepare.materialize(features.train_features(pair_features_of(spark, folder))))
 
 
 def holdout_assignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,6 +333,26 @@ def landing_score_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return logistic.score_logistic(landing.landing_pair_features(read_raw_lines(spark, folder)))
 
 
+def select_repeat_buyer_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The comparison of the models; the better one's predictions go to a new shared folder."""
+    comparison, predictions = selection.select_model(pair_features_of(spark, folder))
+    writers.write_predictions(predictions, scratch_path(spark, "predictions"))
+    return comparison
+
+
+# How buyers come back
+def repurchase_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return loyalty.repurchase_cohorts(_log(spark, folder))
+
+
+def saved_item_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return loyalty.saved_item_conversion(_log(spark, folder))
+
+
+def related_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    return loyalty.related_merchants(_log(spark, folder))
+
+
 # Approximate aggregates
 def approx_distinct_buyers_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
     return activity.approx_distinct_buyers_by_merchant(_log(spark, folder))

@@ -8,6 +8,9 @@ subset of the table, and needs no shuffle or sampling state.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -50,6 +53,21 @@ def cv_fold_assignment(train: DataFrame, seed: int = DEFAULT_SEED, folds: int =
     return train.select("user_id", "merchant_id", "label", fold_of(seed, folds).alias("fold"))
 
 
+def out_of_fold(train: DataFrame, score_fold: Callable[[int, DataFrame, DataFrame], DataFrame],
+                folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Score each fold's rows by a model that has seen the other folds only.
+
+    ``score_fold(fold, others, rows)`` fits on ``others`` and returns ``rows``
+    with scores. Folds run concurrently; the result is written once, because
+    curves, areas and reports all read it.
+    """
+    rows = train.withColumn("fold", fold_of(seed, folds))
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        parts = list(pool.map(lambda f: score_fold(f, rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)),
+                              range(folds)))
+    return materialize(reduce(DataFrame.unionByName, parts))
+
+
 def assemble(filled: DataFrame, output: str = "features") -> DataFrame:
     """Pack the ten filled feature columns into one vector column, unscaled."""
     return VectorAssembler(inputCols=schemas.FEATURES, outputCol=output,

@@ -41,29 +41,34 @@ def user_activity_profile(log: DataFrame, day: str = schemas.SALE_DAY) -> DataFr
 
 
 def merchant_activity_profile(log: DataFrame, day: str = schemas.SALE_DAY) -> DataFrame:
-    """Each merchant's audience, catalogue reach and buyers, overall and on the day."""
+    """Each merchant's audience, catalogue reach and buyers, overall and on the day.
+
+    Rows are combined per merchant and user first. The items that a user
+    looked at are then opened again to count the merchant's distinct ones; the
+    user's other figures count at the first of them only.
+    """
     rows = log.where(F.col("seller_id").isNotNull())
     buy = F.col("action_type") == schemas.BUY
     sale = F.col("time_stamp") == day
     per_user = rows.groupBy("seller_id", "user_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(buy).alias("bought"),
-        F.count_distinct(F.when(buy, F.col("time_stamp"))).alias("buy_days"),
+        F.size(F.collect_set(F.when(buy, F.col("time_stamp")))).alias("buy_days"),
         F.count_if(sale).alias("sale_rows"),
         F.max(buy & sale).alias("sale_bought"),
+        F.collect_set("item_id").alias("items"),
     )
-    audience = per_user.groupBy("seller_id").agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("users"),
-        F.count_if(F.col("bought")).alias("buyers"),
-        F.count_if(F.col("buy_days") >= 2).alias("multi_day_buyers"),
-        F.sum("sale_rows").cast("bigint").alias("sale_day_rows"),
-        F.count_if(F.col("sale_bought")).alias("sale_day_buyers"),
+    opened = per_user.select("*", F.posexplode_outer("items").alias("at", "item_id"))
+    once = F.coalesce(F.col("at"), F.lit(0)) == 0
+    return opened.groupBy("seller_id").agg(
+        F.sum(F.when(once, F.col("rows"))).alias("rows"),
+        F.count_if(once).alias("users"),
+        F.count_distinct("item_id").alias("items"),
+        F.count_if(once & F.col("bought")).alias("buyers"),
+        F.count_if(once & (F.col("buy_days") >= 2)).alias("multi_day_buyers"),
+        F.sum(F.when(once, F.col("sale_rows"))).alias("sale_day_rows"),
+        F.count_if(once & F.col("sale_bought")).alias("sale_day_buyers"),
     )
-    items = rows.groupBy("seller_id").agg(F.count_distinct("item_id").alias("items"))
-    return (audience.join(items, "seller_id", "inner")
-            .select("seller_id", "rows", "users", "items", "buyers", "multi_day_buyers",
-                    "sale_day_rows", "sale_day_buyers"))
 
 
 def merchant_action_funnel(log: DataFrame, day: str = schemas.SALE_DAY) -> DataFrame:

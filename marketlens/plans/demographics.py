@@ -8,7 +8,7 @@ in the output, with 0 when empty; shares are of the known segments only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
@@ -79,39 +79,29 @@ def _daily_buyers(log: DataFrame) -> DataFrame:
             .select("time_stamp", "user_id").distinct())
 
 
+def _share_by_day(log: DataFrame, info: DataFrame, segment: Column, segments: dict[int, Column]) -> DataFrame:
+    """Each day's distinct buyers in each of a few segments, all counted in one aggregation.
+
+    ``segments`` maps each code of ``segment`` to the columns that describe it.
+    """
+    profile = joins.one_profile_per_user(info).select("user_id", segment.alias("segment"))
+    days = _daily_buyers(log).join(profile, "user_id", "left").groupBy("time_stamp").agg(F.array(*[
+        F.struct(of.alias("of"), F.count_if(F.col("segment") == code).alias("buyers")) for code, of in segments.items()]).alias("counts"))
+    total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda n, c: n + c["buyers"])
+    return (days.select("time_stamp", total.alias("total"), F.inline("counts"))
+            .select("time_stamp", "of.*", "buyers", C.share_pct("buyers", "total").alias("pct")))
+
+
 def buyer_gender_share_by_day(log: DataFrame, info: DataFrame) -> DataFrame:
     """The gender split of distinct buyers for every day with a buy."""
-    buyers = _daily_buyers(log)
-    days = buyers.select("time_stamp").distinct()
-    known = filters.with_gender(joins.one_profile_per_user(info)).select("user_id", "gender")
-    counts = (buyers.join(known, "user_id", "inner")
-              .groupBy("time_stamp", "gender")
-              .agg(F.count_distinct("user_id").alias("buyers")))
-    grid = days.select("time_stamp", F.inline(F.array(*[
-        F.struct(F.lit(code).cast("int").alias("gender"))
-        for code, _ in schemas.GENDERS])))
-    out = (grid.join(counts, ["time_stamp", "gender"], "left")
-           .withColumn("buyers", F.coalesce("buyers", F.lit(0)).cast("bigint")))
-    return (_with_share(out, ["time_stamp"])
-            .select("time_stamp", "gender", "buyers", "pct"))
+    return _share_by_day(log, info, F.col("gender"), {
+        code: F.struct(F.lit(code).alias("gender")) for code, _ in schemas.GENDERS})
 
 
 def buyer_age_share_by_day(log: DataFrame, info: DataFrame) -> DataFrame:
     """The age-band split of distinct buyers for every day with a buy."""
-    buyers = _daily_buyers(log)
-    days = buyers.select("time_stamp").distinct()
-    banded = (joins.one_profile_per_user(info).select("user_id", C.age_band("age_range").alias("band"))
-              .where(F.col("band").isNotNull()))
-    counts = (buyers.join(banded, "user_id", "inner")
-              .groupBy("time_stamp", "band")
-              .agg(F.count_distinct("user_id").alias("buyers")))
-    grid = days.select("time_stamp", F.inline(F.array(*[
-        F.struct(F.lit(b).cast("int").alias("band"), F.lit(label).alias("age_band"))
-        for b, label, _ in schemas.AGE_BANDS])))
-    out = (grid.join(counts, ["time_stamp", "band"], "left")
-           .withColumn("buyers", F.coalesce("buyers", F.lit(0)).cast("bigint")))
-    return (_with_share(out, ["time_stamp"])
-            .select("time_stamp", "band", "age_band", "buyers", "pct"))
+    return _share_by_day(log, info, C.age_band("age_range"), {
+        band: F.struct(F.lit(band).alias("band"), F.lit(label).alias("age_band")) for band, label, _ in schemas.AGE_BANDS})
 
 
 def profile_conflicts(info: DataFrame) -> DataFrame:

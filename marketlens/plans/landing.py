@@ -41,3 +41,22 @@ def landing_pair_features(raw: DataFrame, check_profiles: bool = True) -> DataFr
     log, info = landing_tables(raw)
     pairs = landing.parse_pair_lines(raw).select("split", "user_id", "merchant_id", "label")
     return features.features_of(pairs, info, log, check_profiles)
+
+
+def _load_check_sql(name: str, columns: str, landed: str) -> str:
+    landed, stored = f"SELECT {columns} FROM ({landed})", f"SELECT {columns} FROM {name}"
+    return f"""
+SELECT '{name}' AS table_name, l AS landed, s AS stored, m AS matched, l - m AS landed_only, s - m AS stored_only
+FROM (SELECT (SELECT count(*) FROM ({landed})) AS l, (SELECT count(*) FROM {name}) AS s,
+             (SELECT count(*) FROM ({landed} INTERSECT ALL {stored})) AS m)"""
+
+
+# DuckDB statement that compares loaded tables with landing files, used to test the Spark plan.
+LANDING_LOAD_CHECK_SQL = " UNION ALL ".join([
+    _load_check_sql("user_log", "user_id, item_id, cat_id, seller_id, brand_id, time_stamp, action_type",
+                    landing.PARSE_LANDING_LOG_SQL),
+    _load_check_sql("user_info", "user_id, age_range, gender", landing.PARSE_LANDING_PROFILES_SQL),
+    _load_check_sql("train_pairs", "user_id, merchant_id, label",
+                    f"SELECT * FROM ({landing.PARSE_LANDING_PAIRS_SQL}) WHERE split = 'train'"),
+    _load_check_sql("test_pairs", "user_id, merchant_id",
+                    f"SELECT * FROM ({landing.PARSE_LANDING_PAIRS_SQL}) WHERE split = 'test'")])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,30 +38,25 @@ def _domain_ok(name: str) -> Column:
 def log_column_profile(log: DataFrame) -> DataFrame:
     """Per log column: rows, nulls, distinct non-null values and out-of-domain values.
 
-    The six numeric columns are stacked into (column, value) rows so one
-    grouped aggregation computes each column's distinct count on the values'
-    own type; the day text is profiled in the same scan's second branch.
+    All columns are stacked into (position, number, text) rows and counted per
+    value in one pass; the day is the only text. What follows works on distinct
+    values.
     """
-    numeric = [c for c in schemas.LOG_COLUMNS if c != "time_stamp"]
-    stacked = log.select(F.inline(F.array(*[
-        F.struct(F.lit(schemas.LOG_COLUMNS.index(name)).alias("position"),
-                 F.lit(name).alias("column_name"),
-                 F.col(name).cast("bigint").alias("value"),
-                 (~_domain_ok(name)).alias("bad"))
-        for name in numeric])))
-    days = log.select(F.lit(schemas.LOG_COLUMNS.index("time_stamp")).alias("position"),
-                      F.lit("time_stamp").alias("column_name"),
-                      F.col("time_stamp").alias("value"),
-                      (~_domain_ok("time_stamp")).alias("bad"))
-
-    def profile(df: DataFrame) -> DataFrame:
-        return df.groupBy("position", "column_name").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("value").isNull()).alias("nulls"),
-            F.count_distinct("value").alias("distinct_values"),
-            F.count_if(F.col("value").isNotNull() & F.col("bad")).alias("invalid"))
-
-    counts = profile(stacked).unionByName(profile(days)).drop("column_name")
+    def cell(position: int, name: str) -> Column:
+        is_text = name == "time_stamp"
+        return F.struct(F.lit(position).alias("position"),
+                        (F.lit(None) if is_text else F.col(name)).cast("bigint").alias("number"),
+                        (F.col(name) if is_text else F.lit(None)).cast("string").alias("text"),
+                        F.coalesce(~_domain_ok(name), F.lit(False)).alias("bad"))
+
+    cells = log.select(F.inline(F.array(*[cell(i, name) for i, name in enumerate(schemas.LOG_COLUMNS)])))
+    values = cells.groupBy("position", "number", "text").agg(F.count("*").alias("n"), F.max("bad").alias("bad"))
+    known = F.col("number").isNotNull() | F.col("text").isNotNull()
+    counts = values.groupBy("position").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("nulls"),
+        F.count_if(known).alias("distinct_values"),
+        F.sum(F.when(known & F.col("bad"), F.col("n")).otherwise(0)).alias("invalid"))
     columns = literal_rows(log.sparkSession, ["position", "column_name"], list(enumerate(schemas.LOG_COLUMNS)))
     return (columns.join(counts, "position", "left").fillna(0).orderBy("position").drop("position"))
 
@@ -111,6 +108,37 @@ def pair_checks(train: DataFrame, test: DataFrame, info: DataFrame, log: DataFra
                     "bad_labels", "positives", "no_profile", "no_activity", "shared_users"))
 
 
+def _copies(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every distinct row of two tables with its number of copies in each; nulls are equal."""
+    sides = landed.select("*", F.lit(1).alias("l"), F.lit(0).alias("s")).unionByName(
+        stored.select(*landed.columns, F.lit(0).alias("l"), F.lit(1).alias("s")))
+    return sides.groupBy(*landed.columns).agg(F.sum("l").alias("landed"), F.sum("s").alias("stored"))
+
+
+def load_check(tables: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Per table, how many landed records and stored rows match one to one.
+
+    ``tables`` maps each name to its landed records and its stored rows. Rows
+    match when all columns of the landed records are equal, so three landed
+    and two stored copies give two matches. A table without rows has a row of
+    zeros.
+    """
+    def compared(name: str, landed: DataFrame, stored: DataFrame) -> DataFrame:
+        sums = _copies(landed, stored).agg(
+            *[F.coalesce(F.sum(n), F.lit(0)).alias(a) for n, a in (
+                (F.col("landed"), "landed"), (F.col("stored"), "stored"), (F.least("landed", "stored"), "matched"))])
+        return sums.select(F.lit(name).alias("table_name"), "*", (F.col("landed") - F.col("matched")).alias("landed_only"),
+                           (F.col("stored") - F.col("matched")).alias("stored_only"))
+
+    return reduce(DataFrame.unionByName, [compared(name, *sides) for name, sides in tables.items()])
+
+
+def lost_records(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Landed records without a stored match, with the number of copies missing."""
+    return (_copies(landed, stored).where(F.col("landed") > F.col("stored"))
+            .select(*landed.columns, (F.col("landed") - F.col("stored")).alias("copies")))
+
+
 LOG_REPEATED_ROWS_SQL = """
 SELECT user_id, item_id, cat_id, seller_id, brand_id, time_stamp, action_type,
        CAST(count(*) AS BIGINT) AS copies

@@ -10,7 +10,7 @@ shuffle and no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import columns as C
@@ -138,29 +138,46 @@ def classify_lines(raw: DataFrame) -> DataFrame:
                     F.coalesce(record, F.lit(False)).alias("record")))
 
 
-def _with_header_flag(classified: DataFrame) -> DataFrame:
-    firsts = (classified.where(F.col("line_no") == 1)
-              .select("file_name", F.col("text").alias("first_text")))
-    return (classified.join(firsts, "file_name", "left")
-            .withColumn("header", F.coalesce(F.col("text") == F.col("first_text"), F.lit(False))))
+def text_key(text: str | Column = "text") -> Column:
+    """Sixteen bytes that stand for a line's text."""
+    return F.unhex(F.md5(C.col(text)))
+
+
+def tally_lines(classified: DataFrame) -> DataFrame:
+    """Equal lines of a file counted together, and whether line 1 is among them.
+
+    Lines are spread by their text, so one large file is counted by many tasks.
+    """
+    return classified.groupBy("file_name", text_key().alias("text_key")).agg(
+        F.count("*").alias("lines"), F.count_if("blank").alias("blank"), F.count_if("record").alias("records"),
+        F.max(F.col("line_no") == 1).alias("is_first"))
+
+
+def audit_tallies(tallies: DataFrame) -> DataFrame:
+    """Per file: lines, headers (equal to line 1), blank lines, records and rejected lines.
+
+    Tallies of several batches may be given together.
+    """
+    texts = tallies.groupBy("file_name", "text_key").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "blank", "records")], F.max("is_first").alias("is_first"))
+    return (texts.groupBy("file_name").agg(
+                F.sum("lines").alias("lines"),
+                F.sum(F.when(F.col("is_first"), F.col("lines")).otherwise(0)).alias("headers"),
+                F.sum("blank").alias("blank"), F.sum("records").alias("records"))
+            .withColumn("rejected", F.col("lines") - F.col("headers") - F.col("blank") - F.col("records")))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Rejected lines that are neither blank nor a header, with file and line number."""
-    flagged = _with_header_flag(classify_lines(raw))
-    return (flagged.where(~F.col("record") & ~F.col("blank") & ~F.col("header"))
+    lines = classify_lines(raw)
+    headers = lines.where(F.col("line_no") == 1).select("file_name", "text")
+    return (lines.where(~F.col("record") & ~F.col("blank")).join(headers, ["file_name", "text"], "left_anti")
             .select("file_name", "line_no", "line"))
 
 
 def line_audit(raw: DataFrame) -> DataFrame:
     """Per file: lines, headers, blank lines, accepted records and rejected lines."""
-    flagged = _with_header_flag(classify_lines(raw))
-    return (flagged.groupBy("file_name").agg(
-                F.count(F.lit(1)).alias("lines"),
-                F.count_if("header").alias("headers"),
-                F.count_if("blank").alias("blank"),
-                F.count_if("record").alias("records"))
-            .withColumn("rejected", F.col("lines") - F.col("headers") - F.col("blank") - F.col("records")))
+    return audit_tallies(tally_lines(classify_lines(raw)))
 
 
 def as_user_log(records: DataFrame) -> DataFrame:
@@ -260,6 +277,17 @@ def over_landing(sql: str, strict: bool = False) -> str:
             f"SELECT * FROM ({sql})")
 
 
+def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of landing files: (file_name, line_no, line).
+
+    Only a line feed ends a line. Large files are split between tasks, so
+    lines carry no number.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"))
+
+
 def read_mixed(spark, path: str, drop_incomplete: bool = False):
     """Read a folder of headerless or headered text files holding both log and
     profile lines, routing each line by its field count: seven fields make a

@@ -85,6 +85,12 @@ def read_headered(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
+def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four tables of a folder with one ``{name}.csv`` file or folder for each."""
+    return {name: read_csv_table(spark, f"{folder.rstrip('/')}/{name}.csv", name)
+            for name in ("train_pairs", "test_pairs", "user_info", "user_log")}
+
+
 def read_pairs(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
     """Read labelled or unlabelled pair CSV files."""
     return read_csv_table(spark, path, "train_pairs" if labelled else "test_pairs")

@@ -60,6 +60,19 @@ def read_features(spark: SparkSession, path: str, labelled: bool = True,
                        else F.col(c) for c in df.columns])
 
 
+def write_feature_folder(features: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the pair features of both splits as text, in the folders ``train`` and ``test``."""
+    write_features(features.where("split = 'train'"), f"{path}/train", True, mode)
+    write_features(features.where("split = 'test'"), f"{path}/test", False, mode)
+
+
+def read_feature_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The pair features that :func:`write_feature_folder` saved."""
+    train, test = read_features(spark, f"{path}/train"), read_features(spark, f"{path}/test", labelled=False)
+    return (train.withColumn("split", F.lit("train"))
+            .unionByName(test.withColumns({"split": F.lit("test"), "label": F.lit(None).cast("int")})))
+
+
 def write_predictions(scored: DataFrame, path: str, prob: str = "prob",
                       mode: str = "errorifexists") -> None:
     """Write headerless ``user_id,merchant_id,prob`` lines with 16 decimals."""

@@ -199,12 +199,7 @@ def ingest_batch(batch: DataFrame, root: str, batch_id: int) -> None:
         io.write_version(classified.where(~F.col("record") & ~F.col("blank"))
                          .select("file_name", "line_no", "line", "text"),
                          f"{root}/unaccepted", batch_id, **keep)
-        io.write_version(
-            classified.groupBy("file_name").agg(
-                F.count(F.lit(1)).alias("lines"), F.count_if("blank").alias("blank"),
-                F.count_if("record").alias("records"),
-                F.max(F.when(F.col("line_no") == 1, F.col("text"))).alias("first_text")),
-            f"{root}/tallies", batch_id, **keep)
+        io.write_version(landing.tally_lines(classified), f"{root}/tallies", batch_id, **keep)
     finally:
         lines.unpersist()
 
@@ -224,24 +219,11 @@ def read_ingested(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Ingested lines that are neither records, blank nor headers."""
-    firsts = (read_ingested(spark, root, "tallies").where(F.col("first_text").isNotNull())
-              .select("file_name", "first_text"))
-    return (read_ingested(spark, root, "unaccepted").join(firsts, "file_name", "left")
-            .where(F.col("first_text").isNull() | (F.col("text") != F.col("first_text")))
-            .select("file_name", "line_no", "line"))
+    headers = read_ingested(spark, root, "tallies").where("is_first").select("file_name", "text_key")
+    return (read_ingested(spark, root, "unaccepted").withColumn("text_key", landing.text_key())
+            .join(headers, ["file_name", "text_key"], "left_anti").select("file_name", "line_no", "line"))
 
 
 def read_landing_audit(spark: SparkSession, root: str) -> DataFrame:
-    tallies = read_ingested(spark, root, "tallies")
-    firsts = tallies.where(F.col("first_text").isNotNull()).select("file_name", "first_text")
-    headers = (read_ingested(spark, root, "unaccepted").join(firsts, "file_name", "inner")
-               .where(F.col("text") == F.col("first_text"))
-               .groupBy("file_name").agg(F.count(F.lit(1)).alias("headers")))
-    sums = tallies.groupBy("file_name").agg(
-        F.sum("lines").cast("bigint").alias("lines"), F.sum("blank").cast("bigint").alias("blank"),
-        F.sum("records").cast("bigint").alias("records"))
-    return (sums.join(headers, "file_name", "left")
-            .withColumn("headers", F.coalesce("headers", F.lit(0)).cast("bigint"))
-            .select("file_name", "lines", "headers", "blank", "records",
-                    (F.col("lines") - F.col("headers") - F.col("blank") - F.col("records"))
-                    .alias("rejected")))
+    """The audit of all lines ingested so far, as the batch audit gives it."""
+    return landing.audit_tallies(read_ingested(spark, root, "tallies"))

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from marketlens import cli
+from marketlens.sources import tables
 
 
 def _lines(folder):
@@ -51,3 +52,52 @@ def _lines_csv(folder):
             with open(os.path.join(folder, p)) as fh:
                 out.extend(fh.read().splitlines())
     return out
+
+
+def _small():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+def test_csv_tables_and_saved_features_give_the_same_scores(spark, scratch):
+    for name in ("user_log", "user_info", "train_pairs", "test_pairs"):
+        tables.read_table(spark, _small(), name).write.option("header", True).csv(f"{scratch}/csv/{name}.csv")
+    cli.main(["features", "--tables", f"{scratch}/csv", "--format", "csv", "--out", f"{scratch}/features"])
+    cli.main(["score-logistic", "--tables", _small(), "--out", f"{scratch}/direct"])
+    cli.main(["score-logistic", "--tables", f"{scratch}/features", "--format", "features", "--out", f"{scratch}/saved"])
+    direct, saved = ({line.rsplit(",", 1)[0]: float(line.rsplit(",", 1)[1]) for line in _lines(f"{scratch}/{name}")}
+                     for name in ("direct", "saved"))
+    assert saved == pytest.approx(direct, abs=0.01)
+
+
+def test_reports_from_text_files_equal_those_from_their_lines(spark, scratch):
+    os.makedirs(f"{scratch}/files")
+    lines = tables.read_raw_lines(spark, _small()).orderBy("file_name", "line_no").collect()
+    for r in lines:
+        with open(f"{scratch}/files/{r.file_name}", "a", encoding="utf-8", newline="") as fh:
+            fh.write(r.line + "\n")
+    cli.main(["reports", "--tables", f"{scratch}/files", "--format", "text", "--out", f"{scratch}/text"])
+    cli.main(["reports", "--tables", _small(), "--format", "lines", "--out", f"{scratch}/lines"])
+    for name in ("items", "merchants", "gender", "age"):
+        assert _lines(f"{scratch}/text/{name}") == _lines(f"{scratch}/lines/{name}")
+
+
+def test_model_commands_start_from_saved_features(spark, scratch):
+    cli.main(["features", "--tables", _small(), "--out", f"{scratch}/features"])
+    start = ["--tables", f"{scratch}/features", "--format", "features"]
+    cli.main(["evaluate", *start, "--out", f"{scratch}/accuracy"])
+    assert 0 <= float(_lines(f"{scratch}/accuracy")[0].removeprefix("Accuracy: ")) <= 1
+    pairs = tables.read_test_pairs(spark, _small()).count()
+    cli.main(["score-forest", *start, "--trees", "5", "--out", f"{scratch}/forest"])
+    scored = spark.read.option("header", True).csv(f"{scratch}/forest")
+    assert scored.columns == ["user_id", "merchant_id", "prob_0", "prob_1", "prediction"]
+    assert scored.where("abs(double(prob_0) + double(prob_1) - 1) < 1e-9").count() == pairs
+    cli.main(["select-model", *start, "--trees", "5", "--out", f"{scratch}/best"])
+    compared = spark.read.option("header", True).csv(f"{scratch}/best/comparison").collect()
+    assert sorted(r.model for r in compared) == ["forest", "logistic"] and [r.chosen for r in compared].count("true") == 1
+    assert len(_lines(f"{scratch}/best/predictions")) == pairs
+
+
+def test_load_check_writes_lost_records(spark, scratch):
+    cli.main(["load-check", "--tables", _small(), "--out", f"{scratch}/check"])
+    assert spark.read.parquet(f"{scratch}/check/summary").count() == 4
+    assert sorted(os.listdir(f"{scratch}/check/lost")) == ["test_pairs", "train_pairs", "user_info", "user_log"]

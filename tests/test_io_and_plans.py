@@ -69,6 +69,18 @@ def test_pair_features_scan_the_log_once(spark, sf001):
     assert plan.count("user_log.parquet]") == 1
 
 
+@pytest.mark.parametrize("name", ["merchant_activity_profile", "log_column_profile", "buyer_gender_share_by_day",
+                                  "buyer_age_share_by_day", "repurchase_cohorts", "saved_item_conversion",
+                                  "related_merchants"])
+def test_log_is_scanned_once(spark, sf001, name):
+    assert _plan(getattr(jobs, name)(spark, sf001)).count("user_log.parquet]") == 1
+
+
+@pytest.mark.parametrize("name", ["feature_auc", "roc_by_feature"])
+def test_curves_do_not_build_the_features_again(spark, sf001, name):
+    assert "user_log.parquet]" not in _plan(getattr(jobs, name)(spark, sf001))
+
+
 def test_scans_push_filters_and_prune_columns(spark, sf001):
     df = rankings.hottest_items(tables.read_user_log(spark, sf001))
     plan = _plan(df)

@@ -2,7 +2,9 @@
 
 from marketlens import schemas
 from marketlens.plans import landing as landing_plans
+from marketlens.plans import quality
 from marketlens.sources import landing
+from marketlens.streaming import jobs as streams
 
 # Invented landing lines: headers, a repeated header, blanks, junk, a carriage
 # return, a truncated line, a surplus comma, bad codes and a trailing empty field.
@@ -97,3 +99,40 @@ def test_mixed_folder_routes_by_field_count(spark, scratch):
     assert log.count() == 2 and sorted(r.user_id for r in info.collect()) == [1, 3]
     _, strict = landing.read_mixed(spark, path, drop_incomplete=True)
     assert [r.user_id for r in strict.collect()] == [1]
+
+
+# Invented files whose first line is a record, with copies of it, or blank.
+HEADERLESS = [
+    ("user_info_001.csv", 1, "007,2,0"),
+    ("user_info_001.csv", 2, "7,2,0"),
+    ("user_info_001.csv", 3, "007,2,0\r"),
+    ("user_info_001.csv", 4, "007,x,0"),
+    ("user_info_002.csv", 1, ""),
+    ("user_info_002.csv", 2, "8,1,1"),
+    ("user_info_002.csv", 3, "\r"),
+    ("notes.txt", 1, "anything"),
+    ("notes.txt", 2, "else"),
+]
+
+
+def test_batch_and_stream_audit_files_without_a_header(spark, scratch):
+    lines = spark.createDataFrame(HEADERLESS, schemas.RAW_LINES)
+    expected = [("notes.txt", 2, 1, 0, 0, 1), ("user_info_001.csv", 4, 2, 0, 3, -1), ("user_info_002.csv", 3, 2, 2, 1, -2)]
+    assert sorted(map(tuple, landing.line_audit(lines).collect())) == expected
+    # The first lines arrive last.
+    streams.ingest_batch(lines.where("line_no > 1"), scratch, 0)
+    streams.ingest_batch(lines.where("line_no = 1"), scratch, 1)
+    assert sorted(map(tuple, streams.read_landing_audit(spark, scratch).collect())) == expected
+    rejected = [("notes.txt", 2, "else"), ("user_info_001.csv", 4, "007,x,0")]
+    assert sorted(map(tuple, landing.quarantine(lines).collect())) == rejected
+    assert sorted(map(tuple, streams.read_quarantine(spark, scratch).collect())) == rejected
+
+
+def test_load_check_matches_copies_one_to_one(spark):
+    columns = "user_id long, gender int"
+    landed = spark.createDataFrame([(1, None), (1, None), (1, None), (2, 0)], columns)
+    stored = spark.createDataFrame([(1, None), (1, None), (3, 1)], columns)
+    empty = spark.createDataFrame([], columns)
+    got = quality.load_check({"a": (landed, stored), "b": (empty, empty)}).collect()
+    assert list(map(tuple, got)) == [("a", 4, 3, 2, 2, 1), ("b", 0, 0, 0, 0, 0)]
+    assert sorted(map(tuple, quality.lost_records(landed, stored).collect())) == [(1, None, 1), (2, 0, 1)]

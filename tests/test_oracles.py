@@ -4,7 +4,8 @@ import pytest
 
 from marketlens import jobs
 from marketlens.models import prepare
-from marketlens.plans import activity, demographics, features, quality, rankings
+from marketlens.plans import activity, demographics, features, loyalty, quality, rankings
+from marketlens.plans import landing as landing_plans
 from marketlens.sources import landing
 from tests.helpers import duck, same_rows
 
@@ -56,6 +57,10 @@ CASES = [
     ("landing_buyer_age_share", landing.over_landing(demographics.BUYER_AGE_SHARE_SQL), True),
     ("landing_buyer_age_share_strict",
      landing.over_landing(demographics.BUYER_AGE_SHARE_SQL, strict=True), True),
+    ("landing_load_check", landing_plans.LANDING_LOAD_CHECK_SQL, False),
+    ("repurchase_cohorts", loyalty.REPURCHASE_COHORTS_SQL, False),
+    ("saved_item_conversion", loyalty.SAVED_ITEM_CONVERSION_SQL, False),
+    ("related_merchants", loyalty.RELATED_MERCHANTS_SQL, False),
     ("holdout_assignment", prepare.HOLDOUT_ASSIGNMENT_SQL, False),
     ("cv_fold_assignment", prepare.CV_FOLD_ASSIGNMENT_SQL, False),
 ]

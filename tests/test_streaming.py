@@ -131,3 +131,30 @@ def test_landing_ingest_matches_batch_audit(spark, scratch):
     assert same_rows(log, landing.parse_log_lines(raw).collect()) is None
     quarantine = streams.read_quarantine(spark, root).collect()
     assert same_rows(quarantine, landing.quarantine(raw).collect()) is None
+
+
+def test_other_streams_resume_from_their_checkpoints(spark, scratch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    log, info = read_user_log(spark, folder), read_user_info(spark, folder)
+    landing_dir, parts = _stage(spark, scratch, "user_log", log, parts=2)
+
+    def run():
+        def stream():
+            return stream_io.table_stream(spark, scratch, "user_log", max_files_per_trigger=1)
+
+        stream_io.run_available(lambda: streams.start_popular_merchants_young(
+            stream(), info, f"{scratch}/merchants", f"{scratch}/c1"))
+        stream_io.run_available(lambda: streams.start_buyer_gender_share(stream(), info, f"{scratch}/gender", f"{scratch}/c2"))
+        stream_io.run_available(lambda: streams.start_pair_activity_upsert(stream(), f"{scratch}/pairs", f"{scratch}/c3"))
+        for query in streams.start_daily_action_counts(stream(), f"{scratch}/daily", f"{scratch}/c4"):
+            stream_io.run_available(lambda q=query: q)
+
+    for k, part in enumerate(parts):  # every stream ends between the two parts and is started again
+        _move_in(part, landing_dir, k)
+        run()
+    for got, expected in [
+            (stream_io.read_latest(spark, f"{scratch}/merchants"), rankings.popular_merchants_young(log, info)),
+            (streams.read_buyer_gender_share(spark, f"{scratch}/gender"), demographics.buyer_gender_share(log, info)),
+            (streams.read_pair_table(spark, f"{scratch}/pairs"), activity.user_merchant_activity(log)),
+            (streams.read_daily_action_counts(spark, f"{scratch}/daily"), activity.daily_action_counts(log))]:
+        assert same_rows(got.collect(), expected.collect()) is None
