@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.columns import age_band, share_pct
-from marketlens.operators import filters
 
 
 def count_by(log: DataFrame, key: str, n: str = "actions") -> DataFrame:
