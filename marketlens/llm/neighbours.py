@@ -1,9 +1,11 @@
 """Nearest neighbours by inner product, from balanced posting lists.
 
 Vectors are dealt to lists around centroids; vectors near a boundary go to
-several lists. A query's lists are found by walking a graph that links each
-centroid with its neighbours, and lists much farther away than the nearest one
-are skipped. The chosen lists are searched exactly.
+several lists. A stored vector's lists are found by walking a graph that links
+each centroid with its neighbours. A query is compared with all centroids, and
+lists much farther away than the nearest one are skipped. How much farther
+depends on the table: it is measured on some of the queries, whose true
+neighbours are looked up among all vectors. The chosen lists are searched exactly.
 
 One more coordinate gives all vectors the length of the longest, which turns
 the largest inner product into the smallest distance.
@@ -28,7 +30,9 @@ PART_SIZE = 8192  # longer lists are searched in parts, by several tasks
 LINKS, WIDTH, HOPS = 16, 128, 12
 BALANCE = 0.1  # how much farther away a list looks for its size, as a share of the mean distance
 COPY_RATIO, COPIES = 1.02, 2  # a vector also joins lists at most so much farther than its nearest
-SEARCH_RATIO = 1.12  # a query also searches lists at most so much farther than its nearest
+SEARCH_RATIO = 1.12  # a query also searches lists at most so much farther than its nearest, or more where recall needs it
+RECALL, MEASURED = 0.95, 256  # share of true neighbours to reach, and the number of queries it is measured on
+QUERY_BLOCK = 1 << 14  # a list's queries beyond so many are searched for by further tasks
 
 
 @dataclass(frozen=True)
@@ -42,10 +46,14 @@ class CentroidGraph:
         """Each point's nearest centroids found, in order, with distances.
 
         ``stretch`` is set for stored vectors, which get the further coordinate
-        that makes up their length; queries get zero.
+        that makes up their length; queries get zero and all centroids, since
+        they may have to search most lists.
         """
-        rest = np.sqrt(np.maximum(self.length ** 2 - (points ** 2).sum(axis=1), 0)) if stretch else np.zeros(len(points))
-        points = np.column_stack([points, rest])
+        if not stretch:
+            far = (self.centroids ** 2).sum(axis=1) - 2 * points @ self.centroids[:, :-1].T + (points ** 2).sum(axis=1)[:, None]
+            ids = np.argsort(far, axis=1)
+            return ids, np.sqrt(np.maximum(np.take_along_axis(far, ids, axis=1), 0))
+        points = np.column_stack([points, np.sqrt(np.maximum(self.length ** 2 - (points ** 2).sum(axis=1), 0))])
         ids = np.tile(self.starts, (len(points), 1))
         squares, lengths = (self.centroids ** 2).sum(axis=1), (points ** 2).sum(axis=1)
         width = min(WIDTH, len(self.centroids))
@@ -100,11 +108,58 @@ def _dealt(shared, ratio: float, most: int | None, stretch: bool):
                 if most:
                     chosen[:, most:] = False
                 rows, places = np.nonzero(chosen)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[rows, places]), *part.take(pa.array(rows)).columns],
-                                                 ["list", *part.schema.names])
+                for i in range(0, len(rows), 8192):
+                    some = rows[i:i + 8192]
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[some, places[i:i + 8192]]), *part.take(pa.array(some)).columns],
+                                                     ["list", *part.schema.names])
     return run
 
 
+def _closest(shared, most: int):
+    """The ``most`` postings of a partition that score best for each of the shared queries."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = shared.value
+        scores, lists, firsts, copies = np.empty((len(asked), 0)), *(np.empty((len(asked), 0), dtype=np.int64) for _ in range(3))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids = batch.column("ids")
+            new = (batch.column("list").to_numpy(), pa.compute.list_element(ids, 0).to_numpy(), pa.compute.list_value_length(ids).to_numpy())
+            scores = np.concatenate([scores, asked @ _matrix(batch.column("embedding")).T], axis=1)
+            lists, firsts, copies = (np.concatenate([old, np.broadcast_to(x, (len(asked), len(x)))], axis=1)
+                                     for old, x in zip((lists, firsts, copies), new))
+            best = np.argsort(-scores, axis=1)[:, :most]
+            scores, lists, firsts, copies = (np.take_along_axis(x, best, axis=1) for x in (scores, lists, firsts, copies))
+        places = np.repeat(np.arange(len(asked)), scores.shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (places, scores.ravel(), lists.ravel(), firsts.ravel(), copies.ravel())],
+                                         ["place", "score", "list", "first", "copies"])
+    return run
+
+
+def _search_ratio(postings: DataFrame, queries: DataFrame, graph: CentroidGraph, k: int) -> float:
+    """How much farther than the nearest list queries must look to find the share RECALL of their true neighbours."""
+    some = queries.orderBy("vector").limit(MEASURED).select("embedding").toArrow().column(0).combine_chunks()
+    if not len(some) or len(graph.centroids) == 1:
+        return SEARCH_RATIO
+    asked, most = _matrix(some), (k + 1) * COPIES
+    best = Window.partitionBy("place").orderBy(F.desc("score"), "first", "list")
+    found = (postings.mapInArrow(_closest(postings.sparkSession.sparkContext.broadcast(asked), most),
+                                 "place bigint, score double, list bigint, first bigint, copies bigint")
+             .withColumn("n", F.row_number().over(best)).where(F.col("n") <= most).orderBy("place", "n").collect())
+    ids, far = graph.nearest(asked, False)
+    ratios = np.empty_like(far)
+    np.put_along_axis(ratios, ids, far / np.maximum(far[:, :1], 1e-12), axis=1)
+    needed: dict[tuple[int, int], tuple[float, int]] = {}  # by query and vector: ratio of its nearest list, number of equal vectors
+    for r in found:
+        before = needed.get((r.place, r.first), (np.inf, 0))[0]
+        needed[r.place, r.first] = min(before, ratios[r.place, r.list]), r.copies
+    wanted, left = [], np.full(len(asked), k + 1)
+    for (place, _), (ratio, copies) in needed.items():  # best first
+        wanted += [ratio] * min(copies, left[place])
+        left[place] -= min(copies, left[place])
+    return max(SEARCH_RATIO, float(np.quantile(wanted, RECALL, method="higher")) + 1e-9)
+
+
 def _best(k: int):
     """A list part's ``k`` best candidates for each query, as vec_ids."""
     def run(postings: pa.Table, queries: pa.Table) -> pa.Table:
@@ -170,13 +225,17 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS)
     path = scratch_path(spark, "postings")
     postings.write.parquet(path)
     postings = spark.read.schema(postings.schema).parquet(path)
-    parts = postings.groupBy("list").agg(F.ceil(F.count("*") / PART_SIZE).cast("int").alias("parts"))
-    postings = postings.join(parts, "list").select("list", F.pmod("salt", "parts").cast("int").alias("part"), "ids", "embedding")
-    probes = distinct.join(asked.select("vector").distinct(), "vector", "left_semi").select("vector", "embedding").mapInArrow(
-        _dealt(shared, SEARCH_RATIO, None, False), f"list bigint, vector string, embedding {kind}")
+    searched = distinct.join(asked.select("vector").distinct(), "vector", "left_semi").select("vector", "embedding")
+    probes = searched.mapInArrow(_dealt(shared, _search_ratio(postings, searched, graph, k), None, False),
+                                 f"list bigint, vector string, embedding {kind}")
+    parts = (postings.groupBy("list").agg(F.ceil(F.count("*") / PART_SIZE).cast("int").alias("parts"))
+             .join(probes.groupBy("list").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("blocks")), "list"))
+    postings = postings.join(parts, "list").select("list", F.pmod("salt", "parts").cast("int").alias("part"), "ids", "embedding",
+                                                   F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     probes = probes.join(parts, "list").select(
-        "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "vector", "embedding")
-    found = postings.groupBy("list", "part").cogroup(probes.groupBy("list", "part")).applyInArrow(
+        "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "vector", "embedding",
+        F.pmod(F.xxhash64("vector"), "blocks").cast("int").alias("block"))
+    found = postings.groupBy("list", "part", "block").cogroup(probes.groupBy("list", "part", "block")).applyInArrow(
         _best(k + 1), "vector string, vec_id bigint, score double")
 
     best = Window.partitionBy("vector").orderBy(F.desc("score"), "vec_id")

@@ -41,6 +41,17 @@ def test_neighbours_near_brute_force(spark):
     assert neighbours.nearest_neighbours(df.where("vec_id between 900 and 903"), F.lit(True)).count() == 0
 
 
+def test_recall_holds_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 30)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 50)
+    x = np.random.default_rng(5).normal(size=(4500, 48))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0).collect()}
+    best = {(q, int(i)) for q in range(0, 4500, 20) for i in np.argsort(-(x @ x[q]))[1:21]}
+    assert len(got & best) / len(best) >= 0.9
+
+
 def test_graph_finds_most_neighbours_among_many_lists():
     rng = np.random.default_rng(2)
     x = rng.normal(size=(4000, 16))
