@@ -21,6 +21,9 @@ ROUNDS = 8
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 CARD = r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,18}(?![\dA-Za-z])"
+# Numbers side by side, of any length, and the ways in which card numbers are written among them.
+NUMBERS = r"(?<![\dA-Za-z])(?=\d(?:[ -]?\d){12})\d++(?![A-Za-z])(?:[ -]\d++(?![A-Za-z]))*+"
+CARD_FORMS = (r"^(?:\d{13,19}|(?!19|20)\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{4,5})$")
 PHONE = r"(?<![\dA-Za-z])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)"
 SOCIAL_SECURITY = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])"
 DATES = ((r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])", "yyyy-MM-dd"), (r"(?<![\d.])\d\d\.\d\d\.(?:19|20)\d\d(?!\.?\d)", "dd.MM.yyyy"),
@@ -75,8 +78,35 @@ def _card(found: Column, key: str) -> Column:
     digits = F.reverse(F.split(F.regexp_replace(body, "[^0-9]", ""), "").cast("array<int>"))
     weighted = F.transform(digits, lambda d, i: F.when(i % 2 == 0, d * 2 - F.when(d > 4, 9).otherwise(0)).otherwise(d))
     check = (10 - F.aggregate(weighted, F.lit(0), lambda a, d: a + d) % 10) % 10
-    valid = F.call_function("luhn_check", F.regexp_replace(found, "[^0-9]", ""))
-    return F.when(valid, F.concat(body, check)).otherwise(found)
+    return F.when(_valid_card(found), F.concat(body, check)).otherwise(found)
+
+
+def _valid_card(found: Column) -> Column:
+    return F.call_function("luhn_check", F.regexp_replace(found, "[^0-9]", ""))
+
+
+def _cards(numbers: Column, key: str) -> Column:
+    """Replaces the card numbers among numbers that stand side by side.
+
+    Valid numbers in a usual form are taken first, so that a card number is
+    found whatever stands next to it; then what is left is tried as a whole.
+    """
+    words = F.regexp_extract_all(numbers, F.lit(r"[ -]?\d+"), F.lit(0))
+
+    def step(state: Column, i: Column) -> Column:
+        tried = F.transform(F.array(*map(F.lit, (1, 5, 4, 3))), lambda n: F.struct(
+            n.alias("n"), F.substring(F.array_join(F.slice(state["words"], i, n), ""), F.when(i == 1, 1).otherwise(2), F.lit(99)).alias("card")))
+        card = F.get(F.filter(tried, lambda c: c["card"].rlike(CARD_FORMS) & _valid_card(c["card"])), F.lit(0))
+        return F.when(i < state["next"], state).otherwise(F.transform(F.array(card), lambda c: F.struct(
+            state["words"].alias("words"), (i + F.coalesce(c["n"], F.lit(1))).alias("next"),
+            F.when(c.isNull(), F.concat(state["text"], F.get(state["words"], i - 1)))
+            .otherwise(F.concat(state["text"], F.when(i == 1, "").otherwise(F.left(F.get(state["words"], i - 1), F.lit(1))),
+                                F.lit("<"), c["card"], F.lit(">"))).alias("text")))[0])
+
+    start = F.struct(words.alias("words"), F.lit(1).alias("next"), F.lit("").alias("text"))
+    marked = F.aggregate(F.sequence(F.lit(1), F.size(words)), start, step, lambda s: s["text"])
+    return F.array_join(F.transform(F.regexp_extract_all(marked, F.lit("<[^>]+>|[^<]+"), F.lit(0)), lambda part: F.when(
+        part.startswith("<"), _card(F.substring(part, F.lit(2), F.length(part) - 2), key)).otherwise(rewrite(part, CARD, lambda m: _card(m, key)))), "")
 
 
 def _date(found: Column, key: str, form: str) -> Column:
@@ -104,7 +134,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     data. All columns of ``docs`` are kept.
     """
     rules = [(EMAIL, lambda m: _email(m, f"{key}:email")), (ADDRESS, lambda m: _address(m, f"{key}:address")),
-             (CARD, lambda m: _card(m, f"{key}:card")), (SOCIAL_SECURITY, lambda m: _characters(m, f"{key}:social")),
+             (NUMBERS, lambda m: _cards(m, f"{key}:card")), (SOCIAL_SECURITY, lambda m: _characters(m, f"{key}:social")),
              (PHONE, lambda m: _phone(m, f"{key}:phone"))]
     rules += [(pattern, _date_rule(f"{key}:date", form)) for pattern, form in DATES]
     for pattern, new in rules:

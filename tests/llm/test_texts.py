@@ -167,6 +167,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.fullmatch(r"call \+1 \(\d{3}\) \d{3}-\d{4}", new[7]) and new[7] != texts[7]
 
 
+def pseudonyms_of(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [r.text for r in sorted(pseudonyms.pseudonymise(rows, "key").collect())]
+
+
+def test_card_numbers_beside_other_numbers(spark):
+    alone, spaced, *new = pseudonyms_of(spark, [
+        "4111111111111111", "4111 1111 1111 1111", "4111 1111 1111 1111 12/27", "4111111111111111 123", "no 12 4111111111111111",
+        "12 34 4111 1111 1111 1111 5", "1234 4111 1111 1111 1111 4111111111111111", "4111 1111 1111 1112 12", "1 " * 3000, "7" * 9000])
+    assert new == [f"{spaced} 12/27", f"{alone} 123", f"no 12 {alone}", f"12 34 {spaced} 5", f"1234 {spaced} {alone}",
+                   "4111 1111 1111 1112 12", new[6], "7" * 9000]
+    assert alone != "4111111111111111" and spaced != "4111 1111 1111 1111"
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
     rows = spark.range(2000).select(F.array((F.col("id") / 50).cast("int"), (F.col("id") % 50).cast("int")).alias("v"))
