@@ -25,6 +25,7 @@ CARD = r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,18}(?![\dA-Za-z])"
 NUMBERS = r"(?<![\dA-Za-z])(?=\d(?:[ -]?\d){12})\d++(?![A-Za-z])(?:[ -]\d++(?![A-Za-z]))*+"
 CARD_FORMS = (r"^(?:\d{13,19}|(?!19|20)\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{4,5})$")
 PHONE = r"(?<![\dA-Za-z])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)"
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"  # no code begins with another
 SOCIAL_SECURITY = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])"
 DATES = ((r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])", "yyyy-MM-dd"), (r"(?<![\d.])\d\d\.\d\d\.(?:19|20)\d\d(?!\.?\d)", "dd.MM.yyyy"),
          (r"(?<![\d/])\d\d/\d\d/(?:19|20)\d\d(?![\d/])", "MM/dd/yyyy"))
@@ -58,14 +59,25 @@ def _characters(text: Column, key: str) -> Column:
     return F.array_join(F.zip_with(values, codes, lambda v, c: F.char(v + base(c))), "")
 
 
+def _written_like(digits: Column, text: Column) -> Column:
+    """The digits with the marks that stand between those of ``text``."""
+    def step(state: Column, c: Column) -> Column:
+        number = c.between("0", "9")
+        return F.struct(F.concat(state["text"], F.when(number, F.left(state["rest"], F.lit(1))).otherwise(c)).alias("text"),
+                        F.when(number, F.substring(state["rest"], 2, 99)).otherwise(state["rest"]).alias("rest"))
+    return F.aggregate(F.split(text, ""), F.struct(F.lit("").alias("text"), digits.alias("rest")), step, lambda s: s["text"])
+
+
 def _email(found: Column, key: str) -> Column:
     end = F.regexp_extract(found, r"\.[A-Za-z]+$", 0)
     return F.concat(_characters(F.left(found, F.length(found) - F.length(end)), key), end)
 
 
 def _phone(found: Column, key: str) -> Column:
-    country = F.regexp_extract(found, r"^\+\d{1,3}(?=[ .(-])", 0)
-    return F.concat(country, _characters(F.substring(found, F.length(country) + 1, F.length(found)), key))
+    """Keeps the country code and permutes the other digits, however they are spaced."""
+    country = F.regexp_extract(found, COUNTRY, 0)
+    number = F.substring(found, F.length(country) + 1, F.length(found))
+    return F.concat(country, _written_like(_characters(F.regexp_replace(number, "[^0-9]", ""), key), number))
 
 
 def _address(found: Column, key: str) -> Column:
@@ -73,12 +85,13 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _card(found: Column, key: str) -> Column:
-    """Keeps the issuer's first digit, permutes the others and renews the check digit."""
-    body = F.concat(F.left(found, F.lit(1)), _characters(F.substring(found, F.lit(2), F.length(found) - 2), key))
-    digits = F.reverse(F.split(F.regexp_replace(body, "[^0-9]", ""), "").cast("array<int>"))
+    """Keeps the issuer's first digit, permutes the others, however they are spaced, and renews the check digit."""
+    number = F.regexp_replace(found, "[^0-9]", "")
+    body = F.concat(F.left(number, F.lit(1)), _characters(F.substring(number, F.lit(2), F.length(number) - 2), key))
+    digits = F.reverse(F.split(body, "").cast("array<int>"))
     weighted = F.transform(digits, lambda d, i: F.when(i % 2 == 0, d * 2 - F.when(d > 4, 9).otherwise(0)).otherwise(d))
     check = (10 - F.aggregate(weighted, F.lit(0), lambda a, d: a + d) % 10) % 10
-    return F.when(_valid_card(found), F.concat(body, check)).otherwise(found)
+    return F.when(_valid_card(found), _written_like(F.concat(body, check), found)).otherwise(found)
 
 
 def _valid_card(found: Column) -> Column:

@@ -181,6 +181,14 @@ def test_card_numbers_beside_other_numbers(spark):
     assert alone != "4111111111111111" and spaced != "4111 1111 1111 1111"
 
 
+def test_spacing_does_not_change_pseudonyms(spark):
+    new = pseudonyms_of(spark, ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111",
+                                "+1 (212) 555-0100", "+1 212 555 0100", "+12125550100", "(212) 555-0100"])
+    digits = [re.sub("[^0-9]", "", t) for t in new]
+    assert len(set(digits[:3])) == 1 and len(set(digits[3:6])) == 1 and digits[3] == "1" + digits[6]
+    assert re.fullmatch(r"4\d{3}( \d{4}){3}", new[1]) and re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", new[3])
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
     rows = spark.range(2000).select(F.array((F.col("id") / 50).cast("int"), (F.col("id") % 50).cast("int")).alias("v"))
