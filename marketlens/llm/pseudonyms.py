@@ -27,8 +27,9 @@ CARD_FORMS = (r"^(?:\d{13,19}|(?!19|20)\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})
 PHONE = r"(?<![\dA-Za-z])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)"
 COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"  # no code begins with another
 SOCIAL_SECURITY = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])"
-DATES = ((r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])", "yyyy-MM-dd"), (r"(?<![\d.])\d\d\.\d\d\.(?:19|20)\d\d(?!\.?\d)", "dd.MM.yyyy"),
-         (r"(?<![\d/])\d\d/\d\d/(?:19|20)\d\d(?![\d/])", "MM/dd/yyyy"))
+# With slashes, a date is read day first where it cannot be month first.
+DATES = ((r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])", ["yyyy-MM-dd"]), (r"(?<![\d.])\d\d\.\d\d\.(?:19|20)\d\d(?!\.?\d)", ["dd.MM.yyyy"]),
+         (r"(?<![\d/])\d\d/\d\d/(?:19|20)\d\d(?![\d/])", ["MM/dd/yyyy", "dd/MM/yyyy"]))
 # Days from 1900-01-01 to 2099-12-31, and two factors whose product is just above.
 FIRST_DAY, DAYS, DAY_FACTORS = "1900-01-01", 73049, (274, 267)
 
@@ -126,16 +127,23 @@ def _date(found: Column, key: str, form: str) -> Column:
     day = F.datediff(F.try_to_date(found, form), F.lit(FIRST_DAY).cast("date"))
     sizes = F.array(*map(F.lit, DAY_FACTORS))
 
-    def walk(n: Column, again: Column) -> Column:
+    def late(n: Column) -> Column:
+        return F.dayofmonth(F.date_add(F.lit(FIRST_DAY).cast("date"), n)) > 12
+
+    def walk(state: Column, again: Column) -> Column:
+        n = state["n"]
         pair = permute(F.array((n / DAY_FACTORS[1]).cast("int"), (n % DAY_FACTORS[1]).cast("int")), sizes, key)
-        return F.when((again == 1) | (n >= DAYS), pair[0] * DAY_FACTORS[1] + pair[1]).otherwise(n)
-    # The product has 109 values beyond the last day; those are permuted again.
-    new = F.aggregate(F.sequence(F.lit(1), F.lit(6)), day, walk)
-    return F.when(new < DAYS, F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new), form)).otherwise(found)
+        new = F.transform(F.array(pair), lambda p: p[0] * DAY_FACTORS[1] + p[1])[0]
+        return F.struct(F.when((again == 1) | (n >= DAYS) | (late(n) != state["late"]), new).otherwise(n).alias("n"), state["late"].alias("late"))
+    # The product has 109 values beyond the last day; those are permuted again. So are days up to the 12th
+    # that stand for later ones, and the reverse: a pseudonym is then read in the same order as its date.
+    new = F.aggregate(F.sequence(F.lit(1), F.lit(60)), F.struct(day.alias("n"), late(day).alias("late")), walk,
+                      lambda s: F.when((s["n"] < DAYS) & (late(s["n"]) == s["late"]), s["n"]))
+    return F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new), form)
 
 
-def _date_rule(key: str, form: str):
-    return lambda found: _date(found, key, form)
+def _date_rule(key: str, forms: list[str]):
+    return lambda found: F.coalesce(*[_date(found, key, form) for form in forms], found)
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -149,7 +157,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     rules = [(EMAIL, lambda m: _email(m, f"{key}:email")), (ADDRESS, lambda m: _address(m, f"{key}:address")),
              (NUMBERS, lambda m: _cards(m, f"{key}:card")), (SOCIAL_SECURITY, lambda m: _characters(m, f"{key}:social")),
              (PHONE, lambda m: _phone(m, f"{key}:phone"))]
-    rules += [(pattern, _date_rule(f"{key}:date", form)) for pattern, form in DATES]
+    rules += [(pattern, _date_rule(f"{key}:date", forms)) for pattern, forms in DATES]
     for pattern, new in rules:
         docs = docs.withColumn("text", rewrite(F.col("text"), pattern, new))
     return docs

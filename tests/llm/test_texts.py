@@ -189,6 +189,13 @@ def test_spacing_does_not_change_pseudonyms(spark):
     assert re.fullmatch(r"4\d{3}( \d{4}){3}", new[1]) and re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", new[3])
 
 
+def test_dates_with_the_day_first(spark):
+    new = pseudonyms_of(spark, ["25/12/1999", "12/25/1999", "1999-12-25", "25.12.1999", "31/31/1999"])
+    day, month, year = re.fullmatch(r"(\d\d)/(\d\d)/((?:19|20)\d\d)", new[0]).groups()
+    assert int(day) > 12 >= int(month) and new[0] != "25/12/1999"
+    assert new[1:] == [f"{month}/{day}/{year}", f"{year}-{month}-{day}", f"{day}.{month}.{year}", "31/31/1999"]
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
     rows = spark.range(2000).select(F.array((F.col("id") / 50).cast("int"), (F.col("id") % 50).cast("int")).alias("v"))
