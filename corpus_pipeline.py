@@ -15,6 +15,8 @@ from marketlens.session import scratch_path
 
 # A language that the model holds for less likely than this is unknown.
 MIN_LANGUAGE_SCORE = 0.5
+# Documents that share so much of their shingles are near duplicates.
+MIN_SIMILARITY = 0.8
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
+    kept = near_duplicates.near_duplicates(docs, similarity=MIN_SIMILARITY).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 

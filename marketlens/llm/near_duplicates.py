@@ -24,6 +24,7 @@ What keeps the join small:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,9 +40,6 @@ from marketlens.session import scratch_path
 WORDS_PER_SHINGLE = 5
 MIN_SIMILARITY = 0.85
 COORDINATES = 64
-# Sets of similarity 0.85 agree in 54.4 of 64 coordinates on average, with a
-# standard deviation of 2.9: 40 is five deviations below.
-MIN_MATCHES = 40
 # Size of the table of value frequencies, whatever the size of the corpus.
 FREQUENCY_SLOTS = 1 << 18
 
@@ -50,6 +48,11 @@ SET_SCHEMA = "doc_id bigint, shingles array<bigint>, parity array<bigint>"
 PARITY_WORDS = 8
 
 
+def least_matches(similarity: float) -> int:
+    """Coordinates in which sets of a similarity agree at least: five standard deviations below the average."""
+    return max(1, math.floor(COORDINATES * similarity - 5 * math.sqrt(COORDINATES * similarity * (1 - similarity))))
+
+
 def _sets(batches: Iterator[pa.RecordBatch], width: int):
     hasher = per_worker("word_hasher", WordHasher)
     for part in text_slices(batches):
@@ -183,19 +186,21 @@ def _remaining(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = WORDS_PER_SHINGLE, similarity: float = MIN_SIMILARITY,
-                    min_matches: int = MIN_MATCHES) -> DataFrame:
+                    min_matches: int | None = None) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
     Reads ``doc_id`` (unique, not null) and ``text``; other columns are
     ignored. Documents are linked when their sets of ``width``-word shingles
     have a Jaccard similarity of at least ``similarity`` (in whole percent);
-    groups are what links connect, directly or through others. Returns one row
+    groups are what links connect, directly or through others. ``min_matches``
+    follows from the similarity unless given. Returns one row
     per document: doc_id, n_shingles (size of its set), component_id (the
     group's smallest doc_id) and kept (true for that document). Null, empty
     and blank texts have no shingles and link with nothing; equal texts always
     share a group; an empty table gives an empty result.
     """
     percent = round(100 * similarity)
+    min_matches = min_matches or least_matches(percent / 100)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     signed = _saved(docs.mapInArrow(_signatures(width), SIGNATURE_SCHEMA), "signatures")
     classes = _saved(signed.where("set_key is not null").groupBy("set_key")

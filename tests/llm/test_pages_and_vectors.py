@@ -63,6 +63,13 @@ def test_graph_finds_most_neighbours_among_many_lists():
     assert (found[:, 0] == exact).mean() > 0.95
 
 
+def test_pipeline_drops_copies_of_similarity_above_four_fifths(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:30], "new", *words[31:]]))]  # 51 of 61 shingles are shared
+    kept = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     words = {"en": ["the", "river", "house", "with", "thing"], "fr": ["une", "maison", "avec", "chose", "rivière"]}
     rng = np.random.default_rng(7)

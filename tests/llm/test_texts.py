@@ -33,7 +33,7 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def groups(texts):
+def groups(texts, percent=85):
     """Each text's smallest reachable id, by comparing all pairs."""
     sets, group = {i: shingles(t) for i, t in texts.items()}, {i: i for i in texts}
     changed = True
@@ -42,7 +42,7 @@ def groups(texts):
         for a in sets:
             for b in sets:
                 both = len(sets[a] & sets[b])
-                if both and 100 * both >= 85 * len(sets[a] | sets[b]) and group[a] < group[b]:
+                if both and 100 * both >= percent * len(sets[a] | sets[b]) and group[a] < group[b]:
                     group[b], changed = group[a], True
     return {(i, len(sets[i]), group[i], group[i] == i) for i in texts}
 
@@ -64,6 +64,17 @@ def test_group_of_edited_copies_equals_brute_force(spark):
     assert set(map(tuple, found.collect())) == groups(texts)
 
 
+def test_less_similar_copies_equal_brute_force(spark):
+    texts = {}
+    for i in range(0, 80, 2):
+        words = [f"word{i}x{k}" for k in range(120)]
+        texts[i] = " ".join(words)
+        texts[i + 1] = " ".join("new" if k % 24 == 12 else w for k, w in enumerate(words))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), similarity=0.6)
+    assert set(map(tuple, found.collect())) == groups(texts, 60)
+    assert near_duplicates.least_matches(0.85) == 40
+
+
 @pytest.fixture(scope="module")
 def encoded(docs):
     from tokenizers import Tokenizer
