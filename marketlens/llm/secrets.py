@@ -61,8 +61,16 @@ def _random_strings(text: Column, pattern: str, least: float, known: str) -> Col
         p["s"]["kind"].alias("kind"), p["s"]["value"].alias("value")))
 
 
-def _apart(spans: Column, others: Column) -> Column:
-    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+def _without(text: Column, spans: Column) -> Column:
+    """The text with zero characters in the place of spans, ordered by start, and of the marks that touch them."""
+    def step(state: Column, s: Column) -> Column:
+        start, end = (F.greatest(state["at"], s[c].cast("int")) for c in ("start", "end"))
+        return F.struct(F.concat(state["done"], F.substring(text, state["at"] + 1, start - state["at"]), F.repeat(F.lit("\0"), end - start)).alias("done"),
+                        end.alias("at"))
+
+    rest = F.aggregate(spans, F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), step,
+                       lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, F.regexp_replace(rest, r"(?<=\x00[/_=+-]{0,8})[/_=+-]|[/_=+-](?=[/_=+-]{0,8}\x00)", "\0")).otherwise(text)
 
 
 def _ordered(spans: Column) -> Column:
@@ -79,16 +87,22 @@ def scan(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
     with positions in code points and exclusive ends; ``pattern_spans`` has
     what the three patterns find, ``spans`` also strings that only their
     entropy gives away. Matches of different kinds may overlap; entropy spans
-    overlap no others. A null or empty text has none. All columns of ``docs``
+    overlap no others, as only the text that those leave is searched for them. A null or empty text has none. All columns of ``docs``
     are kept; columns of the two names are replaced.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(find(text, ASSIGNED, "assign", lambda v: F.length(v) >= 12, group=2), find(text, ACCESS_KEY, "access"),
                     find(text, HEX_KEY, "hex"))
     known = "^(" + "|".join(f"(?:{p})" for p in allowed) + ")$"
-    capitals, mixed = (_random_strings(text, pattern, least, known) for pattern, least in CLASSES)
-    found = docs.withColumn("pattern_spans", _ordered(base)).withColumn("spans", _ordered(F.concat(capitals, _apart(mixed, capitals))))
-    return found.withColumn("spans", F.array_sort(F.concat("pattern_spans", _apart(F.col("spans"), F.col("pattern_spans")))))
+    # Until the end, ``spans`` holds the text that is left to search and what was found so far.
+    left, found = F.col("spans.text"), F.col("spans.found")
+    docs = docs.withColumn("pattern_spans", _ordered(base))
+    docs = docs.withColumn("spans", F.struct(_without(text, F.col("pattern_spans")).alias("text")))
+    (capitals, least_capitals), (mixed, least_mixed) = CLASSES
+    docs = docs.withColumn("spans", F.struct(left.alias("text"), _random_strings(left, capitals, least_capitals, known).alias("found")))
+    docs = docs.withColumn("spans", F.struct(_without(left, found).alias("text"), found.alias("found")))
+    return docs.withColumn("spans", F.array_sort(F.concat(
+        "pattern_spans", _ordered(F.concat(found, _random_strings(left, mixed, least_mixed, known))))))
 
 
 def as_text(spans: str) -> Column:

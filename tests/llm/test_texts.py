@@ -164,6 +164,15 @@ def test_secrets_by_pattern_and_entropy(spark):
     assert sorted(map(tuple, masked.collect())) == [(1, "see [SECRET] there", 18), (2, None, None)]
 
 
+def test_secrets_joined_to_others_are_masked(spark):
+    key, random_key = "AKIA" + "Z9QX" * 4, "q7Zp2LmX9vKd4RtB8sWn3HyCq5Jf6GgT1uVbNe0a"
+    texts = [f"{key}{mark}{random_key}." for mark in "/+=_-"] + [f"{'0123456789ABCDEF' * 2}/{random_key}.", f"the_ordinary_name_of_a_key={key}."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    masked = [r.text for r in sorted(secrets.mask(rows).collect())]
+    assert not any(random_key[i:i + 4] in t for t in masked for i in range(len(random_key) - 3))
+    assert masked[6] == "the_ordinary_name_of_a_[SECRET]." or masked[6] == "the_ordinary_name_of_a_key=[SECRET]."
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     texts = [None, "", "nothing", "card 4111111111111111, mail ann.lee@mail.example.com", "again 4111 1111 1111 1111 / ann.lee@mail.example.com",
              "no card 4111111111111112", "on 2020-02-29 from 10.0.0.1", "call +1 (212) 555-0100"]
