@@ -26,7 +26,7 @@ WINDOW = 20
 # Character class of a candidate and the entropy, in bits a character, above which a window is random.
 CLASSES = ((r"(?<![0-9A-F])[0-9A-F]{20,}(?![0-9A-F])", 3.0), (r"[A-Za-z0-9+/_=-]{20,}", 3.7))
 # Words, numbers, identifiers of known form and names joined by single marks are no secrets.
-ALLOWED = (r"[A-Za-z]+", r"[0-9]+", r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[A-Za-z]+([/_=+-]+[A-Za-z0-9]{1,12})*")
+ALLOWED = (r"[A-Za-z]+", r"[0-9]+", r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[A-Za-z]+([/_=+-]+([A-Za-z]{1,12}|[0-9]{1,12}))*")
 
 
 def _random_part(value: Column, least: float) -> Column:

@@ -173,6 +173,12 @@ def test_secrets_joined_to_others_are_masked(spark):
     assert masked[6] == "the_ordinary_name_of_a_[SECRET]." or masked[6] == "the_ordinary_name_of_a_key=[SECRET]."
 
 
+def test_random_keys_in_pieces_are_secrets(spark):
+    texts = ["key-8f3kZ9qLm2Xc-7hT4vB1nQ0sR", "sk_a8F3kZ9qLm2X_7hT4vB1nQ0sR", "report_of_the_year_2024-part-12"]
+    rows = secrets.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert [len(r.spans) for r in sorted(rows.select("doc_id", "spans").collect())] == [1, 1, 0]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     texts = [None, "", "nothing", "card 4111111111111111, mail ann.lee@mail.example.com", "again 4111 1111 1111 1111 / ann.lee@mail.example.com",
              "no card 4111111111111112", "on 2020-02-29 from 10.0.0.1", "call +1 (212) 555-0100"]
