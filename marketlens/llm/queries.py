@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import near_duplicates as near
-from marketlens.llm import languages, neighbours, packing, pieces, pseudonyms, secrets, token_store, warc
+from marketlens.llm import (grouped_packing, languages, neighbours, packing, pieces, pseudonyms, ranked_search, secrets,
+                            token_store, warc)
 from marketlens.session import scratch_path
 
 # Stands in for a deployment's own key, which belongs in its secret store.
@@ -83,3 +84,14 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     coded = pieces.decode(pieces.encode(_table(spark, folder, "documents").select("doc_id", "text")))
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                         F.crc32("ids").alias("ids_crc32"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whole_document_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document and its place in one of few windows of at most 4096 ids."""
+    return grouped_packing.pack_whole(_table(spark, folder, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each item of ``benchmark`` best, to find test texts within a corpus."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

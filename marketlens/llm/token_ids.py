@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+from array import array
+from collections.abc import Callable
 
 import numpy as np
 
@@ -19,14 +20,37 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 # which some patterns join to the letters after it.
 LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", "!-&(-/:-@\\[-`{-~"
 DIGITS = "0-9"
-CACHED_WORDS = 800_000
+CACHED_WORDS, CACHED_PARTS = 500_000, 200_000
+
+
+class Recent(dict):
+    """Values of keys seen lately, made on demand.
+
+    A full generation of ``limit`` keys replaces the one before it, so memory
+    stays bounded and frequent keys stay known.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], limit: int):
+        super().__init__()
+        self.make, self.limit, self.older = make, limit, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
 
 
 class WordEncoder:
-    """Encodes texts with a ``tokenizers`` file, keeping the ids of words it has seen.
+    """Encodes texts with a ``tokenizers`` file, keeping the ids of words it has seen lately.
 
-    Ids are packed little-endian unsigned 32-bit integers. The cache is
-    emptied when it is full, so memory stays bounded.
+    Ids are packed little-endian unsigned 32-bit integers, the same that the
+    library gives for the whole text: a special token's name inside a text
+    becomes that token.
     """
 
     def __init__(self, path: str):
@@ -34,9 +58,9 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = Recent(lambda word: self._word(" " + word), CACHED_WORDS)  # words that follow a space
+        self.parts = Recent(self._part, CACHED_PARTS)
         # A space that belongs to no longer run and has a word after it starts a new part.
         self.odd_space = re.compile(f" (?=[{SPACE}]|$)")
         self.simple = re.compile(f" ?[{LETTERS}{MARKS}{DIGITS}]+(?:\n[{LETTERS}{MARKS}{DIGITS}]+)*")
@@ -63,41 +87,23 @@ class WordEncoder:
             word = word.replace(" ", self.space)
         else:
             word = word.encode().decode("latin-1").translate(self.visible)
-        tokens = self.tokenizer.model.tokenize(word)
-        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
 
     def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            if len(self.parts) >= CACHED_WORDS:
-                self.parts.clear()
-            ids = self._letters(part) if self.direct and self.letters.fullmatch(part) else self._encode([part])[0]
-            self.parts[part] = ids
-        return ids
+        if self.direct and self.letters.fullmatch(part):
+            return part[0] == " " and self.words.get(part[1:]) or self._letters(part)
+        return self._encode([part])[0]
 
     def _word(self, word: str) -> bytes:
-        if self.letters.fullmatch(word):
-            return self._part(word)
+        if self.direct and self.letters.fullmatch(word):
+            return self._letters(word)
         if self.simple.fullmatch(word):
-            return b"".join([self._part(p) for p in self.part.findall(word)])
+            return b"".join([self.parts[p] for p in self.part.findall(word)])
         return self._encode([word])[0]
 
-    def _known(self, word: str) -> bytes:
-        """Ids of a word that follows a space."""
-        ids = self.words.get(word)
-        if ids is None:
-            if len(self.words) >= CACHED_WORDS:
-                self.words.clear()
-            ids = self.words[word] = self._word(" " + word)
-        return ids
-
     def encode(self, text: str) -> bytes:
-        """Packed ids of a whole text, without special tokens."""
-        if self.odd_space.search(text):
+        """Packed ids of a whole text; none are added around it."""
+        if self.odd_space.search(text) or any(name in text for name in self.names):
             return self._encode([text])[0]
-        words = text.split(" ")
-        ids = list(map(self.words.get, words))
-        ids[0] = self._word(words[0])
-        if None in ids:
-            ids = [self._known(w) if i is None else i for w, i in zip(words, ids)]
-        return b"".join(ids)
+        first, *words = text.split(" ")
+        return b"".join([self._word(first), *map(self.words.__getitem__, words)])

@@ -13,15 +13,17 @@ SLICE_BYTES = 4 << 20
 
 
 def per_worker(key: str, make: Callable):
-    """A value made once in each worker process and kept between its tasks.
+    """A value made once in each worker process and kept until another one is asked for.
 
     Functions are shipped by value, so their module's globals last only for
     one task; a module object in ``sys.modules`` lasts as long as the worker.
+    Workers outlive a job's stages, so the values of earlier stages go.
     """
     kept = sys.modules.setdefault("marketlens_worker_values", types.ModuleType("marketlens_worker_values"))
-    if not hasattr(kept, key):
-        setattr(kept, key, make())
-    return getattr(kept, key)
+    if getattr(kept, "key", None) != key:
+        kept.value = None
+        kept.key, kept.value = key, make()
+    return kept.value
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -42,3 +44,5 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             held += n
         if first < batch.num_rows:
             yield batch.slice(first)
+        del batch, sizes
+        pa.default_memory_pool().release_unused()

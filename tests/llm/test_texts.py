@@ -81,7 +81,6 @@ def encoded(docs):
 
     def encode(name, end):
         tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-        tokenizer.encode_special_tokens = True
         return {i: tokenizer.encode(t, add_special_tokens=False).ids + [end] for i, t in texts_of(docs).items()}
     return encode
 
