@@ -34,6 +34,7 @@ END_ID = 1
 GROUPS = 40
 # A piece is long if at most so many of its length fit into one window.
 LONG_PIECES = 7
+BROADCAST_ROWS = 500_000
 
 PIECE_SCHEMA = "part bigint, nth bigint, doc_id bigint, piece int, start bigint, length int, ids binary"
 
@@ -244,11 +245,16 @@ def pack_whole(docs: DataFrame, tokenizer: str | None = None, window: int = WIND
     docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_cut(path, window, end_id), PIECE_SCHEMA).write.parquet(stored)
     pieces = spark.read.schema(PIECE_SCHEMA).parquet(stored)
 
-    by_part = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
+    numbers = scratch_path(spark, "piece-numbers")
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = by_part.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    counts = by_part.groupBy("length").agg(F.sum("n").alias("n")).collect()  # one row for each length, so at most ``window``
+    (pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
+     .select("part", "length", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")).write.parquet(numbers))
+    by_part = spark.read.schema("part bigint, length int, n bigint, first bigint").parquet(numbers)
+    counts = by_part.groupBy("length").agg(F.sum("n").alias("n"), F.count("*").alias("rows")).collect()  # at most ``window`` rows
     places = spark.sparkContext.broadcast(WindowPlan({r["length"]: r["n"] for r in counts}, window).places())
+    firsts = by_part.select("part", "length", "first")
+    if sum(r["rows"] for r in counts) <= BROADCAST_ROWS:  # it grows with the number of partitions; beyond this size both sides are shuffled
+        firsts = F.broadcast(firsts)
     return (pieces.join(firsts, ["part", "length"]).withColumn("number", F.col("first") + F.col("nth"))
             .select("doc_id", "piece", "start", "length", "ids", "number")
             .mapInArrow(_placed(places), "doc_id bigint, piece int, start bigint, length bigint, ids binary, "
