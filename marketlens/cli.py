@@ -18,6 +18,7 @@
     csv       the tables as {name}.csv with a header line
     text      the shop's text files, such as user_log_000_00.csv
     lines     those files' lines as raw_lines.parquet
+    mixed     text files told apart only by their header or number of fields (reports only)
     features  what the features job has written (model jobs only)
 
 Targets that exist make a job fail unless --overwrite is given.
@@ -49,6 +50,8 @@ def _log_and_profiles(spark, args):
         return found["user_log"], found["user_info"]
     if args.format in ("text", "lines"):
         return landing_plans.landing_tables(_lines(spark, args))
+    if args.format == "mixed":
+        return landing.read_mixed(spark, args.tables)
     return tables.read_user_log(spark, args.tables), tables.read_user_info(spark, args.tables)
 
 
@@ -165,7 +168,7 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--trees", type=int, default=forest.DEFAULT_TREES)
         if name in ("reports", "features", *models):
             p.add_argument("--format", default="parquet", help="what the input folder holds",
-                           choices=["parquet", "csv", "text", "lines"] + ["features"] * (name in models))
+                           choices=["parquet", "csv", "text", "lines"] + ["features"] * (name in models) + ["mixed"] * (name == "reports"))
     p = sub.add_parser("ingest")
     p.add_argument("--landing", required=True, help="folder holding raw_lines.parquet")
     p.add_argument("--out", required=True)

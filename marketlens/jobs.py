@@ -8,13 +8,15 @@ and returns the query's DataFrame without running it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.models import evaluation, forest, logistic, prepare, selection
-from marketlens.plans import activity, demographics, features, landing, loyalty, quality, rankings, reports
+from marketlens.models import calibration, evaluation, forest, logistic, prepare, recommend, selection
+from marketlens.plans import (activity, day_ranges, demographics, features, groups, history, landing, loyalty, patterns, quality,
+                              rankings, reports)
 from marketlens.session import scratch_path
 from marketlens.sources import landing as landing_source
-from marketlens.sources import writers
+from marketlens.sources import user_store, writers
 from marketlens.streaming import io as stream_io
 from marketlens.streaming import jobs as streams
 from marketlens.sources.tables import (read_raw_lines, read_test_pairs, read_train_pairs,
@@ -340,6 +342,27 @@ def select_repeat_buyer_model(spark: SparkSession, folder: str) -> DataFrame:
     return comparison
 
 
+def calibrated_repeat_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return calibration.calibrated_repeat_scores(pair_features_of(spark, folder))
+
+
+def recommend_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.recommend_merchants(_log(spark, folder))
+
+
+# The log in a lasting store
+def log_stored_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill a new store with the days before the sale, add all other rows, and read everything back."""
+    path = scratch_path(spark, "log-by-user")
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    user_store.open_store(spark, path, table)
+    log = _log(spark, folder)
+    early = F.coalesce(F.col("time_stamp") < schemas.SALE_DAY, F.lit(False))
+    user_store.add_delivery(log.where(early), table, "before-sale")
+    user_store.add_delivery(log.where(~early), table, "sale")
+    return user_store.read_log(spark, table)
+
+
 # How buyers come back
 def repurchase_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return loyalty.repurchase_cohorts(_log(spark, folder))
@@ -353,7 +376,36 @@ def related_merchants(spark: SparkSession, folder: str) -> DataFrame:
     return loyalty.related_merchants(_log(spark, folder))
 
 
+def time_to_return(spark: SparkSession, folder: str) -> DataFrame:
+    return history.time_to_return(_log(spark, folder))
+
+
+def features_before_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return history.features_before_first_purchase(read_train_pairs(spark, folder), read_test_pairs(spark, folder),
+                                                  read_user_info(spark, folder), read_user_log(spark, folder))
+
+
+# What happens together or leads to a purchase
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.items_bought_together(_log(spark, folder))
+
+
+def paths_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.paths_to_purchase(_log(spark, folder))
+
+
+def merchant_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return groups.merchant_groups(_log(spark, folder))
+
+
 # Approximate aggregates
+def buyers_by_day_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise every day in a new store, then answer all ranges from it."""
+    store = scratch_path(spark, "daily-buyers")
+    day_ranges.add_days(_log(spark, folder), store)
+    return day_ranges.buyers_by_range(day_ranges.read_days(spark, store))
+
+
 def approx_distinct_buyers_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
     return activity.approx_distinct_buyers_by_merchant(_log(spark, folder))
 

@@ -118,6 +118,11 @@ def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
     return saved
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal pairs to all cores, for work that takes long for each row, such as scoring by hundreds of trees."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, "user_id", "merchant_id")
+
+
 def compact(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION,
             min_partitions: int = 1) -> DataFrame:
     """Cache rows that a solver will scan many times, in as many partitions

@@ -38,9 +38,3 @@ def young_users(info: DataFrame, ages: Iterable[int] = schemas.YOUNG_AGES) -> Da
 def with_gender(info: DataFrame, codes: Iterable[int] = (0, 1)) -> DataFrame:
     """Profiles of a known gender."""
     return info.where(F.col("gender").isin(*codes))
-
-
-def with_age(info: DataFrame, codes: Iterable[int] = range(1, 9)) -> DataFrame:
-    """Profiles in a known age range."""
-    return info.where(F.col("age_range").isin(*codes))
-

@@ -14,6 +14,9 @@ from marketlens import schemas
 from marketlens.functions import columns as C
 from marketlens.operators import filters
 
+# Merchants of one user that are paired with each other in one step.
+BLOCK = 256
+
 
 def repurchase_cohorts(log: DataFrame) -> DataFrame:
     """Share of each month's first-time buyers of a merchant who bought there again, by later month.
@@ -74,21 +77,33 @@ def saved_item_conversion(log: DataFrame, day: str = schemas.SALE_DAY) -> DataFr
             .withColumn("conversion", C.ratio("bought_on_day", "saved")))
 
 
-def related_merchants(log: DataFrame, k: int = 10) -> DataFrame:
-    """For every merchant, the ``k`` others whose buyers overlap most with its own.
+def common_buyers(log: DataFrame) -> DataFrame:
+    """Buyers that two merchants have in common: a, b, common_buyers, with a <= b.
 
-    Similarity is common buyers ÷ users who bought at either. Users with the
-    same set of merchants are counted together before sets are opened into
-    pairs. A set holds each merchant once, so it is bounded by the number of
-    merchants, however active its user is.
+    A merchant paired with itself gives its number of buyers. Users with the
+    same set of merchants are counted together. A set holds each merchant once, so it is
+    bounded by the number of merchants, however active its user is; large sets
+    are cut into blocks, whose pairs are opened in many tasks.
     """
     sets = (filters.purchases(log).where(F.col("seller_id").isNotNull())
             .groupBy("user_id").agg(F.sort_array(F.collect_set("seller_id")).alias("merchants"))
             .groupBy("merchants").agg(F.count("*").alias("users")))
-    # A merchant paired with itself gives its number of buyers.
-    common = (sets.select("users", "merchants", F.posexplode("merchants").alias("at", "a"))
-              .select("users", "a", F.explode(F.slice("merchants", F.col("at") + 1, F.size("merchants"))).alias("b"))
-              .groupBy("a", "b").agg(F.sum("users").alias("common_buyers")))
+    starts = F.sequence(F.lit(1), F.size("merchants"), F.lit(BLOCK))
+    blocks = F.transform(starts, lambda at: F.slice("merchants", at, F.lit(BLOCK)))
+    pairs = (sets.select("users", blocks.alias("blocks")).select("users", "blocks", F.posexplode("blocks").alias("at", "left"))
+             .select("users", "left", F.explode(F.slice("blocks", F.col("at") + 1, F.size("blocks"))).alias("right"))
+             .repartition("left", "right"))
+    return (pairs.select("users", "right", F.explode("left").alias("a"))
+            .select("users", "a", F.explode(F.filter("right", lambda b: b >= F.col("a"))).alias("b"))
+            .groupBy("a", "b").agg(F.sum("users").alias("common_buyers")))
+
+
+def related_merchants(log: DataFrame, k: int = 10) -> DataFrame:
+    """For every merchant, the ``k`` others whose buyers overlap most with its own.
+
+    Similarity is common buyers ÷ users who bought at either.
+    """
+    common = common_buyers(log)
     both = common.select("common_buyers", F.inline(F.array_distinct(F.array(
         F.struct(F.col("a").alias("seller_id"), F.col("b").alias("related_id")),
         F.struct(F.col("b").alias("seller_id"), F.col("a").alias("related_id"))))))

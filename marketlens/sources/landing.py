@@ -10,9 +10,13 @@ shuffle and no Python.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens import schemas
 from marketlens.functions import columns as C
 
 LOG_PREFIX = "user_log_"
@@ -288,22 +292,40 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"))
 
 
-def read_mixed(spark, path: str, drop_incomplete: bool = False):
-    """Read a folder of headerless or headered text files holding both log and
-    profile lines, routing each line by its field count: seven fields make a
-    log record, three a profile; anything else is dropped.
+def _in_table_order(rows: DataFrame) -> DataFrame:
+    """Put every line's fields ``f`` into the order of its table's columns.
+
+    A line that names all columns of the log or of the profiles is a header
+    and rules its whole file; files without one have the table's own order.
+    """
+    tables = [schemas.LOG_COLUMNS, schemas.USER_INFO.fieldNames()]
+    named = F.transform("f", F.trim)
+    is_header = reduce(or_, [F.array_sort(named) == F.array(*map(F.lit, sorted(names))) for names in tables])
+    # One row for each file with a header. The driver lists all files anyway, so this fits into memory.
+    headers = rows.where(is_header).groupBy("path").agg(F.min(named).alias("header"))
+    own = F.coalesce("header", *[F.when(F.size("f") == len(names), F.array(*map(F.lit, names))) for names in tables])
+    lines = (rows.where(~is_header).join(F.broadcast(headers), "path", "left").withColumn("header", own)
+             .where(F.size("f") == F.size("header")))
+    order = F.when(F.size("f") == len(tables[0]), F.array(*map(F.lit, tables[0]))).otherwise(F.array(*map(F.lit, tables[1])))
+    return lines.select("text", F.transform(order, lambda name: F.get("f", (F.array_position("header", name) - 1).cast("int"))).alias("f"))
+
+
+def read_mixed(spark: SparkSession, path: str, drop_incomplete: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Read a folder of text files that hold log and profile lines, whatever the files' names.
+
+    Where a file has a header, its names tell the table and the order of the
+    columns. Elsewhere a line of seven fields is a log row and one of three a
+    profile. Other lines are dropped.
 
     With ``drop_incomplete``, trailing empty fields are removed before
     counting, as a reader that drops them would do, so a profile such as
     ``123,3,`` no longer has three fields and is dropped.
     Returns (log, info) with the declared schemas.
     """
-    lines = spark.read.text(path).select(F.lit("").alias("file_name"),
-                                         F.lit(0).cast("bigint").alias("line_no"),
-                                         F.col("value").alias("line"))
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
     if drop_incomplete:
         lines = lines.withColumn("line", F.regexp_replace(clean_line("line"), ",+$", ""))
-    rows = _fields(lines)
+    rows = _in_table_order(_fields(lines))
     log = rows.where(log_record_check()).select(
         C.parse_long(_f(0)).alias("user_id"),
         _opt_long(1).alias("item_id"), _opt_long(2).alias("cat_id"),

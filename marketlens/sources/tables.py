@@ -52,55 +52,27 @@ def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_lines")
 
 
-def _csv_text_schema(schema: T.StructType) -> T.StructType:
-    # Codes are read as double first: an integer CSV column silently turns a
-    # value such as "3.0" into null, while a double column reads it exactly.
-    fields = []
-    for f in schema.fields:
-        t = T.DoubleType() if isinstance(f.dataType, T.IntegerType) else f.dataType
-        fields.append(T.StructField(f.name, t))
-    return T.StructType(fields)
-
-
-def read_csv_table(spark: SparkSession, path: str, name: str,
-                   header: bool = True) -> DataFrame:
-    """Read a comma-separated table file or folder with a declared schema.
-
-    Empty fields become null. Codes are read as double and cast to int.
-    A surplus last column (such as an empty probability column on unlabelled
-    pairs) is ignored by the permissive parser.
-    """
-    schema = schemas.TABLES[name]
-    df = (spark.read
-          .option("header", header)
-          .option("mode", "PERMISSIVE")
-          .option("enforceSchema", True)
-          .schema(_csv_text_schema(schema))
-          .csv(path))
-    return conform(df, schema)
-
-
 def read_headered(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with column names from the header and every column as text."""
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The four tables of a folder with one ``{name}.csv`` file or folder for each."""
-    return {name: read_csv_table(spark, f"{folder.rstrip('/')}/{name}.csv", name)
-            for name in ("train_pairs", "test_pairs", "user_info", "user_log")}
-
-
-def read_pairs(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
-    """Read labelled or unlabelled pair CSV files."""
-    return read_csv_table(spark, path, "train_pairs" if labelled else "test_pairs")
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a table's comma-separated file or folder, whatever the order of its columns.
 
+    The header's names choose the columns; others, such as an empty
+    probability on unlabelled pairs, are ignored. Empty fields and values of
+    another type become null. Codes may be written as ``3`` or ``3.0``.
+    """
+    def typed(field: T.StructField):
+        text = F.col(field.name)
+        code = isinstance(field.dataType, T.IntegerType)
+        return (text.try_cast("double").cast("int") if code else text.try_cast(field.dataType)).alias(field.name)
 
-def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the seven-column activity log CSV (with header)."""
-    return read_csv_table(spark, path, "user_log")
+    return read_headered(spark, path).select(*map(typed, schemas.TABLES[name].fields))
 
 
-def read_info_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the profile CSV (with header); an empty field is null."""
-    return read_csv_table(spark, path, "user_info")
+def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four tables of a folder with one ``{name}.csv`` file or folder for each."""
+    return {name: read_csv_table(spark, f"{folder.rstrip('/')}/{name}.csv", name)
+            for name in ("train_pairs", "test_pairs", "user_info", "user_log")}

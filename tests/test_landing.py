@@ -101,6 +101,20 @@ def test_mixed_folder_routes_by_field_count(spark, scratch):
     assert [r.user_id for r in strict.collect()] == [1]
 
 
+def test_mixed_folder_follows_headers_in_any_order(spark, scratch):
+    import os
+    # Invented files: columns reversed under a header, another one repeated within its file, and none.
+    files = {"a": ",".join(schemas.LOG_COLUMNS[::-1]) + "\r\n2,0101,7,50,,10,1\r\n0,,,,,,2\r\n1,2\n",
+             "b": "gender,user_id,age_range\n1,3,\n,4,8\ngender,user_id,age_range\n2,5,2\n1,1,1,1,1,1111,1\n",
+             "c": "6,10,,50,,0102,1\n7,,1\n"}
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w", newline="") as fh:
+            fh.write(text)
+    log, info = landing.read_mixed(spark, scratch)
+    assert sorted(map(tuple, log.collect())) == [(1, 10, None, 50, 7, "0101", 2), (2, None, None, None, None, None, 0), (6, 10, None, 50, None, "0102", 1)]
+    assert {tuple(r) for r in info.collect()} == {(3, None, 1), (4, 8, None), (5, 2, 2), (7, None, 1)}
+
+
 # Invented files whose first line is a record, with copies of it, or blank.
 HEADERLESS = [
     ("user_info_001.csv", 1, "007,2,0"),

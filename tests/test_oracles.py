@@ -4,7 +4,7 @@ import pytest
 
 from marketlens import jobs
 from marketlens.models import prepare
-from marketlens.plans import activity, demographics, features, loyalty, quality, rankings
+from marketlens.plans import activity, demographics, features, history, loyalty, quality, rankings
 from marketlens.plans import landing as landing_plans
 from marketlens.sources import landing
 from tests.helpers import duck, same_rows
@@ -61,6 +61,8 @@ CASES = [
     ("repurchase_cohorts", loyalty.REPURCHASE_COHORTS_SQL, False),
     ("saved_item_conversion", loyalty.SAVED_ITEM_CONVERSION_SQL, False),
     ("related_merchants", loyalty.RELATED_MERCHANTS_SQL, False),
+    ("features_before_first_purchase", history.FEATURES_BEFORE_FIRST_PURCHASE_SQL, False),
+    ("time_to_return", history.TIME_TO_RETURN_SQL, False),
     ("holdout_assignment", prepare.HOLDOUT_ASSIGNMENT_SQL, False),
     ("cv_fold_assignment", prepare.CV_FOLD_ASSIGNMENT_SQL, False),
 ]
