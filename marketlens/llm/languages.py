@@ -23,8 +23,8 @@ from marketlens.llm.workers import text_slices
 UNKNOWN = "und"
 FEATURES = 1 << 15
 ORDERS = (2, 3)
-# Texts per language that the classifier is fitted on, and languages it can have.
-TEXTS_PER_LANGUAGE, MAX_LANGUAGES = 800, 200
+# Texts per language that the classifier is fitted on.
+TEXTS_PER_LANGUAGE = 800
 EPOCHS, RATE, SMOOTH, LASSO, RIDGE = 4, 0.5, 1.0, 0.02, 0.01
 CALIBRATION_SHARE = 5  # every fifth of those texts is left for the temperature
 BLOCK_CHARS = 1 << 18
@@ -134,12 +134,13 @@ def fit(labelled: DataFrame) -> LanguageModel:
     """Learn languages from ``text`` and ``lang``; rows where either is null teach nothing.
 
     Feature frequencies come from all rows. The classifier is fitted on at
-    most TEXTS_PER_LANGUAGE whole texts of each of the MAX_LANGUAGES most
-    frequent languages, picked by a hash of the text, in one task of bounded
-    size. An empty table gives a model that knows no language.
+    most TEXTS_PER_LANGUAGE whole texts of each language, picked by a hash of
+    the text, in one task whose size grows with the number of languages alone.
+    Repeated texts count once in the fit. An empty table gives a model that
+    knows no language.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    languages = sorted(r[0] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
+    languages = sorted(r[0] for r in labelled.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], np.zeros((FEATURES + 1, 0)), np.zeros(FEATURES), 1.0)
     rows = (labelled.select("text").mapInArrow(_frequencies, "feature bigint, texts bigint")
@@ -148,43 +149,44 @@ def fit(labelled: DataFrame) -> LanguageModel:
     seen[rows["feature"]] = rows["texts"]
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
     pick = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
-    chosen = labelled.where(F.col("lang").isin(languages))
-    picks = (chosen.select("lang", F.xxhash64("text").alias("pick")).distinct().withColumn("n", pick)
+    picks = (labelled.select("lang", F.xxhash64("text").alias("pick")).distinct().withColumn("n", pick)
              .where(F.col("n") <= TEXTS_PER_LANGUAGE).select("lang", "pick"))
-    sample = (chosen.withColumn("pick", F.xxhash64("text")).join(F.broadcast(picks), ["lang", "pick"], "left_semi")
+    sample = (labelled.withColumn("pick", F.xxhash64("text")).join(F.broadcast(picks), ["lang", "pick"], "left_semi")
               .dropDuplicates(["lang", "pick"]).select("pick", "text", "lang"))
     model = sample.mapInArrow(_counted, "pick bigint, lang string, features array<int>, counts array<bigint>").coalesce(1).mapInArrow(
         _fitted(languages, idf), "weights binary, temperature double").first()
     return LanguageModel(languages, np.frombuffer(model["weights"], "<f4").reshape(FEATURES + 1, -1), idf, model["temperature"])
 
 
-def _predicted(shared):
+def _predicted(shared, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        known, weights, idf, temperature = shared.value
         for batch in text_slices(batches):
             languages, scores = [], []
             for text in batch.column(batch.schema.get_field_index("text")):
                 text = text.as_py()
-                if not model.languages or not text or not any(map(str.isalpha, text)):
+                if not known or not text or not any(map(str.isalpha, text)):
                     languages.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                at, x = _vector(term_counts(text), model.idf)
-                p = _softmax(x @ model.weights[at] / model.temperature)
-                languages.append(model.languages[int(p.argmax())])
+                at, x = _vector(term_counts(text), idf)
+                p = _softmax(x @ weights[at] / temperature)
+                languages.append(known[int(p.argmax())])
                 scores.append(float(p.max()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                                             [*batch.schema.names, "lang_pred", "score"])
+                                             names)
     return run
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Adds ``lang_pred`` and its probability ``score``, from ``text`` alone.
+def predict(docs: DataFrame, model: LanguageModel, lang: str = "lang_pred", score: str = "score") -> DataFrame:
+    """Adds the predicted language and its probability, from ``text`` alone, as columns ``lang`` and ``score``.
 
     A null text, one without letters, and every text under a model without
-    languages is ``und`` with score 0. Other columns stay; earlier columns of
-    the two names are replaced.
+    languages is ``und`` with score 0. Texts of any length are read whole.
+    Other columns stay; earlier columns of the two names are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
-    schema = T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return docs.mapInArrow(_predicted(docs.sparkSession.sparkContext.broadcast(model)), schema)
+    docs = docs.drop(lang, score)
+    schema = T.StructType([*docs.schema, T.StructField(lang, T.StringType()), T.StructField(score, T.DoubleType())])
+    # Plain values, which workers can read without this package.
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.idf, model.temperature))
+    return docs.mapInArrow(_predicted(shared, schema.names), schema)

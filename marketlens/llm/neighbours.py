@@ -1,11 +1,11 @@
 """Nearest neighbours by inner product, from balanced posting lists.
 
 Vectors are dealt to lists around centroids; vectors near a boundary go to
-several lists. A stored vector's lists are found by walking a graph that links
-each centroid with its neighbours. A query is compared with all centroids, and
-lists much farther away than the nearest one are skipped. How much farther
-depends on the table: it is measured on some of the queries, whose true
-neighbours are looked up among all vectors. The chosen lists are searched exactly.
+several lists. The nearest lists are found by walking a graph that links each
+centroid with its neighbours, and lists much farther away than the nearest one
+are skipped. How much farther, and how widely the graph is searched, depends on the
+table: both are measured on some of the queries, whose true neighbours are
+looked up among all vectors. The chosen lists are searched exactly.
 
 One more coordinate gives all vectors the length of the longest, which turns
 the largest inner product into the smallest distance.
@@ -14,7 +14,6 @@ the largest inner product into the smallest distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,9 @@ NEIGHBOURS = 20
 FIT_VECTORS = 20_000  # sample on which centroids are fitted, whatever the number of vectors
 LIST_SIZE, MAX_LISTS = 4000, 1 << 14
 PART_SIZE = 8192  # longer lists are searched in parts, by several tasks
-LINKS, WIDTH, HOPS = 16, 128, 12
+# Neighbours that a centroid is linked with, centroids that a stored vector's walk keeps in view, and where walks start.
+LINKS, WIDTH, STARTS = 16, 32, 64
+ROWS_AT_ONCE, PAIRS_AT_ONCE = 64, 1 << 15
 BALANCE = 0.1  # how much farther away a list looks for its size, as a share of the mean distance
 COPY_RATIO, COPIES = 1.02, 2  # a vector also joins lists at most so much farther than its nearest
 SEARCH_RATIO = 1.12  # a query also searches lists at most so much farther than its nearest, or more where recall needs it
@@ -35,61 +36,82 @@ RECALL, MEASURED = 0.95, 256  # share of true neighbours to reach, and the numbe
 QUERY_BLOCK = 1 << 14  # a list's queries beyond so many are searched for by further tasks
 
 
-@dataclass(frozen=True)
-class CentroidGraph:
-    centroids: np.ndarray
-    links: np.ndarray  # each centroid's nearest others
-    starts: np.ndarray
-    length: float  # of the longest vector
-
-    def nearest(self, points: np.ndarray, stretch: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's nearest centroids found, in order, with distances.
-
-        ``stretch`` is set for stored vectors, which get the further coordinate
-        that makes up their length; queries get zero and all centroids, since
-        they may have to search most lists.
-        """
-        if not stretch:
-            far = (self.centroids ** 2).sum(axis=1) - 2 * points @ self.centroids[:, :-1].T + (points ** 2).sum(axis=1)[:, None]
-            ids = np.argsort(far, axis=1)
-            return ids, np.sqrt(np.maximum(np.take_along_axis(far, ids, axis=1), 0))
-        points = np.column_stack([points, np.sqrt(np.maximum(self.length ** 2 - (points ** 2).sum(axis=1), 0))])
-        ids = np.tile(self.starts, (len(points), 1))
-        squares, lengths = (self.centroids ** 2).sum(axis=1), (points ** 2).sum(axis=1)
-        width = min(WIDTH, len(self.centroids))
-        for _ in range(HOPS):
-            before = ids
-            ids = np.sort(np.concatenate([ids, self.links[ids].reshape(len(ids), -1)], axis=1), axis=1)
-            far = squares[ids] - 2 * np.einsum("ijk,ik->ij", self.centroids[ids], points) + lengths[:, None]
-            far[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
-            best = np.argsort(far, axis=1)[:, :width]
-            ids, far = np.take_along_axis(ids, best, axis=1), np.take_along_axis(far, best, axis=1)
-            if ids.shape == before.shape and (ids == before).all():
-                break
-        return ids, np.sqrt(np.maximum(far, 0))
-
-
-def build_graph(sample: np.ndarray, lists: int, length: float) -> CentroidGraph:
-    """Balanced centroids of a sample: large clusters look farther away the larger they are."""
-    points = np.column_stack([sample, np.sqrt(np.maximum(length ** 2 - (sample ** 2).sum(axis=1), 0))])
+def _lengthened(points: np.ndarray, length: float) -> np.ndarray:
+    """Points with the further coordinate that gives them all this length."""
+    return np.column_stack([points, np.sqrt(np.maximum(length ** 2 - (points ** 2).sum(axis=1), 0))])
+
+
+def nearest_lists(graph: dict, points: np.ndarray, width: int, stored: bool) -> tuple[np.ndarray, np.ndarray]:
+    """All lists in the order of their distance from each point, and the distances.
+
+    The walk goes on from the ``width`` nearest centroids seen so far, until
+    their neighbours are all known. Centroids that it never meets have an infinite
+    distance. ``stored`` is set for stored vectors, which get the coordinate that
+    makes up their length; queries get zero.
+    """
+    centroids, links = graph["centroids"], graph["links"]
+    points = _lengthened(points, graph["length"]) if stored else np.column_stack([points, np.zeros(len(points))])
+    far = np.full((len(points), len(centroids)), np.inf)
+    new, left = np.zeros(far.shape, dtype=bool), np.ones(far.shape, dtype=bool)
+    new[:, graph["starts"]] = True
+    while new.any():
+        rows, at = np.nonzero(new)
+        for i in range(0, len(rows), PAIRS_AT_ONCE):
+            row, to = rows[i:i + PAIRS_AT_ONCE], at[i:i + PAIRS_AT_ONCE]
+            far[row, to] = ((centroids[to] - points[row]) ** 2).sum(axis=1)
+        front = np.zeros_like(new)
+        if width < len(centroids):
+            front[np.arange(len(points))[:, None], np.argpartition(far, width - 1, axis=1)[:, :width]] = True
+        else:
+            front[:] = True
+        front &= left & np.isfinite(far)
+        left &= ~front
+        rows, at = np.nonzero(front)
+        new = np.zeros_like(front)
+        new[np.repeat(rows, links.shape[1]), links[at].ravel()] = True
+        new &= np.isinf(far)
+    order = np.argsort(far, axis=1, kind="stable")
+    return order, np.sqrt(np.take_along_axis(far, order, axis=1))
+
+
+def _assigned(points: np.ndarray, centroids: np.ndarray, extra: np.ndarray | float) -> tuple[np.ndarray, float]:
+    """Each point's centroid of least squared distance plus ``extra``, and the mean squared distance to the nearest."""
+    found, total = np.empty(len(points), dtype=np.int64), 0.0
+    squares, rows = (centroids ** 2).sum(axis=1), max(1, (1 << 22) // len(centroids))
+    for i in range(0, len(points), rows):
+        some = points[i:i + rows]
+        far = squares - 2 * some @ centroids.T + (some ** 2).sum(axis=1)[:, None]
+        total += far.min(axis=1).sum()
+        found[i:i + rows] = np.argmin(far + extra, axis=1)
+    return found, total / len(points)
+
+
+def build_graph(sample: np.ndarray, lists: int, length: float) -> dict:
+    """Balanced centroids of a sample, linked with their neighbours: large clusters look farther away the larger they are.
+
+    The result holds plain arrays, which workers can read without this package.
+    """
+    points = _lengthened(sample, length)
     random = np.random.default_rng(3)
     lists = max(1, min(lists, len(points)))
     centroids = points[random.choice(len(points), lists, replace=False)]
-    load = np.ones(lists)
+    load, spread = np.ones(lists), 0.0
     for _ in range(12):
-        far = (centroids ** 2).sum(axis=1) - 2 * points @ centroids.T + (points ** 2).sum(axis=1)[:, None]
-        nearest = np.argmin(far + BALANCE * max(far.min(axis=1).mean(), 1e-12) * load, axis=1)
+        nearest, spread = _assigned(points, centroids, BALANCE * max(spread, 1e-12) * load)
         counts = np.bincount(nearest, minlength=lists)
         load = 0.5 * load + 0.5 * counts * lists / len(points)
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, points)
         centroids = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], points[random.integers(len(points), size=lists)])
-    far = (centroids ** 2).sum(axis=1) - 2 * centroids @ centroids.T
-    np.fill_diagonal(far, np.inf)
-    near = min(LINKS, max(1, lists - 1))
-    links = np.argsort(far, axis=1)[:, :near] if lists > 1 else np.zeros((1, 1), dtype=np.int64)
-    links = np.column_stack([links, (np.arange(lists) + 1) % lists])  # a ring keeps the graph connected
-    return CentroidGraph(centroids, links, np.unique(np.linspace(0, lists - 1, WIDTH // 2).astype(np.int64)), length)
+    near = min(LINKS, lists - 1)
+    links, squares, rows = np.zeros((lists, near + 1), dtype=np.int64), (centroids ** 2).sum(axis=1), max(1, (1 << 22) // lists)
+    for i in range(0, lists, rows):
+        far = squares - 2 * centroids[i:i + rows] @ centroids.T
+        far[np.arange(len(far)), np.arange(i, i + len(far))] = np.inf
+        links[i:i + rows, :near] = np.argsort(far, axis=1)[:, :near]
+    links[:, near] = (np.arange(lists) + 1) % lists  # a ring keeps the graph connected
+    starts = np.unique(np.linspace(0, lists - 1, STARTS).astype(np.int64))
+    return {"centroids": centroids, "links": links, "starts": starts, "length": length}
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -97,14 +119,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1).astype(np.float64)
 
 
-def _dealt(shared, ratio: float, most: int | None, stretch: bool):
-    """Repeats every row for each of its lists."""
+def _dealt(shared, ratio: float, width: int, most: int | None):
+    """Repeats every row for each of its lists: stored vectors for at most ``most``, queries (None) for all near enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                ids, far = shared.value.nearest(_matrix(part.column("embedding")), stretch)
-                chosen = far <= ratio * far[:, :1] + 1e-12
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                ids, far = nearest_lists(shared.value, _matrix(part.column("embedding")), width, most is not None)
+                chosen = (far <= ratio * far[:, :1] + 1e-12) & np.isfinite(far)
                 if most:
                     chosen[:, most:] = False
                 rows, places = np.nonzero(chosen)
@@ -136,17 +158,21 @@ def _closest(shared, most: int):
     return run
 
 
-def _search_ratio(postings: DataFrame, queries: DataFrame, graph: CentroidGraph, k: int) -> float:
-    """How much farther than the nearest list queries must look to find the share RECALL of their true neighbours."""
+def _search_reach(postings: DataFrame, queries: DataFrame, graph: dict, k: int) -> tuple[float, int]:
+    """How much farther than the nearest list queries must look to find the share RECALL of their true neighbours.
+
+    With it comes the number of centroids that walks must keep in view to meet the lists within that distance.
+    """
+    lists = len(graph["centroids"])
     some = queries.orderBy("vector").limit(MEASURED).select("embedding").toArrow().column(0).combine_chunks()
-    if not len(some) or len(graph.centroids) == 1:
-        return SEARCH_RATIO
+    if not len(some) or lists == 1:
+        return SEARCH_RATIO, lists
     asked, most = _matrix(some), (k + 1) * COPIES
     best = Window.partitionBy("place").orderBy(F.desc("score"), "first", "list")
     found = (postings.mapInArrow(_closest(postings.sparkSession.sparkContext.broadcast(asked), most),
                                  "place bigint, score double, list bigint, first bigint, copies bigint")
              .withColumn("n", F.row_number().over(best)).where(F.col("n") <= most).orderBy("place", "n").collect())
-    ids, far = graph.nearest(asked, False)
+    ids, far = nearest_lists(graph, asked, lists, False)
     ratios = np.empty_like(far)
     np.put_along_axis(ratios, ids, far / np.maximum(far[:, :1], 1e-12), axis=1)
     needed: dict[tuple[int, int], tuple[float, int]] = {}  # by query and vector: ratio of its nearest list, number of equal vectors
@@ -157,7 +183,27 @@ def _search_ratio(postings: DataFrame, queries: DataFrame, graph: CentroidGraph,
     for (place, _), (ratio, copies) in needed.items():  # best first
         wanted += [ratio] * min(copies, left[place])
         left[place] -= min(copies, left[place])
-    return max(SEARCH_RATIO, float(np.quantile(wanted, RECALL, method="higher")) + 1e-9)
+    ratio = max(SEARCH_RATIO, float(np.quantile(wanted, RECALL, method="higher")) + 1e-9)
+    return ratio, min(lists, WIDTH + int(1.25 * (ratios <= ratio).sum(axis=1).max()))
+
+
+def best_of_part(stored: np.ndarray, copies: list[list[int]], asked: np.ndarray, k: int) -> list[list[tuple[float, int]]]:
+    """For each query the ``k`` best (score, vec_id) of stored vectors with ids ``copies``; ties go to smaller ids.
+
+    Fast products choose the candidates. Their rounding depends on where a
+    vector stands, so the candidates' scores are then summed up number by number.
+    """
+    found, firsts = [], np.array([ids[0] for ids in copies])
+    error = 1e-13 * stored.shape[1] * np.sqrt((stored ** 2).sum(axis=1).max())
+    for first in range(0, len(asked), 256):
+        scores = asked[first:first + 256] @ stored.T
+        least = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] > k else np.full(len(scores), -np.inf)
+        for query, score, low in zip(asked[first:first + 256], scores, least):
+            at = np.flatnonzero(score >= low - error * np.sqrt((query ** 2).sum()))
+            exact = (stored[at] * query).sum(axis=1)
+            order = np.lexsort((firsts[at], -exact))[:k]
+            found.append(sorted(((float(exact[i]), vec_id) for i in order for vec_id in copies[at[i]]), key=lambda f: (-f[0], f[1]))[:k])
+    return found
 
 
 def _best(k: int):
@@ -166,16 +212,10 @@ def _best(k: int):
         keys, ids, scores = [], [], []
         if postings.num_rows and queries.num_rows:
             stored, asked = (_matrix(t.column("embedding").combine_chunks()) for t in (postings, queries))
-            copies = postings.column("ids").to_pylist()
-            names = queries.column("vector").to_pylist()
-            for first in range(0, len(asked), 1024):
-                score = asked[first:first + 1024] @ stored.T
-                top = np.argpartition(-score, k - 1, axis=1)[:, :k] if score.shape[1] > k else np.tile(np.arange(score.shape[1]), (len(score), 1))
-                for i, row in enumerate(top):
-                    found = sorted((-score[i, j], vec_id) for j in row for vec_id in copies[j])[:k]
-                    keys += [names[first + i]] * len(found)
-                    ids += [vec_id for _, vec_id in found]
-                    scores += [-s for s, _ in found]
+            for name, found in zip(queries.column("vector").to_pylist(), best_of_part(stored, postings.column("ids").to_pylist(), asked, k)):
+                keys += [name] * len(found)
+                scores += [s for s, _ in found]
+                ids += [i for _, i in found]
         return pa.table({"vector": pa.array(keys, pa.string()), "vec_id": pa.array(ids, pa.int64()), "score": pa.array(scores, pa.float64())})
     return run
 
@@ -221,12 +261,12 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS)
     shared = spark.sparkContext.broadcast(graph)
     kind = usable.schema["embedding"].dataType.simpleString()
     postings = distinct.select("ids", "embedding", F.xxhash64("vector").alias("salt")).mapInArrow(
-        _dealt(shared, COPY_RATIO, COPIES, True), f"list bigint, ids array<bigint>, embedding {kind}, salt bigint")
+        _dealt(shared, COPY_RATIO, WIDTH, COPIES), f"list bigint, ids array<bigint>, embedding {kind}, salt bigint")
     path = scratch_path(spark, "postings")
     postings.write.parquet(path)
     postings = spark.read.schema(postings.schema).parquet(path)
     searched = distinct.join(asked.select("vector").distinct(), "vector", "left_semi").select("vector", "embedding")
-    probes = searched.mapInArrow(_dealt(shared, _search_ratio(postings, searched, graph, k), None, False),
+    probes = searched.mapInArrow(_dealt(shared, *_search_reach(postings, searched, graph, k), None),
                                  f"list bigint, vector string, embedding {kind}")
     parts = (postings.groupBy("list").agg(F.ceil(F.count("*") / PART_SIZE).cast("int").alias("parts"))
              .join(probes.groupBy("list").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("blocks")), "list"))

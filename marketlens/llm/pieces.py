@@ -25,24 +25,51 @@ from pyspark.sql import functions as F
 from marketlens.llm.workers import per_worker, text_slices
 
 MARK = "▁"
-CACHED_WORDS = 400_000
+CACHED_WORDS, CACHED_PAIRS = 150_000, 250_000
+# Texts whose new words are encoded together; the more they are, the more prefixes they share.
 BATCH_BYTES = 16 << 20
 
 
-class PieceCoder:
-    """Encodes and decodes with the pieces of a SentencePiece model file."""
+def _processor(path: str):
+    from sentencepiece import SentencePieceProcessor
 
-    def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
+    return SentencePieceProcessor(model_file=path)
+
+
+class PieceDecoder:
+    """Turns piece ids of a SentencePiece model file into text."""
 
-        model = SentencePieceProcessor(model_file=path)
+    def __init__(self, path: str):
+        model = _processor(path)
         self.names = [model.id_to_piece(i) for i in range(len(model))]
-        plain = [i for i in range(len(model)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self.ids = {self.names[i]: i for i in plain}
-        self.scores = {self.names[i]: model.get_score(i) for i in plain}
-        self.bytes = {int(self.names[i][3:5], 16): i for i in range(len(model)) if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
+        self.byte_of = {i: int(self.names[i][3:5], 16) for i in range(len(model)) if model.is_byte(i)}
         self.special = {i for i in range(len(model)) if model.is_control(i)}
+
+    def decode(self, ids: bytes) -> str:
+        """The text of packed ids. Marks become spaces; bytes that are not UTF-8 become replacement characters."""
+        out, held = [], bytearray()
+        for i in np.frombuffer(ids, dtype="<u4").tolist():
+            if i in self.byte_of:
+                held.append(self.byte_of[i])
+                continue
+            if held:
+                out.append(held.decode("utf-8", "replace"))
+                held.clear()
+            if i not in self.special:
+                out.append(self.names[i])
+        return "".join([*out, held.decode("utf-8", "replace")]).replace(MARK, " ")[1:]
+
+
+class PieceEncoder:
+    """Encodes texts with the pieces of a SentencePiece byte-pair model file."""
+
+    def __init__(self, path: str):
+        model = _processor(path)
+        names = [model.id_to_piece(i) for i in range(len(model))]
+        plain = [i for i in range(len(model)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+        self.ids = {names[i]: i for i in plain}
+        self.scores = {names[i]: model.get_score(i) for i in plain}
+        self.bytes = {int(names[i][3:5], 16): i for i in range(len(model)) if model.is_byte(i)}
         self.longest: dict[str, int] = {}  # length of the longest piece by last character
         for piece in self.ids:
             self.longest[piece[-1]] = max(self.longest.get(piece[-1], 0), len(piece))
@@ -50,6 +77,7 @@ class PieceCoder:
         self.adjacent = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.word = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -65,7 +93,7 @@ class PieceCoder:
     def _apart(self, a: str, b: str) -> bool:
         known = self.pairs.get((a, b))
         if known is None:
-            if len(self.pairs) >= CACHED_WORDS:
+            if len(self.pairs) >= CACHED_PAIRS:
                 self.pairs.clear()
             known = self.pairs[a, b] = a[-1] + b[0] not in self.adjacent or self._merged(a + b) == [a, b]
         return known
@@ -100,29 +128,25 @@ class PieceCoder:
         cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.adjacent]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
+    def _words(self, text: str) -> list[str]:
+        """The words of a text, each without the mark that it begins with."""
+        if "  " in text or MARK in text or text[:1] == " " or text[-1:] == " ":
+            return [w[1:] for w in self.word.findall(MARK + text.replace(" ", MARK))]
+        return text.split(" ") if text else []
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids (little-endian unsigned 32-bit) of each text."""
-        marked = [self.word.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        new = {w: self._split(w) for w in {w for words in marked for w in words} if w not in self.words}
+        if len(self.words) > CACHED_WORDS:  # the words of the generation before stay within reach
+            self.words, self.older = {}, self.words
+        unseen = set()
+        for text in texts:  # texts are cut into words twice, as all their words at once take many times the texts' size
+            unseen.update(self._words(text))
+        unseen -= self.words.keys()
+        self.words.update({w: self.older[w] for w in unseen & self.older.keys()})
+        new = {w: self._split(MARK + w) for w in unseen - self.older.keys()}
         parts = {text: self._packed(pieces) for text, pieces in self._traverse(sorted({p for ps in new.values() for p in ps}))}
         self.words.update({w: b"".join([parts[p] for p in ps]) for w, ps in new.items()})
-        return [b"".join([self.words[w] for w in words]) for words in marked]
-
-    def decode(self, ids: bytes) -> str:
-        """The text of packed ids. Marks become spaces; bytes that are not UTF-8 become replacement characters."""
-        out, held = [], bytearray()
-        for i in np.frombuffer(ids, dtype="<u4").tolist():
-            if i in self.byte_of:
-                held.append(self.byte_of[i])
-                continue
-            if held:
-                out.append(held.decode("utf-8", "replace"))
-                held.clear()
-            if i not in self.special:
-                out.append(self.names[i])
-        return "".join([*out, held.decode("utf-8", "replace")]).replace(MARK, " ")[1:]
+        return [b"".join(map(self.words.__getitem__, self._words(text))) for text in texts]
 
 
 def _model(path: str | None) -> str:
@@ -134,12 +158,13 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     ``model`` is a SentencePiece byte-pair model that every machine has, by
     default ``piece_bpe_32k.model`` in TOKENIZER_DIR. Null and empty texts
-    have no ids. Other columns stay; an earlier column ``ids`` is replaced.
+    have no ids. Texts of any length are encoded whole, repeated rows each, and an
+    empty table gives no rows. Other columns stay; an earlier column ``ids`` is replaced.
     """
     path = _model(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = per_worker(f"pieces {path}", lambda: PieceCoder(path))
+        coder = per_worker(f"piece encoder {path}", lambda: PieceEncoder(path))
         for part in text_slices(batches, limit=BATCH_BYTES):
             at = part.schema.get_field_index("text")
             ids = pa.array(coder.encode([t or "" for t in part.column(at).to_pylist()]), pa.binary())
@@ -159,8 +184,8 @@ def decode(docs: DataFrame, model: str | None = None) -> DataFrame:
     path = _model(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = per_worker(f"pieces {path}", lambda: PieceCoder(path))
-        for part in text_slices(batches, "ids", BATCH_BYTES):
+        coder = per_worker(f"piece decoder {path}", lambda: PieceDecoder(path))
+        for part in text_slices(batches, "ids"):
             texts = [coder.decode(ids or b"") for ids in part.column(part.schema.get_field_index("ids")).to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
     docs = docs.drop("text")

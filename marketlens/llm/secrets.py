@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.spans import find
+from marketlens.llm.spans import find, free_names, let, replace_spans
 
 ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"  # matches the runs AKIA[A-Z0-9]+ of 18 characters or more
@@ -26,11 +26,13 @@ WINDOW = 20
 # Character class of a candidate and the entropy, in bits a character, above which a window is random.
 CLASSES = ((r"(?<![0-9A-F])[0-9A-F]{20,}(?![0-9A-F])", 3.0), (r"[A-Za-z0-9+/_=-]{20,}", 3.7))
 # Words, numbers, identifiers of known form and names joined by single marks are no secrets.
-ALLOWED = (r"[A-Za-z]+", r"[0-9]+", r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[A-Za-z]+([/_=+-]+([A-Za-z]{1,12}|[0-9]{1,12}))*")
+ALLOWED = (r"[A-Za-z]+", r"[0-9]+", r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[A-Za-z]+(?:[/_=+-]+(?:[A-Za-z]{1,12}|[0-9]{1,12}))*+")
+# Long candidates are examined in pieces that overlap by one window less a character.
+PIECE = 100
 
 
-def _random_part(value: Column, least: float) -> Column:
-    """First and last position of windows of ``value`` with an entropy of at least ``least``."""
+def _random_windows(value: Column, least: float) -> Column:
+    """Start of the first and end of the last window of a short string with an entropy of at least ``least``."""
     share = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)])
 
     def count(char: Column, before: Column) -> Column:
@@ -52,6 +54,22 @@ def _random_part(value: Column, least: float) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step)
 
 
+def _random_part(value: Column, least: float) -> Column:
+    """First and last position of windows of ``value`` with an entropy of at least ``least``."""
+    def ends(pieces: Column) -> Column:
+        def search(order: Column, side: str) -> Column:
+            """The first result of the pieces in this order; later ones are not examined."""
+            return F.aggregate(order, F.lit(None).cast("int"), lambda found, i: F.when(found.isNotNull(), found).otherwise(
+                PIECE * i + _random_windows(F.get(pieces, i), least)[side]))
+
+        order = F.sequence(F.lit(0), F.size(pieces) - 1)
+        return F.when(F.size(pieces) == 1, let(_random_windows(F.get(pieces, F.lit(0)), least), lambda r: F.struct(
+            r["first"].alias("first"), r["last"].alias("last")))).otherwise(
+                F.struct(search(order, "first").alias("first"), search(F.reverse(order), "last").alias("last")))
+
+    return let(F.regexp_extract_all(value, F.lit(f"(?=(.{{1,{PIECE + WINDOW - 1}}})).{{1,{PIECE}}}"), F.lit(1)), ends)
+
+
 def _random_strings(text: Column, pattern: str, least: float, known: str) -> Column:
     """The random parts of candidates, as spans."""
     candidates = find(text, pattern, "entropy", lambda v: ~v.rlike(known))
@@ -63,13 +81,7 @@ def _random_strings(text: Column, pattern: str, least: float, known: str) -> Col
 
 def _without(text: Column, spans: Column) -> Column:
     """The text with zero characters in the place of spans, ordered by start, and of the marks that touch them."""
-    def step(state: Column, s: Column) -> Column:
-        start, end = (F.greatest(state["at"], s[c].cast("int")) for c in ("start", "end"))
-        return F.struct(F.concat(state["done"], F.substring(text, state["at"] + 1, start - state["at"]), F.repeat(F.lit("\0"), end - start)).alias("done"),
-                        end.alias("at"))
-
-    rest = F.aggregate(spans, F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), step,
-                       lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
+    rest = replace_spans(text, spans, lambda length, apart: F.repeat(F.lit("\0"), length))
     return F.when(F.size(spans) > 0, F.regexp_replace(rest, r"(?<=\x00[/_=+-]{0,8})[/_=+-]|[/_=+-](?=[/_=+-]{0,8}\x00)", "\0")).otherwise(text)
 
 
@@ -80,29 +92,33 @@ def _ordered(spans: Column) -> Column:
         s["start"].alias("start"), F.array_position(rank, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
 
-def scan(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
-    """Adds the secrets found in ``text`` as ``pattern_spans`` and ``spans``.
+def scan(docs: DataFrame, allowed: Sequence[str] = ALLOWED, pattern_spans: str = "pattern_spans", spans: str = "spans") -> DataFrame:
+    """Adds the secrets found in ``text`` as columns ``pattern_spans`` and ``spans``.
 
     Both are arrays of (start, rank, end, kind), ordered by start and kind,
     with positions in code points and exclusive ends; ``pattern_spans`` has
     what the three patterns find, ``spans`` also strings that only their
     entropy gives away. Matches of different kinds may overlap; entropy spans
-    overlap no others, as only the text that those leave is searched for them. A null or empty text has none. All columns of ``docs``
-    are kept; columns of the two names are replaced.
+    overlap no others, as only the text that those leave is searched for them.
+
+    A null or empty text has none. Texts of any length are searched whole, in
+    time that grows with their length. Repeated rows are searched each, an
+    empty table gives no rows. All other columns of ``docs`` are kept; earlier
+    columns of the two names are replaced.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(find(text, ASSIGNED, "assign", lambda v: F.length(v) >= 12, group=2), find(text, ACCESS_KEY, "access"),
                     find(text, HEX_KEY, "hex"))
     known = "^(" + "|".join(f"(?:{p})" for p in allowed) + ")$"
-    # Until the end, ``spans`` holds the text that is left to search and what was found so far.
-    left, found = F.col("spans.text"), F.col("spans.found")
-    docs = docs.withColumn("pattern_spans", _ordered(base))
-    docs = docs.withColumn("spans", F.struct(_without(text, F.col("pattern_spans")).alias("text")))
     (capitals, least_capitals), (mixed, least_mixed) = CLASSES
-    docs = docs.withColumn("spans", F.struct(left.alias("text"), _random_strings(left, capitals, least_capitals, known).alias("found")))
-    docs = docs.withColumn("spans", F.struct(_without(left, found).alias("text"), found.alias("found")))
-    return docs.withColumn("spans", F.array_sort(F.concat(
-        "pattern_spans", _ordered(F.concat(found, _random_strings(left, mixed, least_mixed, known))))))
+
+    def random_strings(left: Column) -> Column:
+        return let(_random_strings(left, capitals, least_capitals, known), lambda found: let(
+            _without(left, found), lambda rest: F.concat(found, _random_strings(rest, mixed, least_mixed, known))))
+
+    docs = docs.withColumn(pattern_spans, _ordered(base))
+    return docs.withColumn(spans, F.array_sort(F.concat(
+        F.col(pattern_spans), _ordered(let(_without(text, F.col(pattern_spans)), random_strings)))))
 
 
 def as_text(spans: str) -> Column:
@@ -114,19 +130,12 @@ def mask(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """Replaces every secret in ``text`` by ``mark`` and sets ``n_chars`` to the new length.
 
     Overlapping secrets get one mark. Texts without secrets, and their
-    n_chars, stay as they are; the columns are those of ``docs``.
+    n_chars, stay as they are, and so do all other columns.
     """
-    text = F.col("text")
-
-    def step(state: Column, s: Column) -> Column:
-        cut = F.concat(state["done"], F.substring(text, state["at"] + 1, s["start"].cast("int") - state["at"]), F.lit(mark))
-        return F.struct(F.when(s["start"] >= state["at"], cut).otherwise(state["done"]).alias("done"),
-                        F.greatest(state["at"], s["end"].cast("int")).alias("at"))
-
-    clean = F.aggregate("spans", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), step,
-                        lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
-    masked = scan(docs).withColumn("masked", F.when(F.size("spans") > 0, clean))
-    out = masked.withColumn("text", F.coalesce("masked", "text"))
+    pattern_spans, spans, masked = free_names(docs, "pattern_spans", "spans", "masked")
+    clean = replace_spans(F.col("text"), F.col(spans), lambda length, apart: F.when(apart, mark).otherwise(""))
+    found = scan(docs, pattern_spans=pattern_spans, spans=spans).withColumn(masked, F.when(F.size(spans) > 0, clean))
+    new = {"text": F.coalesce(masked, "text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("masked").isNotNull(), F.length("masked").cast("bigint")).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.when(F.col(masked).isNotNull(), F.length(masked).cast("bigint")).otherwise(F.col("n_chars"))
+    return found.withColumns(new).select(*docs.columns)

@@ -20,7 +20,9 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 # which some patterns join to the letters after it.
 LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", "!-&(-/:-@\\[-`{-~"
 DIGITS = "0-9"
-CACHED_WORDS, CACHED_PARTS = 500_000, 200_000
+# Words kept at a time; longer ones, which hardly repeat, are not kept.
+CACHED_WORDS, CACHED_PARTS = 200_000, 100_000
+LONGEST_KEPT = 64
 
 
 class Recent(dict):
@@ -38,6 +40,8 @@ class Recent(dict):
         value = self.older.get(key)
         if value is None:
             value = self.make(key)
+        if len(key) > LONGEST_KEPT:
+            return value
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()

@@ -41,6 +41,13 @@ def test_neighbours_near_brute_force(spark):
     assert neighbours.nearest_neighbours(df.where("vec_id between 900 and 903"), F.lit(True)).count() == 0
 
 
+def test_equal_scores_go_to_smaller_ids(spark):
+    rows = [(1000, [1.0, 0.0])] + [(i, [2.0, float(i)]) for i in range(1, 41)]  # all different, all with score 2
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = sorted(neighbours.nearest_neighbours(df, F.col("vec_id") == 1000).collect())
+    assert [(r["rank"], r.vec_id, r.score) for r in got] == [(i, i, 2.0) for i in range(1, 21)]
+
+
 def test_recall_holds_with_many_lists(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LIST_SIZE", 30)
     monkeypatch.setattr(neighbours, "QUERY_BLOCK", 50)
@@ -57,9 +64,9 @@ def test_graph_finds_most_neighbours_among_many_lists():
     x = rng.normal(size=(4000, 16))
     length = float(np.linalg.norm(x, axis=1).max())
     graph = neighbours.build_graph(x, 60, length)
-    found, _ = graph.nearest(x[:200], True)
+    found, _ = neighbours.nearest_lists(graph, x[:200], neighbours.WIDTH, True)
     points = np.column_stack([x[:200], np.sqrt(np.maximum(length ** 2 - (x[:200] ** 2).sum(axis=1), 0))])
-    exact = ((points[:, None] - graph.centroids) ** 2).sum(axis=2).argmin(axis=1)
+    exact = ((points[:, None] - graph["centroids"]) ** 2).sum(axis=2).argmin(axis=1)
     assert (found[:, 0] == exact).mean() > 0.95
 
 
