@@ -8,9 +8,11 @@ secrets are masked, and what is left is tokenised and packed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.llm import languages as language_model
 from marketlens.llm import near_duplicates, packing, secrets
+from marketlens.llm.spans import free_names
 from marketlens.session import scratch_path
 
 # A language that the model holds for less likely than this is unknown.
@@ -20,10 +22,18 @@ MIN_SIMILARITY = 0.8
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language the model recognises, with that language where ``lang`` was null."""
-    judged = language_model.predict(docs, language_model.fit(docs))
-    return judged.where((judged.lang_pred != language_model.UNKNOWN) & (judged.score >= MIN_LANGUAGE_SCORE)).selectExpr(
-        *["coalesce(lang, lang_pred) as lang" if c == "lang" else f"`{c}`" for c in docs.columns])
+    """Documents whose language the model recognises, with that language where ``lang`` was null.
+
+    If no document tells its language, none can be learned; then all documents
+    with a letter stay.
+    """
+    model = language_model.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found, score = free_names(docs, "found", "score")
+    judged = language_model.predict(docs, model, found, score)
+    known = judged.where((F.col(found) != language_model.UNKNOWN) & (F.col(score) >= MIN_LANGUAGE_SCORE))
+    return known.withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +61,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` in ``sf_dir`` and return the packed pieces."""
+    """Apply all stages to ``documents`` in ``sf_dir`` and return the packed pieces.
+
+    All stages but the last keep the columns of ``documents``, whatever their
+    names. An empty table gives no pieces.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
