@@ -84,3 +84,16 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
     rows += [(100, rows[0][1], "en", "s", 0), (101, "1234", "en", "s", 4), (102, None, None, None, None)]
     spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(f"{scratch}/documents.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).select("doc_id").distinct().collect()} == set(range(60))
+
+
+def test_stages_keep_extra_columns(spark):
+    names = ["score", "found", "lang_pred", "spans", "pattern_spans", "masked", "kept", "component_id", "n_shingles"]
+    schema = "doc_id bigint, text string, lang string, n_chars bigint, " + ", ".join(f"{n} string" for n in names)
+    rows = [(i, f"the river number {i} ran with the house", "en" if i % 2 else None, 9, *names) for i in range(40)] + [(99, None, None, None, *names)]
+    docs = spark.createDataFrame(rows, schema)
+    for table, kept in ((docs, 40), (docs.withColumn("lang", F.lit(None).cast("string")), 40), (docs.where("false"), 0)):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            table = stage(spark, table, "")
+            assert table.columns == docs.columns
+        assert {tuple(r)[4:] for r in table.collect()} == ({tuple(names)} if kept else set()) and table.count() == kept
+        assert corpus_pipeline.packed(spark, table, "").select("doc_id").distinct().count() == kept
