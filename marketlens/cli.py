@@ -7,6 +7,7 @@
     python -m marketlens.cli evaluate --tables DIR --out DIR
     python -m marketlens.cli gd-scores --tables DIR --out DIR
     python -m marketlens.cli select-model --tables DIR --out DIR [--trees 500]
+    python -m marketlens.cli score-with-history --tables DIR --out DIR
     python -m marketlens.cli landing --tables DIR --out DIR
     python -m marketlens.cli load-check --tables DIR --out DIR
     python -m marketlens.cli ingest --landing DIR --out DIR --checkpoint DIR
@@ -31,7 +32,7 @@ import argparse
 from pyspark.sql import functions as F
 
 from marketlens import jobs, schemas
-from marketlens.models import forest, logistic, selection
+from marketlens.models import forest, logistic, merchant_history, selection
 from marketlens.plans import landing as landing_plans
 from marketlens.plans import features, quality, reports
 from marketlens.session import build_session
@@ -104,6 +105,13 @@ def run_select_model(spark, args) -> None:
     writers.write_predictions(predictions, f"{args.out}/predictions", mode=_mode(args))
 
 
+def run_score_with_history(spark, args) -> None:
+    found = _features(spark, args)
+    scored = merchant_history.score_with_merchant_history(found)
+    merchant_history.compare_with_features_alone(found, scored).coalesce(1).write.mode(_mode(args)).option("header", True).csv(f"{args.out}/comparison")
+    writers.write_predictions(scored.where("split = 'test'").select("user_id", "merchant_id", "prob"), f"{args.out}/predictions", mode=_mode(args))
+
+
 def run_load_check(spark, args) -> None:
     """Count matches by table and write the landed records that have none."""
     sides = jobs.landed_and_stored(spark, args.tables)
@@ -155,7 +163,7 @@ def run_stream(spark, args) -> None:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="marketlens")
     sub = parser.add_subparsers(dest="command", required=True)
-    models = ("score-logistic", "score-forest", "evaluate", "gd-scores", "select-model")
+    models = ("score-logistic", "score-forest", "evaluate", "gd-scores", "select-model", "score-with-history")
     for name in ("reports", "features", *models, "landing", "load-check"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="input folder")
@@ -184,7 +192,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"marketlens-{args.command}")
     {"reports": run_reports, "features": run_features, "score-logistic": run_score_logistic,
      "score-forest": run_score_forest, "evaluate": run_evaluate, "gd-scores": run_gd_scores,
-     "select-model": run_select_model, "load-check": run_load_check, "landing": run_landing, "ingest": run_ingest, "stream": run_stream}[args.command](spark, args)
+     "select-model": run_select_model, "score-with-history": run_score_with_history, "load-check": run_load_check, "landing": run_landing, "ingest": run_ingest, "stream": run_stream}[args.command](spark, args)
 
 
 if __name__ == "__main__":

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.models import calibration, evaluation, forest, logistic, prepare, recommend, selection
+from marketlens.models import calibration, evaluation, forest, logistic, merchant_history, prepare, recommend, selection
 from marketlens.plans import (activity, day_ranges, demographics, features, groups, history, landing, loyalty, patterns, quality,
                               rankings, reports)
 from marketlens.session import scratch_path
@@ -346,6 +346,10 @@ def calibrated_repeat_scores(spark: SparkSession, folder: str) -> DataFrame:
     return calibration.calibrated_repeat_scores(pair_features_of(spark, folder))
 
 
+def score_with_merchant_history(spark: SparkSession, folder: str) -> DataFrame:
+    return merchant_history.score_with_merchant_history(pair_features_of(spark, folder))
+
+
 def recommend_merchants(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.recommend_merchants(_log(spark, folder))
 

@@ -39,9 +39,9 @@ def fit_logistic(train: DataFrame, max_iter: int = 100) -> LogisticRegressionMod
         rows.unpersist()
 
 
-def probability_of_one(model, df: DataFrame, out: str = "prob") -> DataFrame:
+def probability_of_one(model, df: DataFrame, out: str = "prob", inputs: list[str] = schemas.FEATURES) -> DataFrame:
     """Score rows with the model's probability of label 1."""
-    scored = model.transform(prepare.assemble(df))
+    scored = model.transform(prepare.assemble(df, inputs=inputs))
     p = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
     return scored.withColumn(out, p).drop("features", "rawPrediction", "probability", "prediction")
 

@@ -68,9 +68,9 @@ def out_of_fold(train: DataFrame, score_fold: Callable[[int, DataFrame, DataFram
     return materialize(reduce(DataFrame.unionByName, parts))
 
 
-def assemble(filled: DataFrame, output: str = "features") -> DataFrame:
-    """Pack the ten filled feature columns into one vector column, unscaled."""
-    return VectorAssembler(inputCols=schemas.FEATURES, outputCol=output,
+def assemble(filled: DataFrame, output: str = "features", inputs: list[str] = schemas.FEATURES) -> DataFrame:
+    """Pack filled feature columns, by default the usual ten, into one vector column, unscaled."""
+    return VectorAssembler(inputCols=inputs, outputCol=output,
                            handleInvalid="error").transform(filled)
 
 

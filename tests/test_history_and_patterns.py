@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from marketlens import schemas
-from marketlens.models import calibration, recommend
+from marketlens.models import calibration, merchant_history, recommend
 from marketlens.plans import day_ranges, features, groups, history, patterns
 from marketlens.sources import tables, user_store
 from tests.helpers import data_dir
@@ -113,7 +113,9 @@ def test_planted_merchant_groups_are_found(spark):
     rows = [(u, 1, int(rng.integers(8)) + 10 * (u % 3), "1001", 2) for u in range(400) for _ in range(4)]
     rows += [(u, 1, int(rng.integers(30)), "1001", 2) for u in range(40)] + [(900, 1, 500, None, 2), (900, 1, 501, None, 2), (901, 1, 700, None, 2)]
     found = {r["seller_id"]: (r["group_id"], r["members"]) for r in groups.merchant_groups(log_of(spark, rows)).collect()}
-    assert all(found[s] == (s // 10 * 10, found[s // 10 * 10][1]) for s in range(30) if s % 10 < 8)
+    assert all(found[s] == found[s // 10 * 10] for s in range(30) if s % 10 < 8) and len({found[s][0] for s in (0, 10, 20)}) == 3
+    members = {g: [s for s in found if found[s][0] == g] for g, _ in found.values()}
+    assert all(found[s] == (min(members[g]), len(members[g])) for g in members for s in members[g])
     assert found[500] == found[501] == (500, 2) and 700 not in found
     assert groups.merchant_groups(log_of(spark, [])).collect() == []
 
@@ -191,3 +193,23 @@ def test_stored_log_keeps_rows_and_needs_no_shuffle(spark, scratch):
     assert counting < join < scan and not any("Exchange" in line for line in plan[counting:scan])
     expected = features.pair_features(*pairs, log)
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_merchant_history_leaves_out_a_pairs_own_fold(spark):
+    rng = np.random.default_rng(12)
+    rows = [("train", u, int(rng.integers(6)), None) for u in range(400)] + [("test", 1000 + m, m, None) for m in range(8)]
+    rows = [(s, u, m, int(rng.random() < m / 6) if s == "train" else None, *(int(x) for x in rng.integers(0, 9, 10))) for s, u, m, _ in rows]
+    schema = "split string, user_id bigint, merchant_id bigint, label int, " + ", ".join(f"{c} int" for c in schemas.FEATURES)
+
+    def scored(rows):
+        return {r["user_id"]: r for r in merchant_history.score_with_merchant_history(spark.createDataFrame(rows, schema)).collect()}
+
+    got = scored(rows)
+    labels = {u: (m, y) for _, u, m, y, *_ in rows if y is not None}
+    for user, r in got.items():
+        others = [y for u, (m, y) in labels.items() if m == r["merchant_id"] and got[u]["fold"] != r["fold"]]
+        assert (r["merchant_pairs"], r["merchant_repeats"]) == (len(others), sum(others)) and 0 <= r["prob"] <= 1
+    assert len(got) == len(rows) and got[1005]["prob"] > 0.6 > 0.3 > got[1000]["prob"]
+    changed = scored([(s, u, m, 1 - y if y is not None and got[u]["fold"] == 3 else y, *x) for s, u, m, y, *x in rows])
+    assert all(changed[u]["prob"] == pytest.approx(r["prob"], abs=1e-9) for u, r in got.items() if r["fold"] == 3)
+    assert changed[1000]["prob"] != got[1000]["prob"]
