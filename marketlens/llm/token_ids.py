@@ -21,7 +21,7 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", "!-&(-/:-@\\[-`{-~"
 DIGITS = "0-9"
 # Words kept at a time; longer ones, which hardly repeat, are not kept.
-CACHED_WORDS, CACHED_PARTS = 200_000, 100_000
+CACHED_WORDS, CACHED_PARTS = 400_000, 150_000
 LONGEST_KEPT = 64
 
 
