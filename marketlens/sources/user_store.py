@@ -32,11 +32,14 @@ def open_store(spark: SparkSession, path: str, table: str, buckets: int = BUCKET
     return spark.table(table)
 
 
+def bucket_count(spark: SparkSession, table: str) -> int:
+    return int(next(r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r["col_name"] == "Num Buckets"))
+
+
 def add_delivery(log: DataFrame, table: str, delivery: str) -> None:
     """Add rows of the log under the delivery's name, replacing an earlier try of the same one."""
     spark = log.sparkSession
-    buckets = int(next(r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r["col_name"] == "Num Buckets"))
-    rows = log.select(*schemas.LOG_COLUMNS, F.lit(delivery).alias("delivery")).repartition(buckets, "user_id")
+    rows = log.select(*schemas.LOG_COLUMNS, F.lit(delivery).alias("delivery")).repartition(bucket_count(spark, table), "user_id")
     with scoped_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         rows.write.insertInto(table, overwrite=True)
 
@@ -46,15 +49,17 @@ def read_log(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*schemas.LOG_COLUMNS)
 
 
-def pair_features(train: DataFrame, test: DataFrame, info: DataFrame, stored_log: DataFrame) -> DataFrame:
+def pair_features(train: DataFrame, test: DataFrame, info: DataFrame, table: str) -> DataFrame:
     """The features of every pair from a log stored by user, which stays where it lies.
 
     Wanted merchants come as one list for each user, so the join needs the user
-    alone; its buckets also serve the counting by user and merchant.
+    alone; its buckets also serve the counting by user and merchant. The lists
+    are dealt out like the log, or Spark might deal both anew.
     """
+    spark = train.sparkSession
     pairs = labelled_pairs(train, test)
-    wanted = pairs.groupBy("user_id").agg(F.collect_set("merchant_id").alias("wanted"))
-    rows = stored_log.join(wanted, "user_id").where(F.array_contains("wanted", F.col("seller_id")))
+    wanted = pairs.repartition(bucket_count(spark, table), "user_id").groupBy("user_id").agg(F.collect_set("merchant_id").alias("wanted"))
+    rows = read_log(spark, table).join(wanted, "user_id").where(F.array_contains("wanted", F.col("seller_id")))
     stats = aggregates.pair_activity(rows).withColumnRenamed("seller_id", "merchant_id")
     out = joins.attach_profile(joins.attach_activity(pairs, stats), joins.one_profile_per_user(info))
     return out.select("split", "user_id", "merchant_id", "label", *schemas.FEATURES)

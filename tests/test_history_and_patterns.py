@@ -178,12 +178,12 @@ def test_stored_log_keeps_rows_and_needs_no_shuffle(spark, scratch):
         assert stored.exceptAll(log).isEmpty() and log.exceptAll(stored).isEmpty()
     assert files == {f for f in os.listdir(os.path.join(path, "delivery=first"))}
 
-    stored = user_store.open_store(spark, path, f"{name}_again", buckets=4).select(*schemas.LOG_COLUMNS)  # as a later session would
+    user_store.open_store(spark, path, f"{name}_again", buckets=4)  # as a later session would
     pairs = [tables.read_train_pairs(spark, folder), tables.read_test_pairs(spark, folder), tables.read_user_info(spark, folder)]
     kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        got = user_store.pair_features(*pairs, stored)
+        got = user_store.pair_features(*pairs, f"{name}_again")
         plan = got._jdf.queryExecution().executedPlan().toString().splitlines()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
