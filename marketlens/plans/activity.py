@@ -8,7 +8,7 @@ level pre-aggregates inside each task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens import schemas
@@ -23,13 +23,20 @@ def user_merchant_activity(log: DataFrame) -> DataFrame:
 
 
 def user_activity_profile(log: DataFrame, day: str = schemas.SALE_DAY) -> DataFrame:
-    """Each user's whole history: reach, action mix and first and last day."""
+    """Each user's whole history: reach, action mix and first and last day.
+
+    Distinct values are counted as sets, which one user's history bounds, so no row is copied.
+    """
     a = F.col("action_type")
+
+    def distinct(c: str) -> Column:
+        return F.size(F.collect_set(c)).cast("bigint")
+
     return log.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("seller_id").alias("merchants"),
-        F.count_distinct("item_id").alias("items"),
-        F.count_distinct("time_stamp").alias("active_days"),
+        distinct("seller_id").alias("merchants"),
+        distinct("item_id").alias("items"),
+        distinct("time_stamp").alias("active_days"),
         F.count_if(a == schemas.CLICK).alias("click"),
         F.count_if(a == schemas.CART).alias("carts"),
         F.count_if(a == schemas.BUY).alias("buys"),
@@ -43,9 +50,8 @@ def user_activity_profile(log: DataFrame, day: str = schemas.SALE_DAY) -> DataFr
 def merchant_activity_profile(log: DataFrame, day: str = schemas.SALE_DAY) -> DataFrame:
     """Each merchant's audience, catalogue reach and buyers, overall and on the day.
 
-    Rows are combined per merchant and user first. The items that a user
-    looked at are then opened again to count the merchant's distinct ones; the
-    user's other figures count at the first of them only.
+    Rows are combined per merchant and user first, so that a hot merchant is
+    spread over its users. Its distinct items come from a second scan of two columns.
     """
     rows = log.where(F.col("seller_id").isNotNull())
     buy = F.col("action_type") == schemas.BUY
@@ -56,19 +62,18 @@ def merchant_activity_profile(log: DataFrame, day: str = schemas.SALE_DAY) -> Da
         F.size(F.collect_set(F.when(buy, F.col("time_stamp")))).alias("buy_days"),
         F.count_if(sale).alias("sale_rows"),
         F.max(buy & sale).alias("sale_bought"),
-        F.collect_set("item_id").alias("items"),
     )
-    opened = per_user.select("*", F.posexplode_outer("items").alias("at", "item_id"))
-    once = F.coalesce(F.col("at"), F.lit(0)) == 0
-    return opened.groupBy("seller_id").agg(
-        F.sum(F.when(once, F.col("rows"))).alias("rows"),
-        F.count_if(once).alias("users"),
-        F.count_distinct("item_id").alias("items"),
-        F.count_if(once & F.col("bought")).alias("buyers"),
-        F.count_if(once & (F.col("buy_days") >= 2)).alias("multi_day_buyers"),
-        F.sum(F.when(once, F.col("sale_rows"))).alias("sale_day_rows"),
-        F.count_if(once & F.col("sale_bought")).alias("sale_day_buyers"),
+    items = rows.select("seller_id", "item_id").distinct().groupBy("seller_id").agg(F.count("item_id").alias("items"))
+    merchants = per_user.groupBy("seller_id").agg(
+        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("users"),
+        F.count_if("bought").alias("buyers"),
+        F.count_if(F.col("buy_days") >= 2).alias("multi_day_buyers"),
+        F.sum("sale_rows").alias("sale_day_rows"),
+        F.count_if("sale_bought").alias("sale_day_buyers"),
     )
+    return merchants.join(items, "seller_id").select(
+        "seller_id", "rows", "users", "items", "buyers", "multi_day_buyers", "sale_day_rows", "sale_day_buyers")
 
 
 def merchant_action_funnel(log: DataFrame, day: str = schemas.SALE_DAY) -> DataFrame:

@@ -164,8 +164,11 @@ def start_pair_activity_upsert(log: DataFrame, table: str, checkpoint: str,
 def start_buyer_gender_share(log: DataFrame, info: DataFrame, out: str, checkpoint: str,
                              day: str = schemas.SALE_DAY,
                              available_now: bool = True, trigger_seconds: int | None = None):
-    """The set of buyers seen is deduplicated state; counts per gender follow it."""
-    known = filters.with_gender(info).select("user_id", "gender").distinct()
+    """The set of buyers seen is deduplicated state; counts per gender follow it.
+
+    Conflicting profiles of one user are an error.
+    """
+    known = filters.with_gender(joins.one_profile_per_user(info)).select("user_id", "gender")
     buyers = (filters.purchases(filters.on_day(log, day)).select("user_id")
               .join(known, "user_id", "inner")
               .dropDuplicates(["user_id", "gender"])

@@ -2,8 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from marketlens import schemas
 from marketlens.plans import activity, demographics, rankings
 from marketlens.sources import landing
 from marketlens.sources.tables import read_raw_lines, read_user_info, read_user_log
@@ -158,3 +160,20 @@ def test_other_streams_resume_from_their_checkpoints(spark, scratch):
             (streams.read_pair_table(spark, f"{scratch}/pairs"), activity.user_merchant_activity(log)),
             (streams.read_daily_action_counts(spark, f"{scratch}/daily"), activity.daily_action_counts(log))]:
         assert same_rows(got.collect(), expected.collect()) is None
+
+
+def test_conflicting_profiles_stop_the_gender_stream(spark, scratch):
+    log = spark.createDataFrame([(1, 5, 1, 7, None, schemas.SALE_DAY, schemas.BUY)], schemas.USER_LOG)
+    log.write.parquet(f"{scratch}/user_log.parquet")
+    for name, rows in (("same", [(1, 3, 0), (1, 3, 0)]), ("other", [(1, 3, 0), (1, 3, 1)])):
+        info = spark.createDataFrame(rows, schemas.USER_INFO)
+
+        def start():
+            return streams.start_buyer_gender_share(stream_io.table_stream(spark, scratch, "user_log"), info,
+                                                 f"{scratch}/{name}/out", f"{scratch}/{name}/checkpoint")
+        if name == "same":
+            stream_io.run_available(start)
+            assert sum(r["buyers"] for r in streams.read_buyer_gender_share(spark, f"{scratch}/{name}/out").collect()) == 1
+        else:
+            with pytest.raises(Exception, match="conflicting profile rows"):
+                stream_io.run_available(start)
