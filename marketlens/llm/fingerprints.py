@@ -20,7 +20,7 @@ from marketlens.llm.shingles import WordHasher, shingle_sets
 from marketlens.llm.workers import per_worker, text_slices
 
 WORDS_PER_SHINGLE = 5
-KEPT_BITS = 2  # hashes that begin with so many zero bits are kept: one in four
+KEPT_BITS = 1  # hashes that begin with so many zero bits are kept: one in two
 LONE = "~"  # marks a text with no such hash; its smallest hash follows
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.spans import rewrite
+from marketlens.llm.spans import let, rewrite
 
 ROUNDS = 8
 
@@ -81,6 +81,16 @@ def _phone(found: Column, key: str) -> Column:
     return F.concat(country, _written_like(_characters(F.regexp_replace(number, "[^0-9]", ""), key), number))
 
 
+def _social(found: Column, key: str) -> Column:
+    """Another valid number: areas 001 to 899 without 666, groups from 01 and serials from 0001."""
+    area, group, serial = (F.get(F.split(found, "-"), F.lit(i)).cast("int") for i in range(3))
+    numbers = F.array(area - F.when(area > 666, 2).otherwise(1), group - 1, serial - 1)
+
+    def written(n: Column) -> Column:
+        return F.format_string("%03d-%02d-%04d", n[0] + F.when(n[0] >= 665, 2).otherwise(1), n[1] + 1, n[2] + 1)
+    return let(permute(numbers, F.array(*map(F.lit, (898, 99, 9999))), key), written)
+
+
 def _address(found: Column, key: str) -> Column:
     return F.array_join(permute(F.split(found, r"\.").cast("array<int>"), F.array_repeat(F.lit(256), 4), key), ".")
 
@@ -152,10 +162,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     Covers email addresses, IPv4 addresses, card numbers, phone numbers, US
     social security numbers and dates from 1900 to 2099. Candidates that fail
     validation stay as they are, as do null texts and texts without personal
-    data. All columns of ``docs`` are kept.
+    data. Texts of any length are read whole and repeated rows each; an empty
+    table gives no rows. All columns of ``docs`` are kept.
     """
     rules = [(EMAIL, lambda m: _email(m, f"{key}:email")), (ADDRESS, lambda m: _address(m, f"{key}:address")),
-             (NUMBERS, lambda m: _cards(m, f"{key}:card")), (SOCIAL_SECURITY, lambda m: _characters(m, f"{key}:social")),
+             (NUMBERS, lambda m: _cards(m, f"{key}:card")), (SOCIAL_SECURITY, lambda m: _social(m, f"{key}:social")),
              (PHONE, lambda m: _phone(m, f"{key}:phone"))]
     rules += [(pattern, _date_rule(f"{key}:date", forms)) for pattern, forms in DATES]
     for pattern, new in rules:

@@ -221,6 +221,12 @@ def test_dates_with_the_day_first(spark):
     assert new[1:] == [f"{month}/{day}/{year}", f"{year}-{month}-{day}", f"{day}.{month}.{year}", "31/31/1999"]
 
 
+def test_social_security_numbers_stay_valid_and_distinct(spark):
+    old = sorted({f"{a:03d}-{g:02d}-{s:04d}" for a in (1, 665, 667, 899, 123) for g in (1, 50, 99) for s in range(1, 9999, 50)})
+    new = pseudonyms_of(spark, old)
+    assert len(set(new)) == len(old) and all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", n) for n in new)
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
     rows = spark.range(2000).select(F.array((F.col("id") / 50).cast("int"), (F.col("id") % 50).cast("int")).alias("v"))
