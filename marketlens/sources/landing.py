@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions import columns as C
+from marketlens.session import scratch_path
 
 LOG_PREFIX = "user_log_"
 PROFILE_PREFIX = "user_info_"
@@ -300,14 +301,19 @@ def _in_table_order(rows: DataFrame) -> DataFrame:
     """
     tables = [schemas.LOG_COLUMNS, schemas.USER_INFO.fieldNames()]
     named = F.transform("f", F.trim)
-    is_header = reduce(or_, [F.array_sort(named) == F.array(*map(F.lit, sorted(names))) for names in tables])
+    # Sorting the fields takes long, so only lines that name the user column are looked at closely.
+    is_header = F.col("line").contains("user_id") & reduce(
+        or_, [F.array_sort(named) == F.array(*map(F.lit, sorted(names))) for names in tables])
     # One row for each file with a header. The driver lists all files anyway, so this fits into memory.
     headers = rows.where(is_header).groupBy("path").agg(F.min(named).alias("header"))
-    own = F.coalesce("header", *[F.when(F.size("f") == len(names), F.array(*map(F.lit, names))) for names in tables])
-    lines = (rows.where(~is_header).join(F.broadcast(headers), "path", "left").withColumn("header", own)
-             .where(F.size("f") == F.size("header")))
-    order = F.when(F.size("f") == len(tables[0]), F.array(*map(F.lit, tables[0]))).otherwise(F.array(*map(F.lit, tables[1])))
-    return lines.select("text", F.transform(order, lambda name: F.get("f", (F.array_position("header", name) - 1).cast("int"))).alias("f"))
+    places = [F.array(*[(F.array_position("header", F.lit(name)) - 1).cast("int") for name in names]) for names in tables]
+    headers = headers.select("path", F.when(F.size("header") == len(tables[0]), places[0]).otherwise(places[1]).alias("places"))
+    sizes = [len(names) for names in tables]
+    lines = (rows.where(~is_header).join(F.broadcast(headers), "path", "left")
+             .where(F.when(F.col("places").isNull(), F.size("f").isin(sizes)).otherwise(F.size("f") == F.size("places"))))
+    moved = [F.array(*[F.get("f", F.get("places", F.lit(i))) for i in range(n)]) for n in sizes]
+    return lines.select("text", F.when(F.col("places").isNull(), F.col("f"))
+                        .when(F.size("f") == sizes[0], moved[0]).otherwise(moved[1]).alias("f"))
 
 
 def read_mixed(spark: SparkSession, path: str, drop_incomplete: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -320,19 +326,23 @@ def read_mixed(spark: SparkSession, path: str, drop_incomplete: bool = False) ->
     With ``drop_incomplete``, trailing empty fields are removed before
     counting, as a reader that drops them would do, so a profile such as
     ``123,3,`` no longer has three fields and is dropped.
-    Returns (log, info) with the declared schemas.
+    Returns (log, info) with the declared schemas. The lines are parsed once,
+    into a new folder under the shared checkpoint folder, because reports read
+    both tables several times.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
     if drop_incomplete:
         lines = lines.withColumn("line", F.regexp_replace(clean_line("line"), ",+$", ""))
     rows = _in_table_order(_fields(lines))
-    log = rows.where(log_record_check()).select(
+    codes = F.size("f") == len(schemas.USER_INFO)
+    path = scratch_path(spark, "mixed-lines")
+    rows.select(
+        log_record_check().alias("in_log"), profile_record_check().alias("in_info"),
         C.parse_long(_f(0)).alias("user_id"),
         _opt_long(1).alias("item_id"), _opt_long(2).alias("cat_id"),
         _opt_long(3).alias("seller_id"), _opt_long(4).alias("brand_id"),
         F.when(_f(5) == "", F.lit(None).cast("string")).otherwise(_f(5)).alias("time_stamp"),
-        _opt_int(6).alias("action_type"))
-    info = rows.where(profile_record_check()).select(
-        C.parse_long(_f(0)).alias("user_id"), _opt_int(1).alias("age_range"),
-        _opt_int(2).alias("gender"))
-    return log, info
+        _opt_int(6).alias("action_type"),
+        F.when(codes, _opt_int(1)).alias("age_range"), F.when(codes, _opt_int(2)).alias("gender")).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    return as_user_log(parsed.where("in_log")), as_user_info(parsed.where("in_info"))

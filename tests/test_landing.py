@@ -150,3 +150,12 @@ def test_load_check_matches_copies_one_to_one(spark):
     got = quality.load_check({"a": (landed, stored), "b": (empty, empty)}).collect()
     assert list(map(tuple, got)) == [("a", 4, 3, 2, 2, 1), ("b", 0, 0, 0, 0, 0)]
     assert sorted(map(tuple, quality.lost_records(landed, stored).collect())) == [(1, None, 1), (2, 0, 1)]
+
+
+def test_mixed_lines_are_parsed_once(spark, scratch):
+    with open(f"{scratch}/a", "w") as f:
+        f.write("1,2,3,4,5,1111,2\n1,3,0\nuser_id,x\n")
+    for table in landing.read_mixed(spark, scratch):
+        assert table.count() == 1
+        # Jobs that read a table again find parsed rows, not the text.
+        assert table.inputFiles() and all(name.endswith(".parquet") for name in table.inputFiles())
