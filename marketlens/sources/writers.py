@@ -62,8 +62,13 @@ def read_features(spark: SparkSession, path: str, labelled: bool = True,
 
 def write_feature_folder(features: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the pair features of both splits as text, in the folders ``train`` and ``test``."""
-    write_features(features.where("split = 'train'"), f"{path}/train", True, mode)
-    write_features(features.where("split = 'test'"), f"{path}/test", False, mode)
+    # Both folders come from one pass over the log.
+    kept = features.persist()
+    try:
+        write_features(kept.where("split = 'train'"), f"{path}/train", True, mode)
+        write_features(kept.where("split = 'test'"), f"{path}/test", False, mode)
+    finally:
+        kept.unpersist()
 
 
 def read_feature_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marketlens import jobs
+from marketlens import jobs, schemas
 from marketlens.plans import features, rankings, reports
 from marketlens.sources import tables, writers
 from tests.fixture_tables import tables as small_tables
@@ -120,3 +120,22 @@ def test_young_merchant_ranking_is_a_top_k(spark, sf001):
 def test_per_group_rankings_limit_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.daily_hottest_items(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_saving_features_computes_them_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    columns = ["split string", "user_id bigint", "merchant_id bigint", "label int", "age_range int", "gender int",
+               *[f"{c} bigint" for c in schemas.COUNT_FEATURES]]
+    rows = [(split, user, 7, 1 if split == "train" else None, 3, None, *[user] * len(schemas.COUNT_FEATURES))
+            for split, user in (("train", 1), ("train", 2), ("test", 3))]
+    features = spark.createDataFrame(rows, ", ".join(columns)).mapInArrow(counted, ", ".join(columns))
+    writers.write_feature_folder(features, f"{scratch}/features")
+    assert seen.value == len(rows)
+    saved = writers.read_feature_folder(spark, f"{scratch}/features").select(*features.columns)
+    assert sorted(map(tuple, saved.collect()), key=lambda r: r[1]) == rows
