@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
@@ -142,11 +142,19 @@ def _saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def short_signature(signature: str) -> Column:
+    """One byte of each coordinate: equal coordinates stay equal, others rarely become so."""
+    return F.transform(signature, lambda v: (v.bitwiseAND(F.lit(255).cast("bigint")) - 128).cast("tinyint"))
+
+
 def _confirmed(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, width: int, percent: int,
                min_matches: int) -> DataFrame:
-    """Pairs whose signatures agree often enough and whose full sets are similar enough."""
+    """Pairs whose signatures agree often enough and whose full sets are similar enough.
+
+    Pairs travel with short signatures, an eighth in size, which agree at least as often as full ones.
+    """
     for side in ("a", "b"):
-        pairs = pairs.join(signatures.select(F.col("doc_id").alias(side), F.col("signature").alias(f"signature_{side}")), side)
+        pairs = pairs.join(signatures.select(F.col("doc_id").alias(side), F.col("short").alias(f"signature_{side}")), side)
     agree = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     pairs = _saved(pairs.where(agree >= min_matches).select("a", "b"), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -206,7 +214,8 @@ def near_duplicates(docs: DataFrame, width: int = WORDS_PER_SHINGLE, similarity:
     classes = _saved(signed.where("set_key is not null").groupBy("set_key")
                      .agg(F.min("doc_id").alias("doc_id")), "classes")
     signatures = _saved(signed.join(classes.select("doc_id"), "doc_id", "left_semi")
-                        .where("set_key is not null").select("doc_id", "signature"), "representatives")
+                        .where("set_key is not null").select("doc_id", "signature", short_signature("signature").alias("short")),
+                        "representatives")
 
     postings = _postings(signatures, "signature", lambda n: n - min_matches + 1)
     lists = postings.groupBy("value").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -252,3 +252,12 @@ def test_empty_tables(spark, docs, scratch):
     assert pieces.decode(pieces.encode(none)).count() == 0
     token_store.write_tokens(none, f"{scratch}/tokens")
     assert token_store.read_tokens(spark, f"{scratch}/tokens").count() == 0
+
+
+def test_short_signatures_agree_wherever_full_ones_do(spark):
+    values = [0, 127, 128, 255, -1, -(2 ** 63), 2 ** 63 - 1]
+    pairs = spark.createDataFrame([(values, values[:-1] + [5])], "x array<bigint>, y array<bigint>")
+    short = pairs.select(near_duplicates.short_signature("x").alias("x"), near_duplicates.short_signature("y").alias("y"))
+    assert [t for _, t in short.dtypes] == ["array<tinyint>"] * 2
+    x, y = short.first()
+    assert x[:-1] == y[:-1] and x[-1] != y[-1]
