@@ -2,11 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.models import evaluation, forest, logistic, prepare
+from marketlens.models import evaluation, forest, logistic, prepare, sampled_trees
 
 
 def scored(spark):
@@ -150,3 +151,28 @@ def test_per_tree_sampling_ensemble_uses_each_trees_subset(spark):
     scored = forest.soft_vote(models, rows).collect()
     assert len(scored) == 300
     assert all(abs(r.prob_0 + r.prob_1 - 1) < 1e-9 and 0 <= r.prob_1 <= 1 for r in scored)
+
+
+def test_trees_of_an_ensemble_are_grown_in_one_pass(spark):
+    rows = _planted(spark, n=300).persist()
+    jobs = spark.sparkContext.statusTracker()
+    rows.count()
+    before = max(jobs.getJobIdsForGroup())
+    assert len(forest.fit_per_tree_ensemble(rows, trees=40, seed=4)) == 40
+    spark.range(1).count()
+    assert max(jobs.getJobIdsForGroup()) - before < 40
+
+
+@pytest.mark.parametrize("subset", [[0, 2, 4, 6, 8], list(range(10))])
+def test_a_sampled_tree_predicts_like_spark_ml(spark, subset):
+    # Invented pairs; one feature has more values than bins.
+    rows = prepare.with_double_label(_planted(spark, n=900)).withColumn(schemas.FEATURES[2], F.pmod(F.xxhash64("user_id"), F.lit(200)).cast("double"))
+    inputs = [schemas.FEATURES[i] for i in subset]
+    assembled = prepare.assemble(rows, inputs=inputs)
+    model = DecisionTreeClassifier(labelCol="label_d", maxDepth=30).fit(assembled)
+    found = model.transform(assembled).select("label_d", *schemas.FEATURES, vector_to_array("probability")[1].alias("p")).toPandas()
+    values = found[schemas.FEATURES].to_numpy()
+    tree = sampled_trees.grow_tree(values, found["label_d"].to_numpy(), subset, 30)
+    assert np.allclose(tree.probability_of_one(values), found["p"])
+    assert len(tree.feature) == model.numNodes
+    assert sampled_trees.grow_tree(values[:5], np.zeros(5), subset, 30).probability_of_one(values).max() == 0.0
