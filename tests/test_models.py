@@ -1,13 +1,14 @@
 """Model preparation, solvers, votes and evaluation on small known cases."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.models import evaluation, forest, logistic, prepare, sampled_trees
+from marketlens.models import binned_forest, evaluation, forest, logistic, prepare, sampled_trees
 
 
 def scored(spark):
@@ -124,6 +125,28 @@ def test_forest_scores_and_hard_vote_agree_with_each_tree(spark):
         assert r.prediction == int(expected * 2 > 7)
 
 
+def test_a_forest_has_the_scores_of_spark_mls(spark, monkeypatch):
+    # Invented pairs in several blocks; both forests draw at random, so their scores are close but not equal.
+    monkeypatch.setattr(binned_forest, "BLOCK_ROWS", 500)
+    rows = _planted(spark, n=2000).persist()
+    found = forest.class_probabilities(forest.fit_forest(rows, trees=200), rows).select("user_id", "prob_1")
+    assembled = prepare.assemble(prepare.with_double_label(rows))
+    model = RandomForestClassifier(labelCol="label_d", numTrees=200, seed=1).fit(assembled)
+    both = model.transform(assembled).select("user_id", vector_to_array("probability")[1].alias("p")).join(found, "user_id").toPandas()
+    assert np.corrcoef(both["p"], both["prob_1"])[0, 1] > 0.98
+    assert np.abs(both["p"] - both["prob_1"]).mean() < 0.02
+
+
+def test_equal_rows_are_counted_once_for_all_trees(spark):
+    # Invented counts: a block with as many rows in few bins is drawn like single rows.
+    shared = type("Shared", (), {"value": [(t, [], np.array([[0]])) for t in range(300)]})
+    batch = pa.RecordBatch.from_pydict({"bins": [1, 32 + 2], "pairs": [1, 900], "task": pa.array([0, 0], pa.int32())})
+    counts = np.stack([b["counts"][0].values.to_numpy() for b in binned_forest.counted(shared, 1, 5, 1)(iter([batch]))])
+    assert counts[:, [1, 32 + 2]].sum() == counts.sum()
+    assert counts[:, 1].mean() == pytest.approx(1, abs=0.25) and counts[:, 1].var() == pytest.approx(1, abs=0.4)
+    assert counts[:, 34].mean() == pytest.approx(900, abs=8) and counts[:, 34].std() == pytest.approx(30, abs=5)
+
+
 def test_cross_validation_recovers_planted_signal(spark):
     rows = _planted(spark, n=800)
     features = rows.withColumn("split", F.lit("train"))
