@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.models import binned_forest, evaluation, forest, logistic, prepare, sampled_trees
+from marketlens.models import binned_forest, calibration, evaluation, forest, logistic, prepare, sampled_trees
 
 
 def scored(spark):
@@ -164,6 +164,15 @@ def test_cross_validation_recovers_planted_signal(spark):
     assert all(r.lower <= r.mean_tpr <= r.upper for r in curve)
 
 
+def test_calibration_keeps_the_forests_scores(spark):
+    # Invented pairs, every fourth without a label.
+    new = F.col("user_id") % 4 == 0
+    features = _planted(spark, n=400).withColumn("split", F.when(new, "test").otherwise("train")).withColumn("label", F.when(~new, F.col("label")))
+    found = calibration.calibrated_repeat_scores(features, trees=5).where("split = 'test'").collect()
+    scores = {r.user_id: r.prob_1 for r in forest.score_forest(features, trees=5).collect()}
+    assert len(found) == 100 and {r.user_id: r.score for r in found} == scores
+
+
 def test_per_tree_sampling_ensemble_uses_each_trees_subset(spark):
     rows = _planted(spark, n=300)
     models = forest.fit_per_tree_ensemble(rows, trees=6, seed=4, parallelism=6)
