@@ -35,6 +35,9 @@ PART_ROWS = 16_384
 BIN_BITS = 5
 # The chance that a row is drawn at most 0, 1, 2... times.
 POISSON = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
+# How many times a row is drawn, for equal cells of [0, 1), so that most draws are looked up; -1 where a cell has several answers.
+EDGES = np.searchsorted(POISSON, np.arange(4097) / 4096, side="right")
+POISSON_CELLS = np.where(EDGES[:-1] == EDGES[1:], EDGES[:-1], -1.0)
 
 
 def binned(points: list[np.ndarray], inputs: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -48,6 +51,20 @@ def binned(points: list[np.ndarray], inputs: list[str]) -> Callable[[Iterator[pa
     return to_bins
 
 
+def drawn_times(drawn: np.ndarray) -> np.ndarray:
+    """How many times rows are in a bootstrap sample, by a number in [0, 1) drawn for each."""
+    times = POISSON_CELLS[(drawn * len(POISSON_CELLS)).astype(np.int64)]
+    unsure = np.flatnonzero(times < 0)
+    times[unsure] = np.searchsorted(POISSON, drawn[unsure], side="right")
+    return times
+
+
+def next_nodes(point: np.ndarray, to: np.ndarray) -> np.ndarray:
+    """For each node and labelled bin the place of the next node, negative if that is closed."""
+    right = np.tile(np.arange(BINS), 2) > point[:, None]
+    return (np.where(right, to[1::2, None], to[::2, None]) * (2 * BINS)).ravel()
+
+
 def counted(shared, features: int, seed: int, shares: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts a block's rows by open node, chosen feature, label and bin, for every tree of the task's share.
 
@@ -62,33 +79,31 @@ def counted(shared, features: int, seed: int, shares: int) -> Callable[[Iterator
         bins, pairs = rows["bins"].to_numpy(), rows["pairs"].to_numpy()
         order = np.argsort(bins)  # samples do not depend on the order of rows
         bins, pairs = bins[order], pairs[order]
-        codes = np.stack([(bins >> (BIN_BITS * f)) & (BINS - 1) for f in reversed(range(features))], axis=1).astype(np.uint8).ravel()
         labels = (bins >> (BIN_BITS * features)) * BINS
-        parts = [(k, k + PART_ROWS) for k in range(0, len(pairs), PART_ROWS)]
+        # A row's labelled bins: BINS is added to the bins of rows with label 1.
+        codes = np.stack([((bins >> (BIN_BITS * f)) & (BINS - 1)) + labels for f in reversed(range(features))], axis=1).astype(np.uint8)
+        parts = []
+        for part in np.split(np.arange(len(pairs)), range(PART_ROWS, len(pairs), PART_ROWS)):
+            several = np.flatnonzero(pairs[part] > 1)
+            parts.append((codes[part].ravel(), len(part), several, pairs[part][several]))
         for number, steps, choices in shared.value[share::shares]:
             random, size = np.random.default_rng([seed, number, block]), 2 * BINS * choices.shape[1]
             counts = np.zeros((len(choices), size))
-            for start, end in parts:
-                drawn = random.random(len(pairs[start:end]))
-                times = np.zeros(len(drawn))
-                for most in POISSON:
-                    more = drawn >= most
-                    if not more.any():
-                        break
-                    times += more
-                several = np.flatnonzero(pairs[start:end] > 1)
-                times[several] = random.poisson(pairs[start:end][several])
+            # Nodes are numbered in steps of 2 * BINS, so that a node and a labelled bin add up to a place in these.
+            walk = [(feature.repeat(2 * BINS), next_nodes(point, to), to.min() < 0) for feature, point, to in steps]
+            looked_at = choices.repeat(2 * BINS, axis=1)
+            for codes, length, several, copies in parts:
+                times = drawn_times(random.random(length))
+                times[several] = random.poisson(copies)
                 row = np.flatnonzero(times > 0)
-                first, weights, place = (row + start) * features, times[row], labels[start:end][row]
-                node = np.zeros(len(row), dtype=np.int64)
-                for feature, point, to in steps:
-                    node = to[2 * node + (codes[first + feature[node]] > point[node])]
-                    if len(node) and node.min() < 0:
+                first, weights, node = row * features, times[row], np.zeros(len(row), dtype=np.int64)
+                for feature, to, closes in walk:
+                    node = to[node + codes[first + feature[node]]]
+                    if closes:
                         stays = np.flatnonzero(node >= 0)
-                        node, first, weights, place = node[stays], first[stays], weights[stays], place[stays]
-                place = place + node * (2 * BINS)
-                for total, choice in zip(counts, choices):
-                    total += np.bincount(place + codes[first + choice[node]], weights, size)
+                        node, first, weights = node[stays], first[stays], weights[stays]
+                for total, choice in zip(counts, looked_at):
+                    total += np.bincount(node + codes[first + choice[node]], weights, size)
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([counts.ravel()])], names=["tree", "counts"])
     return count
 
@@ -151,7 +166,7 @@ def grow_forest(train: DataFrame, inputs: list[str], trees: int, max_depth: int,
     n, usable = train.agg(F.count("*"), F.count_if(F.col("label").isin(0, 1))).first()
     if not n or usable < n:
         raise ValueError("trees need labelled pairs, all with label 0 or 1")
-    rows = train.select("label", *[F.col(c).cast("double").alias(c) for c in inputs])
+    rows = prepare.spread(train).select("label", *[F.col(c).cast("double").alias(c) for c in inputs])
     some = train.where(prepare.pair_uniform(seed, "split points") < SPLIT_POINT_ROWS / n).select(rows.columns[1:]).toArrow()
     points = [split_points(some[c].to_numpy().astype(np.float64), BINS - 1) for c in inputs]
     blocks = math.ceil(n / BLOCK_ROWS)

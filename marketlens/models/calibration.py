@@ -7,6 +7,7 @@ those of the other folds, so no pair's own label shapes its probability.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.regression import IsotonicRegression
@@ -40,11 +41,16 @@ def calibrate_folds(train: DataFrame, test: DataFrame, folds: int = prepare.FOLD
 
 
 def calibrated_repeat_scores(features: DataFrame, trees: int = forest.DEFAULT_TREES) -> DataFrame:
-    """Forest scores of all pairs with their calibrated probabilities."""
+    """Forest scores of all pairs with their calibrated probabilities.
+
+    The forest for unlabelled pairs grows beside those of the folds.
+    """
     train, test = training_and_test(features)
-    scored = forest.out_of_fold_scores(train, trees).select(
-        F.lit("train").alias("split"), "user_id", "merchant_id", "label", "fold", F.col("prob_1").alias("score"))
-    new = forest.class_probabilities(forest.fit_forest(train, trees), test).select(
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        of_all = pool.submit(forest.fit_forest, train, trees)
+        scored = forest.out_of_fold_scores(train, trees).select(
+            F.lit("train").alias("split"), "user_id", "merchant_id", "label", "fold", F.col("prob_1").alias("score"))
+    new = forest.class_probabilities(of_all.result(), test).select(
         F.lit("test").alias("split"), "user_id", "merchant_id", F.lit(None).cast("int").alias("label"),
         F.lit(None).cast("int").alias("fold"), F.col("prob_1").alias("score"))
     return calibrate_folds(prepare.materialize(scored), prepare.materialize(new))

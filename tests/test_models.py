@@ -1,5 +1,7 @@
 """Model preparation, solvers, votes and evaluation on small known cases."""
 
+import threading
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -147,6 +149,13 @@ def test_equal_rows_are_counted_once_for_all_trees(spark):
     assert counts[:, 34].mean() == pytest.approx(900, abs=8) and counts[:, 34].std() == pytest.approx(30, abs=5)
 
 
+def test_rows_are_drawn_as_often_as_their_numbers_say():
+    drawn = np.concatenate([np.random.default_rng(3).random(20_000), binned_forest.POISSON[:9], np.nextafter(binned_forest.POISSON[:9], 0), [0.0]])
+    times = binned_forest.drawn_times(drawn)
+    assert np.array_equal(times, (drawn[:, None] >= binned_forest.POISSON).sum(axis=1))
+    assert times.mean() == pytest.approx(1, abs=0.03)
+
+
 def test_cross_validation_recovers_planted_signal(spark):
     rows = _planted(spark, n=800)
     features = rows.withColumn("split", F.lit("train"))
@@ -173,6 +182,20 @@ def test_calibration_keeps_the_forests_scores(spark):
     assert len(found) == 100 and {r.user_id: r.score for r in found} == scores
 
 
+def test_all_forests_of_a_calibration_grow_at_the_same_time(spark, monkeypatch):
+    # Invented pairs. Each fit waits until the others have begun, too.
+    begun, fit = threading.Barrier(prepare.FOLDS + 1, timeout=60), forest.fit_forest
+
+    def fit_together(*args):
+        begun.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(forest, "fit_forest", fit_together)
+    new = F.col("user_id") % 4 == 0
+    features = _planted(spark, n=200).withColumn("split", F.when(new, "test").otherwise("train")).withColumn("label", F.when(~new, F.col("label")))
+    assert calibration.calibrated_repeat_scores(features, trees=2).count() == 200
+
+
 def test_per_tree_sampling_ensemble_uses_each_trees_subset(spark):
     rows = _planted(spark, n=300)
     models = forest.fit_per_tree_ensemble(rows, trees=6, seed=4, parallelism=6)
