Clean and order mixed text lines in one generated stage

Symptom: reports_from_unlabelled_files spent most of its time parsing mixed text files, 61 task seconds for 10 million lines.
Evidence: The plan removed carriage returns twice for every line, converted numbers twice, and compared sorted column names in a filter that Spark cannot compile, which broke the stage apart and copied all fields.
Fix: Lines are cleaned once, and only if they end in a carriage return. Headers stay among the lines, where the record checks reject them anyway, so only the search for headers compares names.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1669 -> 1166 s, shuffle 1.55 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 11.27 -> 10.99 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 7560 -> 4940 s, shuffle 9.39 -> 9.36 GB, spill 0.00 -> 0.00 GB, read 69.11 -> 67.40 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1819 -> 1060 s, shuffle 1.54 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 11.24 -> 10.95 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -31,19 +31,19 @@ DAY_PATTERN = r"^[0-9]{4}\z"
 
 def clean_line(line: str | Column = "line") -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(C.col(line), r"\r\z", "")
+    text = C.col(line)
+    return F.when(text.endswith("\r"), F.regexp_replace(text, r"\r\z", "")).otherwise(text)
 
 
 def _fields(df: DataFrame) -> DataFrame:
     """Add the cleaned text and its fields, computed once per line.
 
-    They are produced by a one-element generator: a filter on the fields
+    The fields are produced by a one-element generator: a filter on them
     cannot be pushed below it, so the optimizer does not copy the split
     into each of the twenty field checks.
     """
-    text = clean_line("line")
-    once = F.struct(text.alias("text"), F.split(text, ",", -1).alias("f"))
-    return df.select(*df.columns, F.inline(F.array(once)))
+    once = F.struct(F.split("text", ",", -1).alias("f"))
+    return df.withColumn("text", clean_line("line")).select(*df.columns, "text", F.inline(F.array(once)))
 
 
 def _f(i: int) -> Column:
@@ -51,11 +51,11 @@ def _f(i: int) -> Column:
 
 
 def _opt_long(i: int) -> Column:
-    return F.when(_f(i) == "", F.lit(None).cast("bigint")).otherwise(C.parse_long(_f(i)))
+    return C.parse_long(_f(i))
 
 
 def _opt_int(i: int) -> Column:
-    return F.when(_f(i) == "", F.lit(None).cast("int")).otherwise(C.parse_int(_f(i)))
+    return C.parse_int(_f(i))
 
 
 def _ok_long(i: int) -> Column:
@@ -298,6 +298,7 @@ def _in_table_order(rows: DataFrame) -> DataFrame:
 
     A line that names all columns of the log or of the profiles is a header
     and rules its whole file; files without one have the table's own order.
+    Headers stay among the lines, as names pass no check for records.
     """
     tables = [schemas.LOG_COLUMNS, schemas.USER_INFO.fieldNames()]
     named = F.transform("f", F.trim)
@@ -309,7 +310,7 @@ def _in_table_order(rows: DataFrame) -> DataFrame:
     places = [F.array(*[(F.array_position("header", F.lit(name)) - 1).cast("int") for name in names]) for names in tables]
     headers = headers.select("path", F.when(F.size("header") == len(tables[0]), places[0]).otherwise(places[1]).alias("places"))
     sizes = [len(names) for names in tables]
-    lines = (rows.where(~is_header).join(F.broadcast(headers), "path", "left")
+    lines = (rows.join(F.broadcast(headers), "path", "left")
              .where(F.when(F.col("places").isNull(), F.size("f").isin(sizes)).otherwise(F.size("f") == F.size("places"))))
     moved = [F.array(*[F.get("f", F.get("places", F.lit(i))) for i in range(n)]) for n in sizes]
     return lines.select("text", F.when(F.col("places").isNull(), F.col("f"))

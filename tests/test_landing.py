@@ -159,3 +159,28 @@ def test_mixed_lines_are_parsed_once(spark, scratch):
         assert table.count() == 1
         # Jobs that read a table again find parsed rows, not the text.
         assert table.inputFiles() and all(name.endswith(".parquet") for name in table.inputFiles())
+
+
+def test_mixed_lines_are_cleaned_once_and_searched_for_headers_once(spark, scratch):
+    with open(f"{scratch}/a", "w") as f:
+        f.write("1,2,3,4,5,1111,2\n")
+    lines = spark.read.text(scratch).selectExpr("_metadata.file_path as path", "value as line")
+    plan = landing._in_table_order(landing._fields(lines))._jdf.queryExecution().executedPlan().toString()
+    of_lines, of_headers = plan.split("BroadcastExchange")
+    assert of_lines.count("regexp_replace") == 1
+    # Comparing sorted names breaks generated code up, so only the search for headers does it.
+    assert "array_sort" in of_headers and "array_sort" not in of_lines
+
+
+def test_mixed_folder_keeps_odd_lines_apart(spark, scratch):
+    # Invented lines: signs, blanks, surplus carriage returns, empty keys, copies, and a header below its file's records.
+    files = {"a": "1,,,,,,\r\n1,,,,,,\n1,2,3,4,5,1111,2\r\r\n+1,2,3,4,5,1111,2\n1, 2,3,4,5,1111,2\n,2,3,4,5,1111,2\n\n\r\n"
+                  "-1,007,3,4,5,0101,3000000000\n-1,007,3,4,5,0101,-0\n1,2,3,4,5,111,2\n4,,\n4,,\n,1,1\n5,3000000000,1\n",
+             "b": "1,2,6\ngender,age_range,user_id\r\n0,,7\n"}
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w", newline="") as fh:
+            fh.write(text)
+    log, info = landing.read_mixed(spark, scratch)
+    none = (None,) * 6
+    assert sorted(map(tuple, log.collect()), key=str) == [(-1, 7, 3, 4, 5, "0101", 0), (1, *none), (1, *none)]
+    assert sorted(map(tuple, info.collect()), key=str) == [(4, None, None), (4, None, None), (6, 2, 1), (7, None, 0)]
