Deal the log out once to find paths to a purchase

Symptom: paths_to_purchase shuffled 309 MB for 10 million log rows (0.12 GB), 2.6 times its input.
Evidence: Rows were first grouped by user, item and day and then by user and item, and Spark shuffled nearly all of them for both steps (138 and 171 MB).
Fix: The actions and days of a user and item are collected as one set, combined before a single shuffle, and put in order by day afterwards. Equal rows still count once, also for a user and item with very many rows.
Effect: at 1 GB of input CPU 1246 -> 997 s, shuffle 3.17 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.75 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 671 -> 34 MB; at 6 GB of input CPU 4907 -> 4084 s, shuffle 19.05 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 4.50 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 671 -> 34 MB; with hot keys, at 1 GB of input CPU 1323 -> 1154 s, shuffle 3.17 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.75 GB, longest task 29 -> 37 s, peak JVM execution memory of a task 671 -> 34 MB.

@@ -51,16 +51,22 @@ def paths(log: DataFrame) -> DataFrame:
     ``steps`` has one number for each day with clicks, carts or favourites, the
     sum of 2^code over the actions seen; days from the first purchase on are left out.
     """
-    code, day = F.col("action_type"), F.col("time_stamp")
-    rows = log.where("item_id is not null and time_stamp is not null")
-    seen = F.when(code.isin(schemas.CLICK, schemas.CART, schemas.FAVOURITE), F.pow(F.lit(2), code)).cast("int")
-    days = rows.groupBy("user_id", "item_id", "time_stamp").agg(
-        F.coalesce(F.bit_or(seen), F.lit(0)).alias("seen"), F.coalesce(F.max(code == schemas.BUY), F.lit(False)).alias("bought"))
-    each = days.groupBy("user_id", "item_id").agg(F.sort_array(F.collect_list(F.struct(day, "seen"))).alias("days"),
-                                                  F.min(F.when(F.col("bought"), day)).alias("first_buy"))
-    before = F.filter("days", lambda d: (d["seen"] > 0) & (F.col("first_buy").isNull() | (d["time_stamp"] < F.col("first_buy"))))
-    return (each.select(F.transform(before, lambda d: d["seen"]).alias("steps"), F.col("first_buy").isNotNull().alias("bought"))
-            .where(F.size("steps") > 0).groupBy("steps").agg(F.count("*").alias("paths"), F.count_if("bought").alias("buyers")))
+    code = F.col("action_type")
+    rows = log.where("item_id is not null and time_stamp is not null").where(
+        code.isin(schemas.CLICK, schemas.CART, schemas.FAVOURITE, schemas.BUY))
+    # A purchase counts as 0, so the first one is the least of all that was seen.
+    action = F.when(code == schemas.BUY, 0).otherwise(F.pow(F.lit(2), code).cast("int")).alias("action")
+    each = (rows.groupBy("user_id", "item_id").agg(F.collect_set(F.struct(action, "time_stamp")).alias("seen"))
+            .select("seen", F.array_distinct("seen.time_stamp").alias("days"), F.array_min("seen").alias("least")))
+    bought, first_buy = F.col("least.action") == 0, F.col("least.time_stamp")
+    before = F.when(bought, F.filter("days", lambda d: d < first_buy)).otherwise(F.col("days"))
+
+    def step(day: Column) -> Column:
+        return F.aggregate("seen", F.lit(0), lambda sum_, x: sum_ + F.when(x["time_stamp"] == day, x["action"]).otherwise(0))
+
+    return (each.where(~bought | (F.array_min("days") < first_buy))
+            .select(F.transform(F.sort_array(before), step).alias("steps"), bought.alias("bought"))
+            .groupBy("steps").agg(F.count("*").alias("paths"), F.count_if("bought").alias("buyers")))
 
 
 def _extensions() -> Column:

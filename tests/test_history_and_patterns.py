@@ -88,6 +88,17 @@ def test_paths_equal_brute_force(spark, random_rows):
     assert patterns.paths_to_purchase(log_of(spark, [])).collect() == []
 
 
+def test_paths_deal_the_log_out_once_and_pass_over_odd_rows(spark):
+    # User 1 carts and clicks on one day, then buys; 2 buys before clicking; 3 never buys; 4 has no known action, 5 no day, 6 no item.
+    rows = [(1, 1, 7, "1001", 1), (1, 1, 7, "1001", 0), (1, 1, 7, "1001", 0), (1, 1, 7, "0930", 3), (1, 1, 7, "1002", 2), (1, 1, 7, "1002", 0),
+            (1, 1, 7, "1003", 2), (2, 1, 7, "1001", 2), (2, 1, 7, "1001", 0), (2, 1, 7, "1002", 0), (3, 1, 7, "", 0), (3, 1, 7, "1001", None),
+            (3, 1, 7, "1002", 5), (4, 1, 7, "1001", None), (4, 1, 7, "1001", -1), (5, 1, 7, None, 0), (5, 1, 7, None, 2), (6, None, 7, "1001", 0)]
+    found = patterns.paths(log_of(spark, rows + rows))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+    assert sorted(map(tuple, found.collect())) == [([1], 1, 0), ([8, 3], 1, 1)]
+
+
 def test_day_ranges_come_from_stored_days_alone(spark, scratch, random_rows):
     store = os.path.join(scratch, "days")
     log = log_of(spark, random_rows)
